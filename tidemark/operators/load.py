@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.mapping import apply_mapping, clean_rows, reject_rows
 from tidemark.operators.ordinals import positions
-from tidemark.operators.store import TargetTable, append_rows, path_exists
+from tidemark.operators.store import TargetTable, commit_folder, list_children, path_exists
 from tidemark.plans.spec import Mapping, TargetContract
 
 RUN_LOG_SCHEMA = T.StructType(
@@ -99,22 +99,27 @@ def _first_error(mapped: DataFrame) -> DataFrame:
 
 
 class RunLog:
-    """An append-only Parquet log of load runs."""
+    """An append-only Parquet log of load runs, one committed folder per run key,
+    so a replayed run (a retried stream batch) never logs twice."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
+        if not list_children(self.spark, self.path):
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.path)
 
+    def has(self, run_key: str) -> bool:
+        return path_exists(self.spark, f"{self.path}/run_key={run_key}")
+
     def next_run_id(self) -> int:
         return greatest_id(self.read(), "run_id") + 1
 
-    def append(self, row: dict) -> None:
-        append_rows(self.spark, self.path, [row], RUN_LOG_SCHEMA)
+    def append(self, row: dict, run_key: str) -> None:
+        frame = self.spark.createDataFrame([tuple(row.get(f.name) for f in RUN_LOG_SCHEMA.fields)], RUN_LOG_SCHEMA)
+        commit_folder(self.spark, frame, f"{self.path}/run_key={run_key}")
 
 
 def load(
@@ -147,7 +152,7 @@ def load(
         target.commit(rows.select(*[F.col(c.name).cast(c.dtype) for c in contract.columns]), run_key)
         status, exit_code, loaded = "PASS", 0, would_load
     else:
-        reject_rows(mapped).write.mode("errorifexists").parquet(f"{workspace}/rejects/{mapping.name}/{run_key}")
+        commit_folder(spark, reject_rows(mapped), f"{workspace}/rejects/{mapping.name}/run_key={run_key}")
         e = _first_error(mapped).first()["e"]
         first_error = (
             f"{failed_rows} row(s) failed; first at {e['_src_file']} row {e['_src_row']}: "
@@ -155,6 +160,9 @@ def load(
         )
         status, exit_code, loaded = "FAIL", 1, 0
     log = RunLog(spark, f"{workspace}/load_runs")
+    if log.has(run_key):
+        return RunResult(mapping.name, status, exit_code, source_rows, would_load, failed_rows, loaded, run_key,
+                         first_error)
     log.append(
         {
             "run_id": log.next_run_id(),
@@ -166,7 +174,8 @@ def load(
             "started_at": started,
             "finished_at": _now(),
             "message": first_error,
-        }
+        },
+        run_key,
     )
     return RunResult(mapping.name, status, exit_code, source_rows, would_load, failed_rows, loaded, run_key,
                      first_error)
@@ -174,3 +183,67 @@ def load(
 
 def results_frame(spark: SparkSession, results: list[RunResult]) -> DataFrame:
     return spark.createDataFrame([r.row() for r in results], RESULT_SCHEMA)
+
+
+@dataclass
+class FileResult:
+    file_name: str
+    source_rows: int
+    failed_rows: int
+    status: str
+    loaded_rows: int
+
+
+def load_files(
+    spark: SparkSession,
+    stage: DataFrame,
+    mapping: Mapping,
+    contract: TargetContract,
+    lookups: MappingABC[str, DataFrame],
+    target: TargetTable,
+    workspace: str,
+    run_key: str,
+    file_column: str = "_src_file",
+) -> list[FileResult]:
+    """Load several extract files at once, each all or nothing on its own.
+
+    One mapping pass and one aggregate decide every file; the rows of passing
+    files are appended in one committed run (ids follow ``_src_file,
+    _src_row``, as if the files were loaded one after another in name order),
+    rejects of failing files are kept, and one run-log row per file is written,
+    all keyed by ``run_key`` so a replay writes nothing twice.
+    """
+    started = _now()
+    mapped = apply_mapping(stage, mapping, contract, lookups).checkpoint(eager=True)
+    per_file = mapped.groupBy(file_column).agg(
+        F.count(F.lit(1)).alias("source_rows"),
+        F.count_if(F.col("error_kind").isNotNull()).alias("failed_rows"),
+    ).collect()  # one row per file of this batch
+    passing = sorted(r[file_column] for r in per_file if r["failed_rows"] == 0)
+    if passing and not path_exists(spark, f"{target.root}/run={run_key}"):
+        rows = clean_rows(mapped).where(F.col(file_column).isin(passing)).drop(
+            "error_column", "error_kind", "error_value")
+        generated = contract.generated
+        if generated is not None:
+            rows = with_surrogate_ids(rows, generated.name, greatest_id(target.read(), generated.name))
+        target.commit(rows.select(*[F.col(c.name).cast(c.dtype) for c in contract.columns]), run_key)
+    if len(passing) < len(per_file):
+        commit_folder(spark, reject_rows(mapped), f"{workspace}/rejects/{mapping.name}/run_key={run_key}")
+    results = [
+        FileResult(r[file_column], int(r["source_rows"]), int(r["failed_rows"]),
+                   "PASS" if r["failed_rows"] == 0 else "FAIL",
+                   int(r["source_rows"]) if r["failed_rows"] == 0 else 0)
+        for r in sorted(per_file, key=lambda r: r[file_column])
+    ]
+    log = RunLog(spark, f"{workspace}/load_runs")
+    if not log.has(run_key):
+        first_id = log.next_run_id()
+        now = _now()
+        frame = spark.createDataFrame(
+            [(first_id + i, mapping.name, r.source_rows, r.loaded_rows, r.failed_rows, r.status, started, now,
+              None if r.status == "PASS" else f"{r.file_name}: {r.failed_rows} row(s) failed")
+             for i, r in enumerate(results)],
+            RUN_LOG_SCHEMA,
+        )
+        commit_folder(spark, frame, f"{log.path}/run_key={run_key}")
+    return results

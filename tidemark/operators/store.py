@@ -12,6 +12,7 @@ Logs are append-only Parquet folders. Nothing here deletes files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +80,25 @@ class TargetTable:
 
     def commit(self, rows: DataFrame, run_id: str) -> str:
         """Write ``rows`` as run ``run_id``; visible to readers only once complete."""
-        final = f"{self.root}/run={run_id}"
-        if path_exists(self.spark, final):
-            return final  # a retried run: the rows are already committed
-        pending = f"{self.root}/_pending-{run_id}"
-        if not path_exists(self.spark, pending):
-            rows.write.mode("error").parquet(pending)
-        rename(self.spark, pending, final)
+        return commit_folder(self.spark, rows, f"{self.root}/run={run_id}")
+
+
+def commit_folder(spark: SparkSession, rows: DataFrame, final: str) -> str:
+    """Write ``rows`` to ``final`` exactly once: into a fresh hidden folder, then renamed.
+
+    If ``final`` already exists (a retried batch or run), nothing is written. A
+    write interrupted before the rename leaves only a hidden folder that
+    readers never list.
+    """
+    if path_exists(spark, final):
+        return final
+    parent, name = final.rstrip("/").rsplit("/", 1)
+    pending = f"{parent}/_pending-{name}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").parquet(pending)
+    if path_exists(spark, final):
         return final
+    rename(spark, pending, final)
+    return final
 
 
 def append_rows(spark: SparkSession, path: str, rows: Sequence[dict], schema: T.StructType) -> None:
