@@ -64,8 +64,9 @@ def _exponent_parts(n: Column) -> tuple[Column, Column, Column]:
     """For a numeral with an exponent: (mantissa digits, fraction digit count, exponent)."""
     int_digits = F.regexp_extract(n, r"^[+-]?([0-9]*)", 1)
     frac_digits = F.regexp_extract(n, r"^[+-]?[0-9]*\.([0-9]*)", 1)
-    # An exponent too long for a BIGINT stays NULL and is decided separately.
-    exponent = F.regexp_extract(n, r"[eE]([+-]?[0-9]+)$", 1).try_cast(T.LongType())
+    # No exponent is 0; one too long for a BIGINT stays NULL and is decided separately.
+    exp_text = F.regexp_extract(n, r"[eE]([+-]?[0-9]+)$", 1)
+    exponent = F.when(exp_text == "", F.lit(0).cast("bigint")).otherwise(exp_text.try_cast(T.LongType()))
     return F.concat(int_digits, frac_digits), F.length(frac_digits), exponent
 
 
