@@ -48,3 +48,15 @@ def code_key(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     return clean_text(c).isNull()
+
+
+# The same outer white space, as a regular expression for SQL engines whose
+# \s is ASCII only (used by reference SQL that states what queries return).
+SQL_SPACE_CLASS = (
+    r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
+
+
+def sql_clean(expr: str) -> str:
+    """SQL text (DuckDB dialect) that cleans ``expr`` like :func:`clean_text`."""
+    return f"nullif(regexp_replace({expr}, '^{SQL_SPACE_CLASS}+|{SQL_SPACE_CLASS}+$', '', 'g'), '')"

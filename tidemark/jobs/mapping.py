@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.text import clean_text, code_key, match_key
+from tidemark.functions.text import SQL_SPACE_CLASS, clean_text, code_key, match_key, sql_clean
 from tidemark.operators.lookup import resolve
 from tidemark.operators.mapping import apply_mapping, check_mapping, clean_rows, reject_rows
 from tidemark.plans import registry as reg
@@ -240,3 +240,47 @@ def holdings_register_view(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("_src_file", "_src_row", "company_name", "identifier", "units", "as_of_date")
         .orderBy(F.col("units").desc_nulls_last(), "_src_file", "_src_row")
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of the queries above return; tests compare the Spark jobs with it.
+
+SPLIT_CORPORATE_ACTIONS_SQL = f"""
+SELECT target, _src_file, _src_row, action_id FROM (
+  SELECT CASE upper(regexp_replace(type, '^{SQL_SPACE_CLASS}+|{SQL_SPACE_CLASS}+$', '', 'g'))
+         WHEN 'DIVIDEND' THEN 'dividend_events' WHEN 'SPLIT' THEN 'split_events' END AS target,
+         _src_file, _src_row, action_id
+  FROM action_stage) WHERE target IS NOT NULL
+"""
+
+ACTION_CODES_TEMPLATE_SQL = f"""
+SELECT _src_file, _src_row, {sql_clean("'CA_' || coalesce(action_id, '')")} AS action_code,
+       length({sql_clean("'CA_' || coalesce(action_id, '')")}) > 20 AS too_long
+FROM action_stage
+"""
+
+AMBIGUOUS_LOOKUP_NAMES_SQL = f"""
+SELECT lower({sql_clean('shareholder_name')}) AS name_key, count(*) AS row_count,
+       max(shareholder_id) AS chosen_id, list(shareholder_id ORDER BY shareholder_id) AS all_ids
+FROM holder_target WHERE {sql_clean('shareholder_name')} IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+LOOKUP_SHAREHOLDER_IDS_SQL = f"""
+WITH side AS (
+  SELECT lower({sql_clean('shareholder_name')}) AS k, max(shareholder_id) AS id
+  FROM holder_target WHERE {sql_clean('shareholder_name')} IS NOT NULL GROUP BY 1)
+SELECT s._src_file, s._src_row, s.holder, side.id AS shareholder_id, side.k IS NOT NULL AS hit,
+       CASE WHEN {sql_clean('s.holder')} IS NOT NULL AND side.k IS NULL THEN 'lookup_miss' END AS error
+FROM txn_stage s LEFT JOIN side ON lower({sql_clean('s.holder')}) = side.k
+"""
+
+TYPE_BOOLEANS_SQL = f"""
+SELECT _src_file, _src_row, drp_flag AS raw,
+       CASE WHEN lower({sql_clean('drp_flag')}) IN ('true', 't', 'yes', 'y', '1') THEN true
+            WHEN lower({sql_clean('drp_flag')}) IN ('false', 'f', 'no', 'n', '0') THEN false END AS value,
+       CASE WHEN {sql_clean('drp_flag')} IS NOT NULL
+             AND lower({sql_clean('drp_flag')}) NOT IN ('true', 't', 'yes', 'y', '1', 'false', 'f', 'no', 'n', '0')
+            THEN 'cast' END AS error
+FROM holder_stage
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.text import sql_clean
 from tidemark.jobs.mapping import map_holdings, map_transactions
 from tidemark.operators import profile as P
 from tidemark.operators.mapping import clean_rows
@@ -219,3 +220,105 @@ def chain_census(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit(i).alias("load_order"), F.lit(n).alias("table_name"), F.col(n).alias("row_count"))
         for i, n in enumerate(names, 1)
     ])))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the queries above return; tests compare the Spark jobs with it.
+
+UNRESOLVED_KEY_AUDIT_SQL = """
+SELECT count(*) FILTER (WHERE company_id IS NULL) AS null_company_id,
+       count(*) FILTER (WHERE shareholder_id IS NULL) AS null_shareholder_id,
+       count(*) AS total_rows
+FROM txn_target
+"""
+
+TOTALS_BY_TRANSACTION_TYPE_SQL = """
+SELECT transaction_type, count(*) AS txn_count, CAST(sum(units) AS DECIMAL(30,4)) AS total_units
+FROM txn_target GROUP BY transaction_type
+"""
+
+CHAIN_CENSUS_SQL = """
+SELECT 1 AS load_order, 'company_target' AS table_name, count(*) AS row_count FROM company_target
+UNION ALL SELECT 2, 'holder_target', count(*) FROM holder_target
+UNION ALL SELECT 3, 'txn_target', count(*) FROM txn_target
+"""
+
+STAGING_VS_TARGET_COUNTS_SQL = """
+SELECT pair, s AS staging_rows, p AS production_rows, s - p AS difference FROM (
+  SELECT 'companies' AS pair, (SELECT count(*) FROM company_stage) AS s, (SELECT count(*) FROM company_target) AS p
+  UNION ALL SELECT 'holders', (SELECT count(*) FROM holder_stage), (SELECT count(*) FROM holder_target)
+  UNION ALL SELECT 'transactions', (SELECT count(*) FROM txn_stage), (SELECT count(*) FROM txn_target))
+"""
+
+CANDIDATE_KEY_COUNTS_SQL = """
+WITH g AS (
+  SELECT 'holder_reference_number' AS candidate, count(*) AS n FROM holder_target GROUP BY holder_reference_number
+  UNION ALL SELECT 'shareholder_name', count(*) FROM holder_target GROUP BY shareholder_name
+  UNION ALL SELECT 'company_id, shareholder_name', count(*) FROM holder_target GROUP BY company_id, shareholder_name)
+SELECT candidate, count(*) FILTER (WHERE n > 1) AS duplicate_values,
+       coalesce(sum(n) FILTER (WHERE n > 1), 0)::BIGINT AS rows_in_duplicates,
+       count(*) FILTER (WHERE n > 1) = 0 AS "unique"
+FROM g GROUP BY candidate
+"""
+
+STAGED_KEY_DUPLICATES_SQL = """
+SELECT txn_id, count(*) AS row_count, count(DISTINCT _src_file) AS distinct_files
+FROM txn_stage GROUP BY txn_id HAVING count(*) >= 2
+"""
+
+CODE_DOMAIN_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS position, value FROM (
+  SELECT DISTINCT holder_type AS value FROM holder_stage WHERE {sql_clean('holder_type')} IS NOT NULL
+  ORDER BY value LIMIT 40)
+"""
+
+CODE_FREQUENCY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS row_count FROM holder_stage GROUP BY {c}"
+    for c in HOLDER_CODED_COLUMNS
+)
+
+DISCARD_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {sql_clean(c)} IS NOT NULL) AS non_blank, "
+    f"count(*) AS total_rows FROM holder_stage"
+    for c in ("holder_id", "drp_flag", "initial_allocation_flag", "holder_id_2")
+)
+
+LATEST_RUN_PER_MAPPING_SQL = """
+SELECT mapping_name, run_id, status, source_rows, inserted_rows, failed_rows, finished_at
+FROM load_runs QUALIFY row_number() OVER (PARTITION BY mapping_name ORDER BY run_id DESC) = 1
+"""
+
+RUN_OUTCOMES_BY_MAPPING_SQL = """
+SELECT mapping_name, count(*) AS runs, count(*) FILTER (WHERE status = 'PASS') AS passed,
+       count(*) FILTER (WHERE status = 'FAIL') AS failed, sum(inserted_rows)::BIGINT AS inserted_rows,
+       sum(failed_rows)::BIGINT AS failed_rows, max(finished_at) AS last_finished
+FROM load_runs GROUP BY mapping_name
+"""
+
+KEY_RESOLUTION_TRANSACTIONS_SQL = """
+SELECT t.transaction_id, t.source_transaction_id, h.shareholder_name, c.ticker, t.transaction_type, t.units,
+       t.transaction_date
+FROM txn_target t LEFT JOIN holder_target h ON t.shareholder_id = h.shareholder_id
+LEFT JOIN company_target c ON t.company_id = c.company_id
+"""
+
+KEY_RESOLUTION_HOLDERS_SQL = """
+SELECT h.shareholder_id, h.shareholder_name, r.country_code AS residency, c.currency_code,
+       h.shareholder_status, h.holder_category
+FROM holder_target h LEFT JOIN ref_country r ON h.residency_country_id = r.country_id
+LEFT JOIN ref_currency c ON h.currency_id = c.currency_id
+"""
+
+LEDGER_VS_OUTSTANDING_BY_COMPANY_SQL = """
+SELECT c.company_id, c.company_name, c.shares_outstanding, CAST(t.u AS DECIMAL(30,4)) AS migrated_units,
+       CAST(t.u - c.shares_outstanding AS DECIMAL(31,4)) AS variance
+FROM company_target c LEFT JOIN (SELECT company_id, sum(units) AS u FROM txn_target GROUP BY company_id) t
+  ON c.company_id = t.company_id
+"""
+
+RECONSTRUCT_HOLDINGS_AS_OF_SQL = """
+SELECT company_id, shareholder_id, CAST(sum(units) AS DECIMAL(30,4)) AS units, count(*) AS transactions,
+       max(transaction_date) AS last_date
+FROM txn_target WHERE transaction_date <= DATE '2020-12-31'
+GROUP BY company_id, shareholder_id HAVING sum(units) <> 0
+"""

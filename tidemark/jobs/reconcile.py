@@ -128,7 +128,7 @@ def render_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         render_key([(k, F.col(k), schema[k].dataType) for k in ("source_transaction_id", "transaction_type")]).alias(
             "key_text"
         ),
-        render_decimal(F.col("units")).alias("units_text"),
+        render_value(F.col("units"), schema["units"].dataType).alias("units_text"),
         render_value(F.col("transaction_date"), T.DateType()).alias("date_text"),
     )
 
@@ -199,3 +199,15 @@ def column_coverage_transactions(spark: SparkSession, tables_dir: str) -> DataFr
 
     actual = Tables(spark, tables_dir)("txn_target")
     return column_coverage(actual, reg.TXN_TARGET, reg.TRANSACTIONS_TO_PROD, transaction_mismatches(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what render_keys returns.
+RENDER_KEYS_SQL = r"""
+SELECT transaction_id,
+       'source_transaction_id=' || coalesce(source_transaction_id, '(null)') || ' | transaction_type='
+         || coalesce(transaction_type, '(null)') AS key_text,
+       coalesce(regexp_replace(regexp_replace(CAST(units AS VARCHAR), '(\.[0-9]*?)0+$', '\1'), '\.$', ''),
+                '(null)') AS units_text,
+       coalesce(strftime(transaction_date, '%Y-%m-%d'), '(null)') AS date_text
+FROM txn_target
+"""
