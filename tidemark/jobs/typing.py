@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import casts
 from tidemark.functions.text import clean_text
+from tidemark.operators.ordinals import spread
 from tidemark.session import Tables
 
 TXN_TEXT_COLUMNS = ("txn_id", "issuer", "holder", "type", "units", "date", "description")
@@ -19,7 +20,9 @@ TXN_TEXT_COLUMNS = ("txn_id", "issuer", "holder", "type", "units", "date", "desc
 
 def typed_column(stage: DataFrame, column: str, dtype: T.DataType) -> DataFrame:
     """Raw text of one staged column, its typed value and ``cast`` where typing fails."""
-    cleaned = stage.select("_src_file", "_src_row", F.col(column).alias("raw"), clean_text(column).alias("_clean"))
+    cleaned = spread(stage).select(
+        "_src_file", "_src_row", F.col(column).alias("raw"), clean_text(column).alias("_clean")
+    )
     normalised = cleaned.select("*", casts.normalise(F.col("_clean"), dtype).alias("_norm"))
     typed = casts.typed_from_normalised(F.col("_clean"), F.col("_norm"), dtype)
     return normalised.select(

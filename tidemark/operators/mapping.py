@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from tidemark.functions.casts import normalise, typed_from_normalised, typed_text
 from tidemark.functions.text import clean_text, code_key
 from tidemark.operators.lookup import resolve
+from tidemark.operators.ordinals import spread
 from tidemark.plans.spec import (
     Constant,
     Direct,
@@ -162,7 +163,8 @@ def apply_mapping(
     if problems:
         raise MappingSpecError([(p.target_column, p.problem, p.detail) for p in problems])
 
-    df = stage
+    # Typing is CPU-heavy: spread a narrow input (a few large files) over the cores first.
+    df = spread(stage)
     if mapping.row_filter:
         df = df.where(F.expr(mapping.row_filter))
 
