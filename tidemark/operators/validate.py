@@ -137,6 +137,8 @@ def validate(
 ) -> Validation:
     """Diff, reconcile and judge; see the module docstring."""
     spec = diff_spec(mapping, contract, compared)
+    # The derived rows feed the diff, the totals and the derivation errors: compute them once.
+    mapped = mapped.checkpoint(eager=True)
     expected = clean_rows(mapped)
     schema = actual.schema
     paired = D.pair_rows(expected, actual, spec).checkpoint(eager=True)
