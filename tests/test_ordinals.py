@@ -22,3 +22,18 @@ def test_occurrences_with_a_hot_and_a_null_key(spark):
     for k, o in sorted(data, key=lambda x: x[1]):
         seen[k] = seen.get(k, 0) + 1
         assert got[o] == seen[k]
+
+
+def test_positions_are_a_permutation_at_scale(spark):
+    # Enough rows and partitions that range bounds come from real sampling.
+    df = spark.range(0, 300_000, numPartitions=12).select(
+        (F.col("id") % 97).alias("k"), (F.col("id") * 7919 % 300_000).alias("o"))
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        got = positions(df, ["k", "o"]).agg(
+            F.min("_pos").alias("lo"), F.max("_pos").alias("hi"), F.countDistinct("_pos").alias("n")).first()
+        firsts = occurrences(df, ["k"], ["o"]).where(F.col("_occ") == 1).count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert (got.lo, got.hi, got.n) == (0, 299_999, 300_000)
+    assert firsts == 97

@@ -7,9 +7,9 @@ task. Instead rows are range-partitioned on the order, numbered within each
 partition, and shifted by the row counts of earlier partitions: a table of one
 row per partition, whose size is bounded by the partition count.
 
-The input is checkpointed (reliably, to ``spark.checkpoint.dir``) and ordered
-totally, so the counts and the rows they offset come from the same rows in the
-same order, even if an executor is lost and a task recomputed.
+The numbered rows are checkpointed (reliably, to ``spark.checkpoint.dir``), so
+the counts and the rows they offset come from the same materialised data, even
+if an executor is lost and a task recomputed.
 """
 
 from __future__ import annotations
@@ -47,9 +47,9 @@ def positions(df: DataFrame, order: Sequence[Column | str], name: str = "_pos")
     """Add ``name``: the 0-based position of each row in ``order`` (ties in any order).
 
     The input is checkpointed once, so an expensive input (a mapping) is
-    computed once; range sampling, partition counts and numbering all read the
-    same materialised rows. A hash of the whole row breaks ties, so the
-    numbering is the same whenever it is recomputed.
+    computed once for range sampling and numbering; the numbered rows are
+    checkpointed too, so partition counts and offsets describe exactly the
+    rows they shift. A hash of the whole row breaks ties deterministically.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -62,6 +62,9 @@ def positions(df: DataFrame, order: Sequence[Column | str], name: str = "_pos")
         .sortWithinPartitions(*cols, F.col("__tie"))
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
+        # Range bounds come from sampling seeded per evaluation: materialise the
+        # numbering once so counts and rows agree.
+        .checkpoint(eager=True)
     )
     counts = numbered.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"), F.min(_MID).alias("__m0"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
