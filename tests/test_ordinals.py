@@ -37,3 +37,17 @@ def test_positions_are_a_permutation_at_scale(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert (got.lo, got.hi, got.n) == (0, 299_999, 300_000)
     assert firsts == 97
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tidemark.operators.skew import hot_keys, salted_join
+
+    # A third of the rows carry one key, some carry NULL.
+    big = spark.range(0, 20_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 17 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 400).cast("string"))).alias("k"), "id")
+    side = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", 3), ("absent", 4)], "sk string, v int")
+    assert ("hot",) in hot_keys(big, ["k"])
+    plain = sorted((tuple(r) for r in big.join(side, big.k == side.sk, "left").collect()), key=repr)
+    salted = sorted((tuple(r) for r in salted_join(big, side, ["k"], ["sk"], "left").collect()), key=repr)
+    assert plain == salted and len(salted) == 20_000

@@ -2,10 +2,11 @@
 
 The lookup side is first reduced to one row per normalised key (cleaned,
 lower-cased text; NULL keys dropped), keeping the greatest value of an order
-column, so the join can never multiply source rows. The join itself is a
-plain left join: Spark picks a broadcast when its size estimate is under
-``spark.sql.autoBroadcastJoinThreshold`` and a sort-merge join otherwise, and
-adaptive execution splits a skewed source partition (a hot key) across tasks.
+column, so the join can never multiply source rows. The join is a left join
+in which keys that are hot in the source (one holder on a tenth of all rows)
+are salted over many tasks (:mod:`tidemark.operators.skew`); Spark picks a
+broadcast when the lookup side's size estimate is under
+``spark.sql.autoBroadcastJoinThreshold`` and a sort-merge join otherwise.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import match_key
+from tidemark.operators.skew import salted_join
 
 
 def lookup_side(table: DataFrame, match: str, returns: str, order_by: str | None = None) -> DataFrame:
@@ -56,5 +58,5 @@ def resolve(
         F.col("_hit").alias(f"{prefix}_hit"),
     )
     keyed = df.withColumn(f"{prefix}_key", match_key(source))
-    joined = keyed.join(side, F.col(f"{prefix}_key") == F.col(f"{prefix}_lkey"), "left")
+    joined = salted_join(keyed, side, [f"{prefix}_key"], [f"{prefix}_lkey"], "left")
     return joined.drop(f"{prefix}_lkey")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.operators.skew import salted_join
 from tidemark.session import checkpoint_root
 
 _PID = "__pid"
@@ -79,17 +80,15 @@ def positions(df: DataFrame, order: Sequence[Column | str], name: str = "_pos")
 def occurrences(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "_occ") -> DataFrame:
     """Add ``name``: 1-based occurrence of each row within its key, in ``order``.
 
-    NULL keys form one group. A hot key is spread over many range partitions,
-    so no task holds a whole key.
+    NULL keys form one group. A hot key is spread over many range partitions
+    and salted in the join back to its first position, so no task holds a whole key.
     """
     positioned = positions(df, [*keys, *order], "__gpos")
     firsts = positioned.groupBy(*keys).agg(F.min("__gpos").alias("__first"))
     renamed = firsts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__first")
-    cond = None
-    for k in keys:
-        c = positioned[k].eqNullSafe(renamed[f"__k_{k}"])
-        cond = c if cond is None else cond & c
-    joined = positioned.join(renamed, cond, "inner")
+    # One row per key on the right: salt hot keys so no task holds a whole hot key.
+    joined = salted_join(positioned, renamed, list(keys), [f"__k_{k}" for k in keys], "inner",
+                         null_safe=True, spread_by=["__gpos"])
     return joined.select(
         *[positioned[c] for c in df.columns],
         (F.col("__gpos") - F.col("__first") + 1).alias(name),
