@@ -59,3 +59,22 @@ def test_replayed_run_writes_nothing_twice(spark):
     load(spark, good, SPEC, CONTRACT, {}, target, ws, run_key=key)
     assert target.read().count() == 1
     assert RunLog(spark, f"{ws}/load_runs").read().count() == 1
+
+
+def test_unique_columns_are_checked_in_batch_and_against_target(spark):
+    contract = TargetContract("u", (
+        TargetColumn("id", T.LongType(), generated=True),
+        TargetColumn("name", T.StringType(), 5, unique=True),
+        TargetColumn("qty", T.LongType()),
+    ))
+    ws = new_workspace(spark, "test-load")
+    target = TargetTable(spark, f"{ws}/u", contract)
+    target.seed(spark.createDataFrame([(1, "old", 1)], "id long, name string, qty long"))
+    batch = spark.createDataFrame(
+        [("a", 1, "old", "1"), ("a", 2, "dup", "2"), ("a", 3, "dup", "3"), ("a", 4, "new", "4"), ("a", 5, None, "x")],
+        SCHEMA)
+    r = load(spark, batch, SPEC, contract, {}, target, ws)
+    assert (r.status, r.failed_rows) == ("FAIL", 4)
+    rejects = spark.read.parquet(f"{ws}/rejects/{SPEC.name}").select("_src_row", "error_column", "error_kind")
+    assert sorted(tuple(x) for x in rejects.collect()) == [
+        (1, "name", "constraint"), (2, "name", "constraint"), (3, "name", "constraint"), (5, "qty", "cast")]

@@ -113,3 +113,10 @@ def test_apply_refuses_a_bad_spec(spark):
     stage = spark.createDataFrame([("f", 1, "x")], "_src_file string, _src_row long, name string")
     with pytest.raises(MappingSpecError):
         apply_mapping(stage, Mapping("bad", "s", "t", (Direct("name", "absent"),)), CONTRACT)
+
+
+def test_specs_round_trip_through_json():
+    from tidemark.plans import registry
+
+    for spec in (*registry.CHAIN, SPEC, registry.DIVIDEND_EVENTS):
+        assert Mapping.from_json(spec.to_json()) == spec

@@ -92,6 +92,35 @@ def with_surrogate_ids(rows: DataFrame, id_column: str, after: int,
     )
 
 
+def unique_violations(mapped: DataFrame, contract: TargetContract, target: DataFrame) -> DataFrame:
+    """Flag rows that break a UNIQUE target column, as ``constraint`` errors.
+
+    A clean row fails when its value of a unique column occurs on another row
+    of the batch or already in the target (NULL never conflicts). Rules'
+    errors keep priority. Each unique column costs one aggregate and one
+    semi-join; hot values are pre-aggregated before the shuffle.
+    """
+    result = mapped
+    for column in [c for c in contract.mapped_columns if c.unique]:
+        name = column.name
+        clean = result.where(F.col("error_kind").isNull() & F.col(name).isNotNull())
+        repeated = clean.groupBy(name).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(name)
+        existing = target.select(name).where(F.col(name).isNotNull()).distinct()
+        taken = repeated.unionByName(existing).distinct().withColumn("__taken", F.lit(True))
+        flagged = result.join(taken, name, "left")
+        hit = F.col("error_kind").isNull() & F.col("__taken").isNotNull()
+        result = flagged.select(
+            *[F.when(hit, F.lit(None)).otherwise(F.col(c.name)).cast(c.dtype).alias(c.name)
+              if c.name in mapped.columns else F.col(c.name) for c in contract.mapped_columns],
+            *[F.col(c) for c in mapped.columns if c not in {x.name for x in contract.mapped_columns}
+              and c not in ("error_column", "error_kind", "error_value")],
+            F.when(hit, F.lit(name)).otherwise(F.col("error_column")).alias("error_column"),
+            F.when(hit, F.lit("constraint")).otherwise(F.col("error_kind")).alias("error_kind"),
+            F.when(hit, F.col(name).cast("string")).otherwise(F.col("error_value")).alias("error_value"),
+        ).select(*mapped.columns)
+    return result
+
+
 def _first_error(mapped: DataFrame) -> DataFrame:
     return reject_rows(mapped).agg(
         F.min(F.struct("_src_file", "_src_row", "error_column", "error_kind", "error_value")).alias("e")
@@ -135,7 +164,10 @@ def load(
     """Map, gate and (only if every row is clean) append; see the module docstring."""
     started = _now()
     run_key = run_key or uuid.uuid4().hex[:12]
-    mapped = apply_mapping(stage, mapping, contract, lookups).checkpoint(eager=True)
+    mapped = apply_mapping(stage, mapping, contract, lookups)
+    if any(c.unique for c in contract.columns):
+        mapped = unique_violations(mapped, contract, target.read())
+    mapped = mapped.checkpoint(eager=True)
     counts = mapped.agg(
         F.count(F.lit(1)).alias("source_rows"),
         F.count_if(F.col("error_kind").isNotNull()).alias("failed_rows"),

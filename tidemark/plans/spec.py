@@ -96,6 +96,7 @@ class TargetColumn:
     max_length: int | None = None
     nullable: bool = True
     generated: bool = False
+    unique: bool = False
 
 
 @dataclass(frozen=True)
