@@ -9,7 +9,6 @@ then appends to it all or nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.jobs.mapping import map_transactions
 from tidemark.operators.load import RunResult, greatest_id, load, results_frame, with_surrogate_ids

@@ -8,14 +8,11 @@ from pyspark.sql import types as T
 
 from tidemark.functions.text import SQL_SPACE_CLASS, clean_text, code_key, match_key, sql_clean
 from tidemark.operators.lookup import resolve
-from tidemark.operators.mapping import apply_mapping, check_mapping, clean_rows, reject_rows
+from tidemark.operators.mapping import apply_mapping, check_mapping, clean_rows, reject_rows, render_template
 from tidemark.plans import registry as reg
 from tidemark.plans.spec import Direct, Expression, Lookup, Mapping, TargetContract
 from tidemark.session import Tables
 
-LOOKUP_TABLES = ("ref_currency", "ref_country", "company_target", "holder_target")
-
-
 def lookup_tables(tables: Tables, mapping: Mapping) -> dict[str, DataFrame]:
     names = {r.table for r in mapping.rules if isinstance(r, Lookup)}
     return {name: tables(name) for name in names}
@@ -132,9 +129,7 @@ def action_codes_template(spark: SparkSession, tables_dir: str) -> DataFrame:
     contract = reg.ACTION_TARGET
     rule = reg.ACTIONS_TO_PROD.rule_for("action_code")
     assert isinstance(rule, Expression)
-    from tidemark.operators.mapping import _template
-
-    code = clean_text(_template(rule))
+    code = clean_text(render_template(rule))
     limit = contract.column("action_code").max_length
     return stage.select(
         "_src_file", "_src_row", code.alias("action_code"), (F.length(code) > limit).alias("too_long")

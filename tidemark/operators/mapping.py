@@ -26,6 +26,7 @@ from tidemark.functions.text import clean_text, code_key
 from tidemark.operators.lookup import resolve
 from tidemark.operators.ordinals import spread
 from tidemark.plans.spec import (
+    TEMPLATE_TOKEN,
     Constant,
     Direct,
     Expression,
@@ -116,12 +117,11 @@ def _error(target: str, kind: str, raw: Column) -> Column:
     return F.struct(F.lit(target).alias("column"), F.lit(kind).alias("kind"), raw.cast("string").alias("value"))
 
 
-def _template(rule: Expression) -> Column:
+def render_template(rule: Expression) -> Column:
+    """The rule's template with ``{column}`` tokens replaced by staged text (NULL as empty)."""
     parts: list[Column] = []
     pos = 0
     text = rule.template
-    from tidemark.plans.spec import TEMPLATE_TOKEN
-
     for m in TEMPLATE_TOKEN.finditer(text):
         if m.start() > pos:
             parts.append(F.lit(text[pos : m.start()]))
@@ -186,7 +186,7 @@ def apply_mapping(
         elif isinstance(rule, Constant):
             raw = F.lit(rule.value).cast("string")
         elif isinstance(rule, Expression):
-            raw = _template(rule)
+            raw = render_template(rule)
         else:
             raw = F.lit(None).cast("string")
         prepared.append(raw.alias(f"__r{i}"))

@@ -18,11 +18,13 @@ from __future__ import annotations
 import datetime as dt
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,6 +144,8 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None) ->
                    for row in decode_workbook(name, bytes(content), sheet)]
             yield pd.DataFrame(out, columns=["file_name", "sheet", "row_no", "cells", "error"])
 
+    # The decoder ships with the job, so executors need no copy of this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     # One small row per workbook goes to each task; the decode happens there.
     spread = files.repartition(max(spark.sparkContext.defaultParallelism, 1))
     return spread.mapInPandas(decode, ROWS_SCHEMA)
