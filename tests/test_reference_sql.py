@@ -33,6 +33,10 @@ CASES = {
     "lookup_shareholder_ids": (mapping.lookup_shareholder_ids, mapping.LOOKUP_SHAREHOLDER_IDS_SQL),
     "type_booleans": (typing.type_booleans, mapping.TYPE_BOOLEANS_SQL),
     "render_keys": (reconcile.render_keys, reconcile.RENDER_KEYS_SQL),
+    "translate_holder_codes": (mapping.translate_holder_codes, mapping.TRANSLATE_HOLDER_CODES_SQL),
+    "value_map_drift": (profiles.value_map_drift, profiles.VALUE_MAP_DRIFT_SQL),
+    "declared_invariants": (reconcile.declared_invariants, profiles.DECLARED_INVARIANTS_SQL),
+    "clean_text": (typing.clean_text_job, typing.CLEAN_TEXT_SQL),
 }
 
 

@@ -279,3 +279,12 @@ SELECT _src_file, _src_row, drp_flag AS raw,
             THEN 'cast' END AS error
 FROM holder_stage
 """
+
+TRANSLATE_HOLDER_CODES_SQL = " UNION ALL ".join(
+    f"""SELECT _src_file, _src_row, '{column}' AS column_name, {column} AS raw,
+       CASE upper({sql_clean(column)}) {' '.join(f"WHEN '{k}' THEN '{v}'" for k, v in pairs)} END AS code,
+       CASE WHEN {sql_clean(column)} IS NOT NULL AND upper({sql_clean(column)}) NOT IN
+            ({', '.join(f"'{k}'" for k, _ in pairs)}) THEN 'unmapped' END AS error
+FROM holder_stage"""
+    for column, pairs in reg.HOLDER_CODE_MAPS
+)

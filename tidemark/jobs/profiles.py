@@ -322,3 +322,38 @@ SELECT company_id, shareholder_id, CAST(sum(units) AS DECIMAL(30,4)) AS units, c
 FROM txn_target WHERE transaction_date <= DATE '2020-12-31'
 GROUP BY company_id, shareholder_id HAVING sum(units) <> 0
 """
+
+VALUE_MAP_DRIFT_SQL = """
+WITH batch AS ({batch}),
+maps AS (SELECT * FROM (VALUES {maps}) AS m(m_column, m_code, target_code))
+SELECT coalesce(b.column_name, m.m_column) AS column_name, coalesce(b.code, m.m_code) AS code,
+       CASE WHEN b.code IS NULL THEN 'absent' WHEN m.m_code IS NULL THEN 'new' ELSE 'mapped' END AS state,
+       coalesce(b.row_count, 0) AS row_count, m.target_code
+FROM batch b FULL OUTER JOIN maps m ON b.column_name = m.m_column AND b.code = m.m_code
+""".format(
+    batch=" UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, upper({sql_clean(c)}) AS code, count(*) AS row_count FROM holder_stage "
+        f"WHERE {sql_clean(c)} IS NOT NULL GROUP BY 2"
+        for c, _ in reg.HOLDER_CODE_MAPS
+    ),
+    maps=", ".join(f"('{c}', '{k}', '{v}')" for c, pairs in reg.HOLDER_CODE_MAPS for k, v in pairs),
+)
+
+DECLARED_INVARIANTS_SQL = """
+WITH v AS (SELECT
+  (SELECT CAST(sum(units) AS DECIMAL(38,4)) FROM txn_target) AS txn_units,
+  (SELECT CAST(sum(shares_outstanding) AS DECIMAL(38,4)) FROM company_target) AS company_shares,
+  (SELECT CAST(count(*) AS DECIMAL(38,4)) FROM holder_target) AS holders,
+  (SELECT CAST(count(*) AS DECIMAL(38,4)) FROM holder_stage) AS staged_holders,
+  (SELECT CAST(count(*) AS DECIMAL(38,4)) FROM txn_target) AS txns,
+  (SELECT CAST(count(*) AS DECIMAL(38,4)) FROM txn_stage) AS staged_txns,
+  (SELECT CASE WHEN count(*) = 1 THEN CAST(max(shares_outstanding) AS DECIMAL(38,4)) END FROM company_target) AS single),
+c AS (
+  SELECT 'ledger_vs_outstanding' AS check_label, txn_units AS l, company_shares AS r FROM v
+  UNION ALL SELECT 'holders_loaded', holders, staged_holders FROM v
+  UNION ALL SELECT 'transactions_loaded', txns, staged_txns FROM v
+  UNION ALL SELECT 'single_company', single, txn_units FROM v)
+SELECT check_label, l AS left_value, r AS right_value, CAST(l - r AS DECIMAL(38,4)) AS variance,
+       CAST(0 AS DECIMAL(38,4)) AS tolerance, coalesce(abs(l - r) <= 0, false) AS passed
+FROM c
+"""

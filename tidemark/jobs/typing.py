@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import casts
-from tidemark.functions.text import clean_text
+from tidemark.functions.text import clean_text, sql_clean
 from tidemark.operators.ordinals import spread
 from tidemark.session import Tables
 
@@ -84,3 +84,10 @@ def type_booleans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shareholders' DRP flag typed as a boolean."""
     stage = Tables(spark, tables_dir)("holder_stage")
     return typed_column(stage, "drp_flag", T.BooleanType())
+
+
+# Reference SQL (DuckDB dialect) stating what clean_text returns.
+CLEAN_TEXT_SQL = " UNION ALL ".join(
+    f"SELECT _src_file, _src_row, '{c}' AS column_name, {c} AS raw, {sql_clean(c)} AS clean FROM txn_stage"
+    for c in TXN_TEXT_COLUMNS
+)
