@@ -63,7 +63,7 @@ def key_counts(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> D
     )
 
 
-def pair_rows(expected: DataFrame, actual: DataFrame, spec: DiffSpec) -> DataFrame:
+def pair_rows(expected: DataFrame, actual: DataFrame, spec: DiffSpec, expected_is_cheap: bool = False) -> DataFrame:
     """Full outer pairing of expected and actual rows on (key, occurrence).
 
     Columns: the keys, ``_occ``, ``__e`` / ``__a`` presence flags, expected and
@@ -71,8 +71,9 @@ def pair_rows(expected: DataFrame, actual: DataFrame, spec: DiffSpec) -> DataFra
     """
     e_cols = list(dict.fromkeys([*spec.keys, *spec.expected_carry, *spec.compared, *spec.expected_order]))
     a_cols = list(dict.fromkeys([*spec.keys, *spec.actual_carry, *spec.compared, *spec.actual_order]))
-    e = occurrences(expected.select(*e_cols), spec.keys, spec.expected_order)
-    a = occurrences(actual.select(*a_cols), spec.keys, spec.actual_order)
+    # Expected rows are usually a mapping (expensive: materialise once); actual rows are a table.
+    e = occurrences(expected.select(*e_cols), spec.keys, spec.expected_order, materialize=not expected_is_cheap)
+    a = occurrences(actual.select(*a_cols), spec.keys, spec.actual_order, materialize=False)
     e = e.select(
         *[F.col(k).alias(f"__ek_{k}") for k in spec.keys],
         F.col("_occ").alias("__eocc"),

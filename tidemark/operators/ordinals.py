@@ -44,17 +44,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def positions(df: DataFrame, order: Sequence[Column | str], name: str = "_pos") -> DataFrame:
+def positions(df: DataFrame, order: Sequence[Column | str], name: str = "_pos", materialize: bool = True) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order`` (ties in any order).
 
     The input is checkpointed once, so an expensive input (a mapping) is
     computed once for range sampling and numbering; the numbered rows are
     checkpointed too, so partition counts and offsets describe exactly the
     rows they shift. A hash of the whole row breaks ties deterministically.
+    Pass ``materialize=False`` when the input is already cheap to read twice
+    (a table scan, or rows checkpointed by the caller).
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    base = df.checkpoint(eager=True)
+    base = df.checkpoint(eager=True) if materialize else df
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tiebreak = F.xxhash64(*[F.col(c) for c in base.columns]).alias("__tie")
     numbered = (
@@ -77,13 +79,14 @@ def positions(df: DataFrame, order: Sequence[Column | str], name: str = "_pos")
     )
 
 
-def occurrences(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "_occ") -> DataFrame:
+def occurrences(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "_occ",
+                materialize: bool = True) -> DataFrame:
     """Add ``name``: 1-based occurrence of each row within its key, in ``order``.
 
     NULL keys form one group. A hot key is spread over many range partitions
     and salted in the join back to its first position, so no task holds a whole key.
     """
-    positioned = positions(df, [*keys, *order], "__gpos")
+    positioned = positions(df, [*keys, *order], "__gpos", materialize)
     firsts = positioned.groupBy(*keys).agg(F.min("__gpos").alias("__first"))
     renamed = firsts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__first")
     # One row per key on the right: salt hot keys so no task holds a whole hot key.

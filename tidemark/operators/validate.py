@@ -141,7 +141,7 @@ def validate(
     mapped = mapped.checkpoint(eager=True)
     expected = clean_rows(mapped)
     schema = actual.schema
-    paired = D.pair_rows(expected, actual, spec).checkpoint(eager=True)
+    paired = D.pair_rows(expected, actual, spec, expected_is_cheap=True).checkpoint(eager=True)
     counts = D.key_counts(expected.select(*spec.keys), actual.select(*spec.keys), spec.keys)
     totals = control_totals(expected, actual, direct_numeric_columns(mapping, contract))
     aggregates = totals.select(
