@@ -58,5 +58,6 @@ def resolve(
         F.col("_hit").alias(f"{prefix}_hit"),
     )
     keyed = df.withColumn(f"{prefix}_key", match_key(source))
-    joined = salted_join(keyed, side, [f"{prefix}_key"], [f"{prefix}_lkey"], "left")
+    joined = salted_join(keyed, side, [f"{prefix}_key"], [f"{prefix}_lkey"], "left",
+                         sample_from=df.select(match_key(source).alias(f"{prefix}_key")))
     return joined.drop(f"{prefix}_lkey")

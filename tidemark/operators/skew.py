@@ -26,23 +26,27 @@ SALTS = 32
 
 def hot_keys(big: DataFrame, keys: Sequence[str], fraction: float = SAMPLE_FRACTION,
              min_share: float = MIN_SHARE, seed: int = 17) -> list[tuple]:
-    """Keys holding at least ``min_share`` of a sample of ``big`` (NULL keys included)."""
-    sample = big.select(*keys).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n")).first()[0] or 0
-    if total < 1 / min_share:
-        return []
-    # At most 1 / min_share keys qualify, so the collected list is bounded.
-    rows = counts.where(F.col("__n") >= F.lit(total * min_share)).collect()
-    return [tuple(r[k] for k in keys) for r in rows]
+    """Keys holding about ``min_share`` or more of a sample of ``big`` (NULL keys included).
+
+    One pass of Spark's frequent-items sketch over the sample; it may name a
+    few keys that are not hot (harmless: they are salted needlessly) but never
+    misses one, and names at most ``1 / min_share`` keys.
+    """
+    sample = big.select(F.struct(*keys).alias("__k")).sample(fraction=fraction, seed=seed)
+    items = sample.stat.freqItems(["__k"], support=min_share).first()[0] or []
+    return [tuple(item[k] for k in keys) for item in items]
 
 
-def _matches(keys: Sequence[str], hot: list[tuple], prefix: str = "") -> Column:
+def _matches(keys: Sequence[str], hot: list[tuple]) -> Column:
+    if len(keys) == 1:
+        values = [v[0] for v in hot if v[0] is not None]
+        cond = F.col(keys[0]).isin(values) if values else F.lit(False)
+        return cond | F.col(keys[0]).isNull() if any(v[0] is None for v in hot) else cond
     cond = F.lit(False)
     for values in hot:
         one = F.lit(True)
         for k, v in zip(keys, values):
-            c = F.col(prefix + k)
+            c = F.col(k)
             one = one & (c.isNull() if v is None else (c == F.lit(v)))
         cond = cond | one
     return cond
@@ -57,21 +61,24 @@ def salted_join(
     null_safe: bool = False,
     salts: int = SALTS,
     spread_by: Sequence[str] | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``side`` (one row per key), salting keys that are hot in ``big``.
 
-    ``spread_by`` names the columns hashed to choose a hot row's salt (all
-    columns of ``big`` by default). Returns the columns of both sides, without
-    the salt.
+    ``spread_by`` names the columns hashed to choose a hot row's salt (the
+    staged row id when present, else all columns). ``sample_from`` is a cheaper
+    plan with the same key columns to find hot keys in (``big`` by default).
+    Returns the columns of both sides, without the salt.
     """
-    hot = hot_keys(big, big_keys)
+    hot = hot_keys(sample_from if sample_from is not None else big, big_keys)
     cond = None
     for bk, sk in zip(big_keys, side_keys):
         c = big[bk].eqNullSafe(side[sk]) if null_safe else big[bk] == side[sk]
         cond = c if cond is None else cond & c
     if not hot:
         return big.join(side, cond, how)
-    spread_cols = [F.col(c) for c in (spread_by or big.columns)]
+    default = ["_src_file", "_src_row"] if {"_src_file", "_src_row"} <= set(big.columns) else big.columns
+    spread_cols = [F.col(c) for c in (spread_by or default)]
     salted_big = big.withColumn(
         "__salt", F.when(_matches(big_keys, hot), F.pmod(F.xxhash64(*spread_cols), F.lit(salts))).otherwise(0)
     )
