@@ -51,3 +51,17 @@ def test_salted_join_equals_plain_join(spark):
     plain = sorted((tuple(r) for r in big.join(side, big.k == side.sk, "left").collect()), key=repr)
     salted = sorted((tuple(r) for r in salted_join(big, side, ["k"], ["sk"], "left").collect()), key=repr)
     assert plain == salted and len(salted) == 20_000
+
+
+def test_salted_join_without_broadcast(spark):
+    from tidemark.operators.skew import salted_join
+
+    big = spark.range(0, 5000).select(F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"), "id")
+    side = spark.createDataFrame([("hot", 1), ("3", 2)], "sk string, v int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = sorted((tuple(r) for r in salted_join(big, side, ["k"], ["sk"], "left").collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plain = sorted((tuple(r) for r in big.join(side, big.k == side.sk, "left").collect()), key=repr)
+    assert salted == plain

@@ -59,5 +59,6 @@ def resolve(
     )
     keyed = df.withColumn(f"{prefix}_key", match_key(source))
     joined = salted_join(keyed, side, [f"{prefix}_key"], [f"{prefix}_lkey"], "left",
-                         sample_from=df.select(match_key(source).alias(f"{prefix}_key")))
+                         sample_from=df.select(match_key(source).alias(f"{prefix}_key")),
+                         side_bound=table.select(match, returns, *([order_by] if order_by else [])))
     return joined.drop(f"{prefix}_lkey")

@@ -8,22 +8,47 @@ task are "hot". Rows of hot keys get a salt spread over ``salts`` values and
 the one-row-per-key side replicates only its hot keys' rows once per salt, so
 a hot key's rows spread over ``salts`` tasks. Cold keys join as usual.
 
-The hot-key list is bounded (at most ``1 / min_share`` keys), so it is safe to
-broadcast.
+A side whose measured size fits ``spark.sql.autoBroadcastJoinThreshold`` is
+broadcast instead: the large side is then not shuffled at all and no key can
+be hot. The hot-key list is bounded (at most ``1 / min_share`` keys).
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SAMPLE_FRACTION = 0.01
 MIN_SHARE = 0.02
 SALTS = 32
 
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def broadcast_limit(spark) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes (-1 when broadcasting is off)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
+    m = re.fullmatch(r"(-?[0-9]+)\s*([a-z]*)", text)
+    if not m or int(m.group(1)) < 0:
+        return -1
+    return int(m.group(1)) * _UNITS.get(m.group(2), 1)
+
+
+def measured_size(df: DataFrame) -> int:
+    """Bytes of ``df`` as measured by one aggregate: text lengths plus 8 bytes per other value."""
+    sizes = [
+        F.coalesce(F.length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(8)
+        for f in df.schema.fields
+    ]
+    row_bytes = sum(sizes[1:], sizes[0]) + F.lit(16) if sizes else F.lit(16)
+    return int(df.agg(F.sum(row_bytes)).first()[0] or 0)
+
+
 def hot_keys(big: DataFrame, keys: Sequence[str], fraction: float = SAMPLE_FRACTION,
              min_share: float = MIN_SHARE, seed: int = 17) -> list[tuple]:
     """Keys holding about ``min_share`` or more of a sample of ``big`` (NULL keys included).
@@ -62,19 +87,26 @@ def salted_join(
     salts: int = SALTS,
     spread_by: Sequence[str] | None = None,
     sample_from: DataFrame | None = None,
+    side_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``side`` (one row per key), salting keys that are hot in ``big``.
 
     ``spread_by`` names the columns hashed to choose a hot row's salt (the
     staged row id when present, else all columns). ``sample_from`` is a cheaper
     plan with the same key columns to find hot keys in (``big`` by default).
+    ``side_bound`` is a cheaper plan at least as large as ``side`` (for example
+    the table a one-row-per-key side is reduced from) whose size is measured.
     Returns the columns of both sides, without the salt.
     """
-    hot = hot_keys(sample_from if sample_from is not None else big, big_keys)
     cond = None
     for bk, sk in zip(big_keys, side_keys):
         c = big[bk].eqNullSafe(side[sk]) if null_safe else big[bk] == side[sk]
         cond = c if cond is None else cond & c
+    limit = broadcast_limit(big.sparkSession)
+    if limit > 0 and measured_size(side if side_bound is None else side_bound) <= limit:
+        # Measured to fit: broadcast it, the large side is not shuffled and no key is hot.
+        return big.join(F.broadcast(side), cond, how)
+    hot = hot_keys(sample_from if sample_from is not None else big, big_keys)
     if not hot:
         return big.join(side, cond, how)
     default = ["_src_file", "_src_row"] if {"_src_file", "_src_row"} <= set(big.columns) else big.columns
