@@ -91,7 +91,8 @@ def occurrences(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     renamed = firsts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__first")
     # One row per key on the right: salt hot keys so no task holds a whole hot key.
     joined = salted_join(positioned, renamed, list(keys), [f"__k_{k}" for k in keys], "inner",
-                         null_safe=True, spread_by=["__gpos"])
+                         null_safe=True, spread_by=["__gpos"],
+                         side_bound=positioned.select(*keys, F.col("__gpos").alias("__first")))
     return joined.select(
         *[positioned[c] for c in df.columns],
         (F.col("__gpos") - F.col("__first") + 1).alias(name),
