@@ -163,7 +163,9 @@ def apply_mapping(
     if problems:
         raise MappingSpecError([(p.target_column, p.problem, p.detail) for p in problems])
 
-    df = stage
+    # Cleaning, lookups and typing are CPU-heavy: spread a narrow input (a few
+    # large files) over the cores first; a wide input passes through untouched.
+    df = spread(stage)
     if mapping.row_filter:
         df = df.where(F.expr(mapping.row_filter))
 
@@ -175,9 +177,6 @@ def apply_mapping(
             lookup_types[i] = table.schema[rule.returns].dataType
             df = resolve(df, F.col(rule.source), table, rule.match, rule.returns, f"__lk{i}", rule.order_by)
 
-    # Typing is CPU-heavy: spread a narrow input (a few large files) over the cores first.
-    df = spread(df)
-
     # Stage 1: raw input text of each rule and its cleaned form, computed once.
     keep = [F.col(c) for c in ROW_ID if c in df.columns] + [F.col(c) for c in keep_columns]
     lookup_cols = [F.col(c) for c in df.columns if c.startswith("__lk")]
