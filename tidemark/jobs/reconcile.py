@@ -111,11 +111,10 @@ def capped_mismatch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     # The window runs over at most 25 rows (the limited preview), never the whole table.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    total = mm.agg(F.count(F.lit(1)).alias("__total")).withColumn("__one", F.lit(1))
-    shown = ranked.withColumn("__one", F.lit(1)).join(total, "__one")
-    return shown.select(
+    total = mm.count()  # one aggregate value
+    return ranked.select(
         "rank", "key_text", "column_name", "transaction_id", "expected", "actual",
-        (F.col("__total") - F.least(F.col("__total"), F.lit(PREVIEW_LIMIT))).alias("not_shown"),
+        F.lit(max(total - PREVIEW_LIMIT, 0)).cast("bigint").alias("not_shown"),
     )
 
 
