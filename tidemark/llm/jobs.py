@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, simhash, url_reputation, warc
+from tidemark.llm import credentials, decontaminate, embedding_dedup, pieces, simhash, token_counts, toxicity, url_reputation, warc
 from tidemark.llm.components import written
 from tidemark.session import Tables, new_workspace
 
@@ -28,6 +30,63 @@ def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(Tables(spark, tables_dir)("documents"), shingle_words=4, max_distance=4)
 
 
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every vector among those of its own label."""
+    return embedding_dedup.near_duplicates(Tables(spark, tables_dir)("embeddings"), least_similarity=0.93)
+
+
+def held_out() -> Column:
+    """True for the fifth of all documents whose labels no model may see."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Weights:
+    """Model fitted on the labelled documents that are not held out."""
+    return toxicity.fit(docs, labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, from a model fitted on the labels that are not held out."""
+    tables = Tables(spark, tables_dir)
+    docs = tables("documents")
+    score = toxicity.text_score(F.col("text").cast("string"), toxicity_model(docs, tables("labels")))
+    return docs.select("doc_id", score.alias("score")).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _span_text(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document, written openly or behind encodings."""
+    found = credentials.secret_spans(Tables(spark, tables_dir)("documents"))
+    of_kind = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(of_kind, credentials.KINDS), _sha256(_span_text("base")).alias("base_sha256"), _span_text("spans").alias("spans"), "n_closed"
+    )
+
+
+def piece_model(tokenizer_dir: str | None = None) -> pieces.PieceModel:
+    """The 32,000-piece vocabulary in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return pieces.load_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text again."""
+    model = piece_model(tokenizer_dir)
+    docs = Tables(spark, tables_dir)("documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ids = docs.withColumn("piece_ids", pieces.encode(F.col("text"), model))
+    same = pieces.decode(F.col("piece_ids"), model) == F.translate("text", pieces.SPACE, " ")
+    return ids.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", same.alias("round_trip"))
+
+
+def document_piece_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number of pieces and characters of every document."""
+    docs = Tables(spark, tables_dir)("documents")
+    count = token_counts.count_pieces(F.col("text").cast("string"), piece_model(tokenizer_dir))
+    return docs.select("doc_id", count.alias("n_pieces"), F.coalesce(F.length("text"), F.lit(0)).alias("n_characters"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packs all pages into web archives, copies as revisits, and lists what the archives hold."""
     pages = Tables(spark, tables_dir)("pages")
