@@ -34,3 +34,5 @@ def test_ids_counts_and_round_trip_equal_the_library(spark, model_file):
         wanted = library.encode(text)
         assert row.ids == wanted and row.n == len(wanted), text[:40]
         assert row.back == text.replace(pieces.SPACE, " ")
+    checked = docs.select("doc_id", pieces.encode_checked(F.col("text"), model).alias("found")).collect()
+    assert all(r.found.round_trip and r.found.piece_ids == library.encode(TEXTS[r.doc_id] or "") for r in checked)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.bit_tables import in_filter, key_filter
 from tidemark.llm.components import written
 from tidemark.llm.word_keys import WordKeys, joined_keys, words_of
 
@@ -54,17 +55,6 @@ def _windows(items: DataFrame, window_words: int) -> DataFrame:
     return chosen.mapInArrow(run, "item_id string, window array<string>, shingles array<long>")
 
 
-def _filter_of(shingles: DataFrame) -> bytes:
-    """Bit table of the keys, merged from one row per set 64-bit cell of the table."""
-    bit = F.col("shingle").bitwiseAND(F.lit(FILTER_BITS - 1))
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
-    cells = shingles.select(F.shiftright(bit, 6).alias("cell"), one.alias("bits"))
-    rows = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[rows.column("cell").to_numpy()] = rows.column("bits").to_numpy()
-    return table.astype("<i8").tobytes()
-
-
 def _shingles_seen(docs: DataFrame, wanted: bytes, widths: list[int], context: int) -> DataFrame:
     """Occurrences of filtered shingles in each document.
 
@@ -75,7 +65,7 @@ def _shingles_seen(docs: DataFrame, wanted: bytes, widths: list[int], context: i
     found_type = pa.struct([("shingle", pa.int64()), ("at", pa.int32()), ("before", pa.int32()), ("words", pa.list_(pa.string()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.unpackbits(np.frombuffer(wanted, np.uint8), bitorder="little").view(bool)
+        table = np.frombuffer(wanted, np.uint8)
         known = WordKeys()
         for batch in batches:
             all_keys, found, n_words, parts = [], [], [], []
@@ -85,7 +75,7 @@ def _shingles_seen(docs: DataFrame, wanted: bytes, widths: list[int], context: i
                 hits = []
                 for width in widths:
                     keys = joined_keys(own, width)
-                    at = np.flatnonzero(table[(keys & np.uint64(FILTER_BITS - 1)).astype(np.int64)])
+                    at = np.flatnonzero(in_filter(keys, table))
                     if not context:
                         all_keys.append(keys[at])
                         continue
@@ -124,12 +114,12 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) ->
     texts = windows.groupBy("window").agg(F.first("shingles").alias("shingles"))
     tokens = texts.select("window", F.posexplode("shingles").alias("offset", "shingle"))
     widths = [r[0] for r in texts.select(F.least(F.size("window"), F.lit(SHINGLE_WORDS))).distinct().collect()]
-    counts = _shingles_seen(docs, _filter_of(tokens), widths, 0).groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = _shingles_seen(docs, key_filter(tokens.select("shingle"), FILTER_BITS), widths, 0).groupBy("shingle").agg(F.sum("n").alias("n"))
     ranked = tokens.join(counts, "shingle", "left").fillna(0, ["n"])
     rarest = F.min(F.struct("n", "shingle", "offset"))
     prefixes = written(ranked.groupBy("window").agg(rarest.alias("r")).where("r.n > 0").select("window", "r.shingle", "r.offset"), "benchmark-prefixes")
 
-    seen = written(_shingles_seen(docs, _filter_of(prefixes), widths, window_words - 1), "benchmark-candidates")
+    seen = written(_shingles_seen(docs, key_filter(prefixes.select("shingle"), FILTER_BITS), widths, window_words - 1), "benchmark-candidates")
     found = seen.select("doc_id", "part", "n_words", F.inline("found"))
     size, start = F.size("window"), F.col("at") - F.col("offset")
     bounded = (start >= 0) & (start + size <= F.col("n_words"))

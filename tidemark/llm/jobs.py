@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import credentials, decontaminate, embedding_dedup, pieces, simhash, token_counts, toxicity, url_reputation, warc
+from tidemark.llm import credentials, decontaminate, embedding_dedup, pieces, simhash, suffix_dedup, token_counts, toxicity, url_reputation, warc
 from tidemark.llm.components import written
 from tidemark.session import Tables, new_workspace
 
@@ -74,10 +74,9 @@ def piece_model(tokenizer_dir: str | None = None) -> pieces.PieceModel:
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text again."""
     model = piece_model(tokenizer_dir)
-    docs = Tables(spark, tables_dir)("documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = docs.withColumn("piece_ids", pieces.encode(F.col("text"), model))
-    same = pieces.decode(F.col("piece_ids"), model) == F.translate("text", pieces.SPACE, " ")
-    return ids.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", same.alias("round_trip"))
+    found = pieces.encode_checked(F.col("text").cast("string"), model)
+    rows = Tables(spark, tables_dir)("documents").select("doc_id", found.alias("found"))
+    return rows.select("doc_id", F.size("found.piece_ids").alias("n_pieces"), "found.piece_ids", "found.round_trip")
 
 
 def document_piece_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -87,6 +86,12 @@ def document_piece_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     return docs.select("doc_id", count.alias("n_pieces"), F.coalesce(F.length("text"), F.lit(0)).alias("n_characters"))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that also start earlier."""
+    found = suffix_dedup.remove_repeats(Tables(spark, tables_dir)("documents"), length=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packs all pages into web archives, copies as revisits, and lists what the archives hold."""
     pages = Tables(spark, tables_dir)("pages")

@@ -139,7 +139,7 @@ def word_runs(text: str) -> list[str]:
 class Encoder:
     """Piece ids of words, by a path search over all words of equal length at once."""
 
-    def __init__(self, model: PieceModel, most_words: int = 400_000):
+    def __init__(self, model: PieceModel, most_words: int = 300_000):
         self.model, self.most_words = model, most_words
         self.merges = Merges(model) if model.kind == "bpe" else None
         self.known: dict[str, bytes] = {}
@@ -275,16 +275,38 @@ def encode(text: Column, model: PieceModel) -> Column:
     return F.arrow_udf(run, "array<int>")(text)
 
 
+def ids_text(ids: list[int] | np.ndarray, model: PieceModel) -> str:
+    """Text of piece ids; the space that encoding puts in front is taken off again."""
+    text = b"".join([model.texts[i] for i in ids]).decode("utf-8", "replace")
+    return text[1:] if model.dummy_prefix and text[:1] == " " else text
+
+
 def decode(ids: Column, model: PieceModel) -> Column:
-    """Text of a column of piece ids; the space that encoding puts in front is taken off again."""
+    """Text of a column of piece ids; empty for null and empty arrays."""
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = model.texts
         for array in arrays:
-            texts = []
-            for row in array:
-                text = b"".join([table[i] for i in row.as_py() or ()]).decode("utf-8", "replace")
-                texts.append(text[1:] if model.dummy_prefix and text[:1] == " " else text)
-            yield pa.array(texts, pa.string())
+            yield pa.array([ids_text(row.as_py() or (), model) for row in array], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
+
+
+def encode_checked(text: Column, model: PieceModel) -> Column:
+    """Struct of ``piece_ids`` and ``round_trip``, true where decoding them gives the text again.
+
+    A space marker in the text counts as a space. Checking here spares sending the ids to a second
+    Python worker.
+    """
+
+    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(model)
+        for array in arrays:
+            ids, same = [], []
+            for at in range(0, len(array), 512):
+                texts = array.slice(at, 512).to_pylist()
+                found = encoder.encode(texts)
+                same += [ids_text(own.tolist(), model) == (t or "").replace(SPACE, " ") for own, t in zip(found, texts)]
+                ids += found
+            yield pa.StructArray.from_arrays([_int_lists(ids), pa.array(same, pa.bool_())], ["piece_ids", "round_trip"])
+
+    return F.arrow_udf(run, "struct<piece_ids:array<int>,round_trip:boolean>")(text)
