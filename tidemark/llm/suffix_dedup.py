@@ -170,14 +170,22 @@ def common_prefixes(text: np.ndarray, suffixes: np.ndarray, most: int) -> np.nda
     before = np.full(len(text), -1)
     before[suffixes[1:]] = suffixes[:-1]
     shared = np.zeros(len(text), np.int64)
-    padded = np.concatenate([text, np.arange(most + 1) % 2 + _LETTERS]).astype(np.int32)
+    # Four letters are compared at a time; behind the text no two positions are alike.
+    padded = np.concatenate([text.astype(np.uint64), np.arange(most + 8, dtype=np.uint64) + np.uint64(_LETTERS)])
+    words = padded[:-3].copy()
+    for i in (1, 2, 3):
+        words |= padded[i : len(words) + i] << np.uint64(16 * i)
     here = np.flatnonzero(before >= 0)
-    for depth in range(most):
-        here = here[padded[here + depth] == padded[before[here] + depth]]
+    for depth in range(0, most, 4):
+        unlike = words[here + depth] ^ words[before[here] + depth]
+        ended = unlike != 0
+        rest = unlike[ended]
+        shared[here[ended]] = depth + np.bitwise_count((rest & (~rest + np.uint64(1))) - np.uint64(1)) // 16
+        here = here[~ended]
         if not len(here):
             break
-        shared[here] += 1
-    return shared
+    shared[here] = most
+    return np.minimum(shared, most)
 
 
 def repeated_starts(texts: list[bytes], order: np.ndarray, length: int) -> list[np.ndarray]:
