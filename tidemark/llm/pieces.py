@@ -302,8 +302,8 @@ def encode_checked(text: Column, model: PieceModel) -> Column:
         encoder = Encoder(model)
         for array in arrays:
             ids, same = [], []
-            for at in range(0, len(array), 512):
-                texts = array.slice(at, 512).to_pylist()
+            for at in range(0, len(array), 2048):
+                texts = array.slice(at, 2048).to_pylist()
                 found = encoder.encode(texts)
                 same += [ids_text(own.tolist(), model) == (t or "").replace(SPACE, " ") for own, t in zip(found, texts)]
                 ids += found
