@@ -162,3 +162,11 @@ def test_timestamps_and_booleans(spark):
         (True, False), (False, False),
     ]
     assert df.select(ts.value.alias("v")).schema["v"].dataType == T.TimestampNTZType()
+
+
+def test_counts_are_whole_numbers(spark):
+    # Made-up share counts; the column is a decimal without a fraction.
+    rows = spark.createDataFrame([("12.5",), ("1,500",), ("1500.0",), ("9223372036854775807",), ("9223372036854775808",), (None,)], "t string")
+    typed = casts.typed_text("t", T.DecimalType(20, 0))
+    got = [(None if r.v is None else int(r.v), r.f) for r in rows.select(typed.value.alias("v"), typed.failed.alias("f")).collect()]
+    assert got == [(None, True), (None, True), (1500, False), (9223372036854775807, False), (None, True), (None, False)]

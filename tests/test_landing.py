@@ -61,3 +61,34 @@ def test_manifest_hides_csv_shadowed_by_workbook(spark):
     files = spark.createDataFrame([("a.csv",), ("a.xlsx",), ("b.CSV",), ("c.txt",)], "file_name string")
     kept = sorted(r.file_name for r in landing.manifest(files).collect())
     assert kept == ["a.xlsx", "b.CSV"]
+
+
+def test_fields_of_odd_records(spark):
+    # Made-up records: empty fields in every place, text after a quote, an open quote and very long fields.
+    long = "x, " * 400_000
+    cases = {
+        ",Ann,x": [None, "Ann", "x"],
+        "a,,c": ["a", None, "c"],
+        "a,b,": ["a", "b", None],
+        ",": [None, None],
+        '"",""': ["", ""],
+        '"abc"def,"g""h"': ["abcdef", 'g"h'],
+        '"open,x': ['"open', "x"],
+        f'1,"{long}",2': ["1", long, "2"],
+        '1,"' + '""' * 100_000 + '"': ["1", '"' * 100_000],
+    }
+    rows = spark.createDataFrame([(c,) for c in cases], "text string")
+    got = rows.select("text", landing.split_fields(F.col("text")).alias("f")).collect()
+    assert {r.text: r.f for r in got} == cases
+
+
+def test_mark_after_blank_lines_and_stable_tables(spark):
+    # Made-up extracts whose byte-order mark follows a blank line.
+    files = {"A_1.csv": ["", "\ufeffId,Name", "1,x"], "B_2.csv": ["\r", '\ufeff"Id",Name', ",y"], "C.csv": ["Other", "z"]}
+    lines, staged = stage(spark, files)
+    assert {(r.file_name, r.staged_name, r.raw_header) for r in landing.header_report(staged.headers).collect()} == {
+        ("A_1.csv", "id", "Id"), ("A_1.csv", "name", "Name"), ("B_2.csv", "id", "Id"), ("B_2.csv", "name", "Name"), ("C.csv", "other", "Other")}
+    assert {r.raw_headers[0] for r in landing.first_records(lines).collect()} == {"Id", "Other"}
+    together = {r.file_name: r.staging_table for r in landing.layout_tables(staged.headers).collect()}
+    alone = landing.layout_tables(stage(spark, {"A_1.csv": files["A_1.csv"]})[1].headers).first().staging_table
+    assert together["A_1.csv"] == together["B_2.csv"] == alone != together["C.csv"]

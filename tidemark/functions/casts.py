@@ -242,6 +242,9 @@ def typed_from_normalised(t: Column, n: Column, dtype: T.DataType) -> Typed:
     """
     if isinstance(dtype, _INTEGRAL):
         return whole_number_from_clean(t, dtype, n)
+    if isinstance(dtype, T.DecimalType) and dtype.scale == 0:  # counts: a fraction is an error, not rounded
+        whole = whole_number_from_clean(t, T.LongType(), n)
+        return Typed(whole.value.cast(dtype), whole.failed)
     if isinstance(dtype, T.DecimalType):
         return decimal_from_clean(t, dtype.precision, dtype.scale, n)
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
