@@ -86,8 +86,10 @@ class Anchors:
 def _by_letter(letters: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """Positions of each letter, in order."""
     order = np.argsort(letters, kind="stable")
-    kinds, first = np.unique(letters[order], return_index=True)
-    return list(zip(kinds.tolist(), np.split(order, first[1:])))
+    counts = np.bincount(letters, minlength=_LETTERS)
+    kinds = np.flatnonzero(counts)
+    ends = np.cumsum(counts[kinds]).tolist()
+    return [(k, order[a:b]) for k, a, b in zip(kinds.tolist(), [0, *ends], ends)]
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -104,22 +106,27 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
         for letter, at in _by_letter(text[before]):
             queues[letter].append(before[at])
 
+    def work_off(letter: int, queues: list[list[np.ndarray]], wanted: bool) -> np.ndarray:
+        queue, done = queues[letter], 0
+        while done < len(queue):
+            found, done = np.concatenate(queue[done:]), len(queue)
+            spread(found, queues, wanted)
+        return np.concatenate([*queue, np.zeros(0, np.int64)])
+
     seeded = dict(_by_letter(text[seeds]))
     up: list[list[np.ndarray]] = [[] for _ in range(_LETTERS)]
     up[int(text[-1])].append(np.array([len(text) - 1]))
-    for letter, queue in enumerate(up):
-        for found in queue:
-            spread(found, up, False)
+    larger = []
+    for letter in range(_LETTERS):
+        larger.append(work_off(letter, up, False))
         if letter in seeded:
             spread(seeds[seeded[letter]], up, False)
     down: list[list[np.ndarray]] = [[] for _ in range(_LETTERS)]
     out = []
     for letter in reversed(range(_LETTERS)):
-        for found in down[letter]:
-            spread(found, down, True)
-        larger = np.concatenate([*up[letter], np.zeros(0, np.int64)])[::-1]
-        spread(larger, down, True)
-        out += [*down[letter], larger]
+        out.append(work_off(letter, down, True))
+        out.append(larger[letter][::-1])
+        spread(out[-1], down, True)
     return np.concatenate(out)[::-1]
 
 
