@@ -25,6 +25,8 @@ _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 20
 # Places are looked up in a bit table of this size, whatever the size of the corpus.
 _FILTER_BITS = 1 << 26
+# Stands for any start of a document, so that documents without wanted places are passed over.
+_ANY = -1
 _SHARD_BYTES = 4 << 20
 # Bytes, and 0 for the end of a text.
 _LETTERS = 257
@@ -268,6 +270,8 @@ def _shared_strings(docs: DataFrame, wanted: bytes, length: int) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
+                own = np.array(batch.column(0), np.int64)
+                batch = batch.filter(pa.array(in_filter(_place_key(own, np.full(len(own), _ANY)), table)))
                 texts = dict(zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()))
                 document, place = _all_places(batch, anchors)
                 own = np.flatnonzero(in_filter(_place_key(document, place[:, 2]), table))
@@ -319,8 +323,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def place_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = _place_key(np.array(batch.column(0)), np.array(batch.column(1))).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys)], ["key"])
+            own, starts = np.array(batch.column(0)), np.array(batch.column(1))
+            keys = np.concatenate([_place_key(own, starts), _place_key(own, np.full(len(own), _ANY))])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
 
     keys = placed.where("not repeats").select("doc_id", "start").mapInArrow(place_keys, "key long")
     strings = _shared_strings(rows, key_filter(keys, _FILTER_BITS), length)
