@@ -1,57 +1,55 @@
 """Loading jobs: the five registry loads, the whole chain, and id issuing.
 
-Each load works on its own copy of the target under a fresh folder of the
-shared work area: the target is first created from the table given (the
-content an earlier migration left), or empty when there is none, and the run
-then appends to it all or nothing.
+A target consists of the table given (the content an earlier migration left),
+read where it lies, and of the runs loaded since, which are kept in the lasting
+store of those tables. A load writes only its own run there, all or nothing;
+loading an extract again appends it again. All runs share one log.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.mapping import map_transactions
-from tidemark.operators.load import RunResult, greatest_id, load, results_frame, with_surrogate_ids
+from tidemark.operators.load import RunLog, RunResult, greatest_id, load, results_frame, with_surrogate_ids
 from tidemark.operators.mapping import clean_rows
 from tidemark.operators.store import TargetTable, path_exists
 from tidemark.plans import registry as reg
-from tidemark.plans.spec import Lookup, Mapping
-from tidemark.session import Tables, new_workspace
+from tidemark.plans.spec import Lookup, Mapping, ValueMap
+from tidemark.session import Tables, new_workspace, table_store
 
 REFERENCE_TABLES = ("ref_currency", "ref_country")
 
 
-def open_target(spark: SparkSession, tables: Tables, workspace: str, name: str) -> TargetTable:
-    """The run's target: a copy of the given table, or an empty one if none exists."""
-    target = TargetTable(spark, f"{workspace}/{name}", reg.CONTRACTS[name])
-    if not target.exists():
-        if path_exists(spark, tables.path(name)):
-            target.seed(tables(name))
-        else:
-            target.create_empty()
-    return target
+def table_if_any(spark: SparkSession, tables: Tables, name: str) -> DataFrame | None:
+    return tables(name) if path_exists(spark, tables.path(name)) else None
+
+
+def open_target(spark: SparkSession, tables: Tables, store: str, name: str) -> TargetTable:
+    """A target whose runs lie in ``store``; rows of the given table, if there is one, are read in place."""
+    return TargetTable(spark, f"{store}/{name}", reg.CONTRACTS[name], table_if_any(spark, tables, name))
+
 
+def open_run_log(spark: SparkSession, tables: Tables, store: str) -> RunLog:
+    """The log of all runs over these tables, carrying on the table ``load_runs`` if there is one."""
+    return RunLog(spark, f"{store}/load_runs", table_if_any(spark, tables, "load_runs"))
 
-def run_load(spark: SparkSession, tables: Tables, workspace: str, mapping: Mapping,
-             targets: dict[str, TargetTable]) -> RunResult:
+
+def run_load(spark: SparkSession, tables: Tables, store: str, mapping: Mapping) -> RunResult:
     """Run one registry load; lookups into targets read them as they stand now."""
-    lookups: dict[str, DataFrame] = {}
-    for rule in mapping.rules:
-        if isinstance(rule, Lookup):
-            lookups[rule.table] = targets[rule.table].read() if rule.table in targets else tables(rule.table)
-    target = targets.get(mapping.target) or open_target(spark, tables, workspace, mapping.target)
-    targets[mapping.target] = target
-    return load(spark, tables(mapping.source), mapping, reg.CONTRACTS[mapping.target], lookups, target, workspace)
+    lookups = {
+        rule.table: open_target(spark, tables, store, rule.table).read() if rule.table in reg.CONTRACTS
+        else tables(rule.table)
+        for rule in mapping.rules if isinstance(rule, Lookup)
+    }
+    return load(spark, tables(mapping.source), mapping, reg.CONTRACTS[mapping.target], lookups,
+                open_target(spark, tables, store, mapping.target), store, log=open_run_log(spark, tables, store))
 
 
 def _single_load(spark: SparkSession, tables_dir: str, mapping: Mapping) -> DataFrame:
-    tables = Tables(spark, tables_dir)
-    workspace = new_workspace(spark, f"load-{mapping.name}")
-    targets = {}
-    for rule in mapping.rules:
-        if isinstance(rule, Lookup) and rule.table in reg.CONTRACTS:
-            targets[rule.table] = open_target(spark, tables, workspace, rule.table)
-    result = run_load(spark, tables, workspace, mapping, targets)
+    result = run_load(spark, Tables(spark, tables_dir), table_store(spark, tables_dir), mapping)
     return results_frame(spark, [result])
 
 
@@ -82,10 +80,8 @@ def load_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def migrate(spark: SparkSession, tables_dir: str, chain: tuple[Mapping, ...] = reg.CHAIN) -> list[RunResult]:
     """Run loads in order; later lookups see rows earlier steps appended. Every step runs."""
-    tables = Tables(spark, tables_dir)
-    workspace = new_workspace(spark, "migrate")
-    targets: dict[str, TargetTable] = {}
-    return [run_load(spark, tables, workspace, mapping, targets) for mapping in chain]
+    tables, store = Tables(spark, tables_dir), table_store(spark, tables_dir)
+    return [run_load(spark, tables, store, mapping) for mapping in chain]
 
 
 def migrate_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,6 +94,35 @@ def migrate_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).orderBy("step")
 
 
+def migration_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole chain and give the rows it appended to the run log, first errors included."""
+    results = migrate(spark, tables_dir)
+    log = open_run_log(spark, Tables(spark, tables_dir), table_store(spark, tables_dir))
+    return log.read_runs([r.run_key for r in results]).drop("message")
+
+
+def with_null_fallbacks(mapping: Mapping) -> Mapping:
+    """The mapping with NULL for every code or lookup key that has no match, instead of an error."""
+    return replace(mapping, rules=tuple(
+        replace(rule, allow_unmapped=True, default=None) if isinstance(rule, (Lookup, ValueMap)) else rule
+        for rule in mapping.rules
+    ))
+
+
+def revise_and_reload_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load shareholders; if that fails, load them again with NULL for codes and keys without a match.
+
+    Returns the rows that the target gained, none if both runs failed. The trial keeps its target, log and
+    rejects in a folder of its own, so it leaves the lasting holder target alone.
+    """
+    tables, store = Tables(spark, tables_dir), new_workspace(spark, "revise-holders")
+    result = run_load(spark, tables, store, reg.HOLDERS_TO_PROD)
+    if result.status != "PASS":
+        result = run_load(spark, tables, store, with_null_fallbacks(reg.HOLDERS_TO_PROD))
+    target = open_target(spark, tables, store, "holder_target")
+    return target.read_runs([result.run_key]) if result.status == "PASS" else target.read().limit(0)
+
+
 def assign_surrogate_keys_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger ids for clean mapped transactions, after the target's greatest id, in staged order."""
     start = greatest_id(Tables(spark, tables_dir)("txn_target"), "transaction_id")

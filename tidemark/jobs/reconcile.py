@@ -3,31 +3,36 @@
 Expected rows are the registry mappings derived again from staging; actual
 rows are the loaded targets. Diff findings, totals and verdicts are computed
 as DataFrame plans; validation runs also write their evidence tables and a
-log row under the shared work folder.
+log row in the lasting store of the tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.render import render_key, render_value
-from tidemark.jobs.mapping import map_companies, map_holders, map_transactions
+from tidemark.jobs.mapping import map_companies, map_holders, map_transactions, mapped
 from tidemark.operators import diff as D
+from tidemark.operators.load import greatest_id
 from tidemark.operators.mapping import clean_rows
-from tidemark.operators.store import append_rows, write_tables
-from tidemark.operators.totals import control_totals, direct_numeric_columns, evaluate_invariants
-from tidemark.operators.validate import Validation, diff_spec, validate
+from tidemark.operators.store import append_rows, list_children, write_tables
+from tidemark.operators.totals import Invariant, Measure, control_totals, direct_numeric_columns, evaluate_invariants
+from tidemark.operators.validate import SUMMARY_COLUMNS, diff_spec, validate
 from tidemark.plans import registry as reg
-from tidemark.session import Tables, new_workspace
+from tidemark.plans.spec import Mapping, TargetContract
+from tidemark.session import Tables, table_store
 
 PREVIEW_LIMIT = 25
 
 VALIDATION_LOG_SCHEMA = T.StructType(
     [
+        T.StructField("validation_id", T.LongType()),
         T.StructField("mapping_name", T.StringType()),
         T.StructField("status", T.StringType()),
         T.StructField("expected_rows", T.LongType()),
@@ -40,6 +45,7 @@ VALIDATION_LOG_SCHEMA = T.StructType(
         T.StructField("derivation_errors", T.LongType()),
         T.StructField("failed_aggregates", T.LongType()),
         T.StructField("evidence_path", T.StringType()),
+        T.StructField("started_at", T.TimestampNTZType()),
         T.StructField("finished_at", T.TimestampNTZType()),
     ]
 )
@@ -154,42 +160,80 @@ def declared_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate_invariants(invariants, {n: tables(n) for n in names}, 4)
 
 
-def _record(spark: SparkSession, name: str, v: Validation, workspace: str) -> DataFrame:
-    evidence = write_tables(v.evidence(), f"{workspace}/evidence")
+def validation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per validation ever run over these tables."""
+    history = f"{table_store(spark, tables_dir)}/validation_runs"
+    if not list_children(spark, history):
+        return spark.createDataFrame([], VALIDATION_LOG_SCHEMA)
+    return spark.read.schema(VALIDATION_LOG_SCHEMA).parquet(history)
+
+
+def _validated(spark: SparkSession, tables_dir: str, mapping: Mapping, contract: TargetContract,
+               compared: tuple[str, ...], actual: str, invariants: DataFrame | None = None,
+               gate_on_aggregates: bool = True) -> DataFrame:
+    """Validate the table ``actual``, keep the evidence, log the verdict and return the summary."""
+    started = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    verdict = validate(mapped(spark, tables_dir, mapping), Tables(spark, tables_dir)(actual), mapping, contract,
+                       compared, invariants=invariants, gate_on_aggregates=gate_on_aggregates)
+    store = table_store(spark, tables_dir)
+    folder = f"{store}/evidence/{mapping.name}-{uuid.uuid4().hex[:12]}"
+    evidence = write_tables(verdict.evidence(), folder)
     summary = spark.read.parquet(evidence["summary"])
     row = summary.first().asDict()
-    row.update(mapping_name=name, evidence_path=f"{workspace}/evidence",
+    row.update(validation_id=greatest_id(validation_log(spark, tables_dir), "validation_id") + 1,
+               mapping_name=mapping.name, evidence_path=folder, started_at=started,
                finished_at=dt.datetime.now(dt.UTC).replace(tzinfo=None))
-    append_rows(spark, f"{workspace}/validation_runs", [row], VALIDATION_LOG_SCHEMA)
+    append_rows(spark, f"{store}/validation_runs", [row], VALIDATION_LOG_SCHEMA)
     return summary
 
 
 def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the ledger against its extract: diff, derivation errors, totals, invariants."""
-    tables = Tables(spark, tables_dir)
-    v = validate(
-        map_transactions(spark, tables_dir), tables("txn_target"), reg.TRANSACTIONS_TO_PROD, reg.TXN_TARGET,
-        reg.TXN_COMPARED, invariants=declared_invariants(spark, tables_dir),
-    )
-    return _record(spark, reg.TRANSACTIONS_TO_PROD.name, v, new_workspace(spark, "validate-transactions"))
+    return _validated(spark, tables_dir, reg.TRANSACTIONS_TO_PROD, reg.TXN_TARGET, reg.TXN_COMPARED, "txn_target",
+                      declared_invariants(spark, tables_dir))
 
 
 def validate_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate loaded shareholders against the extract on holder reference number."""
-    tables = Tables(spark, tables_dir)
-    v = validate(map_holders(spark, tables_dir), tables("holder_target"), reg.HOLDERS_TO_PROD, reg.HOLDER_TARGET,
-                 reg.HOLDER_COMPARED, gate_on_aggregates=False)
-    summary = _record(spark, reg.HOLDERS_TO_PROD.name, v, new_workspace(spark, "validate-holders"))
-    return summary.drop("failed_aggregates")
+    return _validated(spark, tables_dir, reg.HOLDERS_TO_PROD, reg.HOLDER_TARGET, reg.HOLDER_COMPARED,
+                      "holder_target", gate_on_aggregates=False).drop("failed_aggregates")
 
 
 def validate_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate loaded companies against the extract on ISIN."""
+    return _validated(spark, tables_dir, reg.COMPANIES_TO_PROD, reg.COMPANY_TARGET, reg.COMPANY_COMPARED,
+                      "company_target", gate_on_aggregates=False).drop("failed_aggregates")
+
+
+def validate_corporate_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate loaded corporate actions against the extract on action code, with control totals."""
+    return _validated(spark, tables_dir, reg.ACTIONS_TO_PROD, reg.ACTION_TARGET, reg.ACTION_COMPARED,
+                      "corporate_actions_target")
+
+
+def validate_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate loaded holdings against the snapshot on company and shareholder.
+
+    Besides the control totals, all units held must equal all shares outstanding.
+    """
     tables = Tables(spark, tables_dir)
-    v = validate(map_companies(spark, tables_dir), tables("company_target"), reg.COMPANIES_TO_PROD,
-                 reg.COMPANY_TARGET, reg.COMPANY_COMPARED, gate_on_aggregates=False)
-    summary = _record(spark, reg.COMPANIES_TO_PROD.name, v, new_workspace(spark, "validate-companies"))
-    return summary.drop("failed_aggregates")
+    held, issued = Measure("holdings_target", "SUM", "units"), Measure("company_target", "SUM", "shares_outstanding")
+    outstanding = evaluate_invariants(
+        (Invariant("holdings_vs_outstanding", held, issued),), {m.table: tables(m.table) for m in (held, issued)}, 4)
+    return _validated(spark, tables_dir, reg.HOLDINGS_TO_PROD, reg.HOLDINGS_TARGET, reg.HOLDINGS_COMPARED,
+                      "holdings_target", outstanding)
+
+
+def validate_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate all five targets in load order, whatever earlier ones found; one row for each."""
+    verdicts = (validate_companies, validate_holders, validate_corporate_actions, validate_transactions,
+                validate_holdings)
+    steps = [
+        check(spark, tables_dir).select(F.lit(step).alias("step"), F.lit(mapping.name).alias("mapping_name"), "*")
+        for step, (mapping, check) in enumerate(zip(reg.CHAIN, verdicts, strict=True), start=1)
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), steps)
+    return rows.select("step", "mapping_name", *SUMMARY_COLUMNS)
 
 
 def column_coverage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

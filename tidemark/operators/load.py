@@ -14,9 +14,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping as MappingABC
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,11 @@ RUN_LOG_SCHEMA = T.StructType(
         T.StructField("started_at", T.TimestampNTZType()),
         T.StructField("finished_at", T.TimestampNTZType()),
         T.StructField("message", T.StringType()),
+        T.StructField("first_error_file", T.StringType()),
+        T.StructField("first_error_row", T.LongType()),
+        T.StructField("first_error_column", T.StringType()),
+        T.StructField("first_error_kind", T.StringType()),
+        T.StructField("first_error_value", T.StringType()),
     ]
 )
 
@@ -121,24 +127,56 @@ def unique_violations(mapped: DataFrame, contract: TargetContract, target: DataF
     return result
 
 
-def _first_error(mapped: DataFrame) -> DataFrame:
-    return reject_rows(mapped).agg(
-        F.min(F.struct("_src_file", "_src_row", "error_column", "error_kind", "error_value")).alias("e")
-    )
+def _outcome() -> list[Column]:
+    """Aggregates of mapped rows: how many there are, how many failed, and the first failure."""
+    failed = F.col("error_kind").isNotNull()
+    position_and_error = F.struct("_src_file", "_src_row", "error_column", "error_kind", "error_value")
+    return [
+        F.count(F.lit(1)).alias("source_rows"),
+        F.count_if(failed).alias("failed_rows"),
+        F.min(F.when(failed, position_and_error)).alias("first_error"),
+    ]
+
+
+def _error_message(failed_rows: int, error: Row | None) -> str | None:
+    if error is None:
+        return None
+    return (f"{failed_rows} row(s) failed; first at {error['_src_file']} row {error['_src_row']}: "
+            f"{error['error_column']} {error['error_kind']} ({error['error_value']!r})")
+
+
+def _error_columns(error: Row | None) -> dict:
+    """The run log's columns on the first failure, all None where nothing failed."""
+    parts = tuple(error) if error is not None else (None,) * 5
+    return dict(zip(RUN_LOG_SCHEMA.names[-5:], parts, strict=True))
 
 
 class RunLog:
     """An append-only Parquet log of load runs, one committed folder per run key,
-    so a replayed run (a retried stream batch) never logs twice."""
+    so a replayed run (a retried stream batch) never logs twice.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``base`` is an earlier log that this one carries on; it is read where it lies."""
+
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path
+        self.base = base
 
     def read(self) -> DataFrame:
-        if not list_children(self.spark, self.path):
-            return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
-        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.path)
+        if list_children(self.spark, self.path):
+            own = self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.path).select(*RUN_LOG_SCHEMA.names)
+        else:
+            own = self.spark.createDataFrame([], RUN_LOG_SCHEMA)
+        if self.base is None:
+            return own
+        known = [f for f in RUN_LOG_SCHEMA.fields if f.name in self.base.columns]
+        earlier = self.base.select(*[F.col(f.name).cast(f.dataType) for f in known])
+        return earlier.unionByName(own, allowMissingColumns=True).select(*RUN_LOG_SCHEMA.names)
+
+    def read_runs(self, run_keys: Sequence[str]) -> DataFrame:
+        """The log rows of the given runs."""
+        folders = [f"{self.path}/run_key={key}" for key in run_keys]
+        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(*folders).select(*RUN_LOG_SCHEMA.names)
 
     def has(self, run_key: str) -> bool:
         return path_exists(self.spark, f"{self.path}/run_key={run_key}")
@@ -160,21 +198,23 @@ def load(
     target: TargetTable,
     workspace: str,
     run_key: str | None = None,
+    log: RunLog | None = None,
 ) -> RunResult:
-    """Map, gate and (only if every row is clean) append; see the module docstring."""
+    """Map, gate and (only if every row is clean) append; see the module docstring.
+
+    Rejects go under ``workspace``, and so does the run log unless ``log`` names another.
+    """
     started = _now()
     run_key = run_key or uuid.uuid4().hex[:12]
     mapped = apply_mapping(stage, mapping, contract, lookups)
     if any(c.unique for c in contract.columns):
         mapped = unique_violations(mapped, contract, target.read())
     mapped = mapped.checkpoint(eager=True)
-    counts = mapped.agg(
-        F.count(F.lit(1)).alias("source_rows"),
-        F.count_if(F.col("error_kind").isNotNull()).alias("failed_rows"),
-    ).first()
+    counts = mapped.agg(*_outcome()).first()
     source_rows, failed_rows = int(counts["source_rows"]), int(counts["failed_rows"])
     would_load = source_rows - failed_rows
-    first_error = None
+    error = counts["first_error"]
+    first_error = _error_message(failed_rows, error)
     if failed_rows == 0:
         generated = contract.generated
         rows = clean_rows(mapped).drop("error_column", "error_kind", "error_value")
@@ -185,13 +225,8 @@ def load(
         status, exit_code, loaded = "PASS", 0, would_load
     else:
         commit_folder(spark, reject_rows(mapped), f"{workspace}/rejects/{mapping.name}/run_key={run_key}")
-        e = _first_error(mapped).first()["e"]
-        first_error = (
-            f"{failed_rows} row(s) failed; first at {e['_src_file']} row {e['_src_row']}: "
-            f"{e['error_column']} {e['error_kind']} ({e['error_value']!r})"
-        )
         status, exit_code, loaded = "FAIL", 1, 0
-    log = RunLog(spark, f"{workspace}/load_runs")
+    log = log or RunLog(spark, f"{workspace}/load_runs")
     if log.has(run_key):
         return RunResult(mapping.name, status, exit_code, source_rows, would_load, failed_rows, loaded, run_key,
                          first_error)
@@ -206,6 +241,7 @@ def load(
             "started_at": started,
             "finished_at": _now(),
             "message": first_error,
+            **_error_columns(error),
         },
         run_key,
     )
@@ -247,10 +283,7 @@ def load_files(
     """
     started = _now()
     mapped = apply_mapping(stage, mapping, contract, lookups).checkpoint(eager=True)
-    per_file = mapped.groupBy(file_column).agg(
-        F.count(F.lit(1)).alias("source_rows"),
-        F.count_if(F.col("error_kind").isNotNull()).alias("failed_rows"),
-    ).collect()  # one row per file of this batch
+    per_file = mapped.groupBy(file_column).agg(*_outcome()).collect()  # one row per file of this batch
     passing = sorted(r[file_column] for r in per_file if r["failed_rows"] == 0)
     if passing and not path_exists(spark, f"{target.root}/run={run_key}"):
         rows = clean_rows(mapped).where(F.col(file_column).isin(passing)).drop(
@@ -271,9 +304,10 @@ def load_files(
     if not log.has(run_key):
         first_id = log.next_run_id()
         now = _now()
+        errors = {r[file_column]: r["first_error"] for r in per_file}
         frame = spark.createDataFrame(
             [(first_id + i, mapping.name, r.source_rows, r.loaded_rows, r.failed_rows, r.status, started, now,
-              None if r.status == "PASS" else f"{r.file_name}: {r.failed_rows} row(s) failed")
+              _error_message(r.failed_rows, errors[r.file_name]), *_error_columns(errors[r.file_name]).values())
              for i, r in enumerate(results)],
             RUN_LOG_SCHEMA,
         )

@@ -48,19 +48,20 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 class TargetTable:
-    """A typed target table made of atomically committed runs."""
+    """A typed target table made of atomically committed runs.
 
-    def __init__(self, spark: SparkSession, root: str, contract: TargetContract):
+    ``base`` holds rows that the table had before its first run; they are read where they lie.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, contract: TargetContract, base: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.contract = contract
+        self.base = base
 
     def committed_runs(self) -> list[str]:
         return sorted(n[len("run="):] for n in list_children(self.spark, self.root) if n.startswith("run="))
 
-    def exists(self) -> bool:
-        return bool(self.committed_runs())
-
     def create_empty(self) -> None:
         """Create the table with no rows (its contract's schema only)."""
         empty = self.spark.createDataFrame([], self.contract.schema())
@@ -68,14 +69,21 @@ class TargetTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from existing rows (an earlier migration's content)."""
-        self.commit(rows.select(*[F.col(c.name).cast(c.dtype) for c in self.contract.columns]), "0")
+        self.commit(self._typed(rows), "0")
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(c.name).cast(c.dtype) for c in self.contract.columns])
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self.contract.schema())
-        df = self.spark.read.schema(self.contract.schema()).parquet(
-            *[f"{self.root}/run={r}" for r in self.committed_runs()]
-        )
+        runs = self.committed_runs()
+        if not runs:
+            return self.spark.createDataFrame([], self.contract.schema()) if self.base is None else self._typed(self.base)
+        loaded = self.read_runs(runs)
+        return loaded if self.base is None else self._typed(self.base).unionByName(loaded)
+
+    def read_runs(self, run_ids: Sequence[str]) -> DataFrame:
+        """The rows that the given committed runs appended."""
+        df = self.spark.read.schema(self.contract.schema()).parquet(*[f"{self.root}/run={r}" for r in run_ids])
         return df.select(*[c.name for c in self.contract.columns])
 
     def commit(self, rows: DataFrame, run_id: str) -> str:

@@ -262,3 +262,6 @@ HOLDER_COMPARED = ("company_id", "shareholder_name", "shareholder_type", "reside
                    "shareholder_status", "holder_reference_type", "communication_preference", "holder_category")
 COMPANY_COMPARED = ("company_name", "ticker", "exchange_code", "sedol", "currency_id", "shares_outstanding",
                     "company_status", "listing_date")
+ACTION_COMPARED = ("company_id", "action_type", "ex_date", "record_date", "payment_date", "effective_date", "drp_price",
+                   "amount_per_unit", "split_ratio")
+HOLDINGS_COMPARED = ("identifier", "units", "as_of_date")

@@ -8,6 +8,7 @@ a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,18 @@ def new_workspace(spark: SparkSession, label: str = "run") -> str:
     return f"{checkpoint_root(spark)}/tidemark/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def table_store(spark: SparkSession, tables_dir: str) -> str:
+    """The lasting folder for what jobs add to the tables in ``tables_dir``: target runs,
+    staging tables, logs and evidence.
+
+    Every run over the same tables uses the same folder, so histories go on from run to run. It
+    lies under ``spark.tidemark.store`` if that is set, else under the shared checkpoint folder.
+    """
+    shared = checkpoint_root(spark)
+    root = spark.conf.get("spark.tidemark.store", None) or f"{shared}/tidemark/store"
+    return f"{root.rstrip('/')}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 class Tables:
     """Named Parquet tables in one folder: ``Tables(spark, root)("txn_stage")``."""
 
