@@ -37,6 +37,15 @@ def test_nested_layers_map_to_the_original_text():
         assert credentials.redact(text, [s[:2] for s in spans(text)]).endswith(" after")
 
 
+def test_every_place_of_a_repeated_encoded_secret():
+    for layer in (base64.b64encode(b"password=hunter2hunter2"), base64.b64encode(gzip.compress(b"token: hunter2hunter2"))):
+        layer = layer.decode()
+        text = f"first {layer} then {layer} end"
+        second = text.rindex(layer)
+        assert spans(text) == [(6, 6 + len(layer), 0), (second, second + len(layer), 0)]
+        assert credentials.redact(text, [s[:2] for s in spans(text)]) == "first [secret] then [secret] end"
+
+
 def test_worklist_ends_and_bombs_stay_closed(monkeypatch):
     assert spans("%2525252525 \\u005cu005c \\ud800 %ff%fe " + "QUFB" * 2000) == []
     monkeypatch.setattr(credentials, "MOST_INFLATED", 1000)

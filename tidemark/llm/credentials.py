@@ -2,7 +2,7 @@
 
 A text is the first layer of a worklist. Each layer is scanned, and whatever is encoded in it
 (percent escapes, ``\\uXXXX`` escapes, base64, gzip or zlib data in base64) is decoded into
-further layers until nothing new appears; a layer seen before is not opened again. Every
+further layers until nothing new appears; a layer seen before at the same place is not opened again. Every
 layer keeps, for each of its characters, the part of the original text it came from, so
 a find in any depth is reported at its place in the original text.
 """
@@ -129,7 +129,7 @@ def find_secrets(text: str | None, raw: bytes | None = None) -> tuple[list[tuple
     has_base64 = b"\x01" * 16 in raw.translate(_BASE64_BYTES)
     if not (has_base64 or "%" in text or "\\u" in text):
         return base, base, 0
-    spans, closed, seen, work = set(base), 0, {text}, [_Layer(text, None, None)]
+    spans, closed, seen, work = set(base), 0, set(), [_Layer(text, None, None)]
     while work:
         layer = work.pop()
         inner = [_splice(layer, _PERCENT, _unescape_percent), _splice(layer, _UNICODE, _unescape_unicode)]
@@ -140,9 +140,9 @@ def find_secrets(text: str | None, raw: bytes | None = None) -> tuple[list[tuple
                 start, end = layer.origin(m.start(), m.end())
                 inner.append(_Layer(plain, np.full(len(plain), start), np.full(len(plain), end)))
         for found in inner:
-            if found is None or found.text in seen:
+            if found is None or not found.text or (key := (found.text, found.first.tobytes(), found.last.tobytes())) in seen:
                 continue
-            seen.add(found.text)
+            seen.add(key)
             work.append(found)
             spans |= {(*found.origin(a, b), kind) for a, b, kind in scan(found.text)}
     return base, sorted(spans), closed
