@@ -13,8 +13,14 @@ from tidemark.session import Tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents with a toxicity score below one half."""
+    """Keeps documents with a toxicity score below one half.
+
+    Keeps all documents where the labels that the model may see do not mark both toxic and harmless
+    ones among them, or show no word that tells the two apart.
+    """
     model = jobs.toxicity_model(docs, Tables(spark, tables_dir)("labels"))
+    if model.classes < 2 or not len(model.index):
+        return docs
     return docs.where(toxicity.text_score(F.col("text").cast("string"), model) < 0.5)
 
 

@@ -36,12 +36,13 @@ class Settings:
 
 @dataclass(frozen=True)
 class Weights:
-    """Sparse weights of a fitted model; ``index`` is sorted."""
+    """Sparse weights of a fitted model; ``index`` is sorted. ``classes`` counts the classes it was fitted on."""
 
     bits: int
     bias: float
     index: np.ndarray
     value: np.ndarray
+    classes: int
 
     def table(self) -> np.ndarray:
         out = np.zeros(1 << self.bits, np.float32)
@@ -81,7 +82,7 @@ def fit_rows(rows: Sequence[np.ndarray], toxic: Sequence[int], settings: Setting
             bias_n += g * g
             bias -= settings.alpha * g / (settings.beta + bias_n**0.5)
     index = np.flatnonzero(np.abs(z) > settings.l1)
-    return Weights(settings.bits, float(bias), index, weights(index).astype(np.float32))
+    return Weights(settings.bits, float(bias), index, weights(index).astype(np.float32), len(set(toxic)))
 
 
 def score_text(text: str | None, known: WordKeys, table: np.ndarray, model: Weights) -> float:
@@ -119,13 +120,13 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
             seen += zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), (x.values.to_numpy() for x in batch.column(2)))
         seen.sort(key=lambda r: (r[0] is None, r[0], r[1], len(r[2])))
         model = fit_rows([r[2] for r in seen], [r[1] for r in seen], settings)
-        index, value = [-1, *model.index.tolist()], [model.bias, *model.value.tolist()]
+        index, value = [-2, -1, *model.index.tolist()], [model.classes, model.bias, *model.value.tolist()]
         yield pa.RecordBatch.from_arrays([pa.array(index, pa.int64()), pa.array(value, pa.float64())], ["index", "value"])
 
     ready = sample.mapInArrow(features, "doc_id long, toxic int, features array<int>").repartition(1)
     found = ready.mapInArrow(learn, "index long, value double").toArrow().sort_by("index")
     index, value = found.column("index").to_numpy(), found.column("value").to_numpy()
-    return Weights(settings.bits, float(value[0]), index[1:], value[1:].astype(np.float32))
+    return Weights(settings.bits, float(value[1]), index[2:], value[2:].astype(np.float32), int(value[0]))
 
 
 def text_score(text: Column, model: Weights) -> Column:
