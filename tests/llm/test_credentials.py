@@ -46,11 +46,32 @@ def test_every_place_of_a_repeated_encoded_secret():
         assert credentials.redact(text, [s[:2] for s in spans(text)]) == "first [secret] then [secret] end"
 
 
-def test_worklist_ends_and_bombs_stay_closed(monkeypatch):
+def test_layers_end():
     assert spans("%2525252525 \\u005cu005c \\ud800 %ff%fe " + "QUFB" * 2000) == []
-    monkeypatch.setattr(credentials, "MOST_INFLATED", 1000)
-    bomb = base64.b64encode(gzip.compress(b"a" * 100_000)).decode()
-    assert credentials.find_secrets(bomb)[2] == 1
+    assert {kind for _, _, kind in spans("%" + "25" * 3000)} == {2}
+
+
+def test_compressed_layers_are_read_whole(monkeypatch):
+    layer = base64.b64encode(gzip.compress(b"- " * 34_000_000 + b"password=hunter2hunter2")).decode()
+    assert spans(layer) == [(0, len(layer), 0)]
+    monkeypatch.setattr(credentials, "_PIECE", 600)
+    monkeypatch.setattr(credentials, "_IN_MEMORY", 3000)
+    secret = b" password=hunter2hunter2 "
+    inner = base64.b64encode(gzip.compress(b"b " * 30_000 + secret))
+    layers = {
+        "large": gzip.compress(b"z" * 70_000 + secret),
+        "large in large": gzip.compress(b"a " * 9_000 + inner),
+        "escapes in large": gzip.compress(b"a " * 9_000 + b"%70assword%3Dhunter2hunter2"),
+        "members": gzip.compress(b"a") + gzip.compress(b"b") + b"\0\0" + gzip.compress(secret),
+        "behind": gzip.compress(b"a") + secret,
+    }
+    for name, data in layers.items():
+        layer = base64.b64encode(data).decode().rstrip("=")
+        assert credentials.find_secrets(f"é {layer} after")[1:] == ([(2, 2 + len(layer), 0)], 0), name
+    # Deliberately damaged: a wrong checksum, and an end that is missing.
+    for data in (gzip.compress(secret)[:-8] + b"\1" * 8, gzip.compress(secret)[:-8]):
+        layer = base64.b64encode(data).decode().rstrip("=")
+        assert credentials.find_secrets(layer)[1:] == ([(0, len(layer), 0)], 1)
 
 
 def test_every_row_comes_back(spark):

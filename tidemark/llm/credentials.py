@@ -1,19 +1,22 @@
 """Search for credentials in texts, also inside nested encodings.
 
-A text is the first layer of a worklist. Each layer is scanned, and whatever is encoded in it
-(percent escapes, ``\\uXXXX`` escapes, base64, gzip or zlib data in base64) is decoded into
-further layers until nothing new appears; a layer seen before at the same place is not opened again. Every
-layer keeps, for each of its characters, the part of the original text it came from, so
-a find in any depth is reported at its place in the original text.
+A text is the first layer. Each layer is scanned, and whatever is encoded in it (percent
+escapes, ``\\uXXXX`` escapes, base64, gzip or zlib data in base64) is decoded into further layers
+until nothing new appears; a layer seen before at the same place is not opened again. Every
+layer knows which part of the original text it came from, so a find in any depth is reported at
+its place in the original text. Layers hold bytes, as all that makes up a credential is ASCII; large
+ones lie in a nameless temporary file, so that compressed data is read whole at any size.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
+import hashlib
+import mmap
 import re
+import tempfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,139 +24,216 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
-ACCESS = re.compile(r"AKIA[A-Z0-9]+")
-HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
+ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
+ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
+HEX = re.compile(rb"(?<![0-9a-f])[0-9a-f]{24,}")
 LEAST_ASSIGNED, LEAST_ACCESS = 6, 20
-_KEYWORDS = ("passw", "secret", "token", "apikey", "api_key")
+_KEYWORDS = (b"passw", b"secret", b"token", b"apikey", b"api_key")
 
-_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
+_BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
+_STANDARD = bytes.maketrans(b"-_", b"+/")
 # Marks letters, digits and signs of each alphabet, to see quickly whether a text has a long run of them.
 _HEX_BYTES = bytes(1 if chr(b) in "0123456789abcdef" else 0 for b in range(256))
 _BASE64_BYTES = bytes(1 if re.match(r"[A-Za-z0-9+/_-]", chr(b)) and b < 128 else 0 for b in range(256))
-# A compressed layer that would grow beyond this many bytes is left closed and counted.
-MOST_INFLATED = 1 << 26
+# Data is decoded in pieces of about this size, and a layer beyond the second size lies in a file.
+_PIECE = 3 << 18
+_IN_MEMORY = 1 << 24
 
 
-def scan(text: str, raw: bytes | None = None) -> list[tuple[int, int, int]]:
+def scan(text: str | bytes | mmap.mmap) -> list[tuple[int, int, int]]:
     """(start, end, index in KINDS) of every secret written openly in ``text``."""
-    raw = text.encode("utf-8", "surrogatepass") if raw is None else raw
+    data = text.encode("ascii", "replace") if isinstance(text, str) else text
+    small = isinstance(data, bytes)
     found = []
-    low = text.lower()
-    if any(word in low for word in _KEYWORDS):
-        found += [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
-    if "AKIA" in text:
-        found += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text) if len(m[0]) >= LEAST_ACCESS]
-    if b"\x01" * 24 in raw.translate(_HEX_BYTES):
-        found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
+    low = data.lower() if small else b""
+    if not small or any(word in low for word in _KEYWORDS):
+        found += [(m.start(), m.end(), 0) for m in ASSIGN.finditer(data) if m.end(2) - m.start(2) >= LEAST_ASSIGNED]
+    if data.find(b"AKIA") >= 0:
+        found += [(m.start(), m.end(), 1) for m in ACCESS.finditer(data) if m.end() - m.start() >= LEAST_ACCESS]
+    if not small or b"\x01" * 24 in data.translate(_HEX_BYTES):
+        found += [(m.start(), m.end(), 2) for m in HEX.finditer(data)]
     return sorted(found)
 
 
 class _Layer:
-    """A decoded text; character i came from original characters ``first[i]`` to ``last[i]``."""
+    """Decoded data. Byte i came from original characters ``first[i]`` to ``last[i]``, or all of it from ``first`` to ``last``."""
 
-    def __init__(self, text: str, first: np.ndarray | None, last: np.ndarray | None):
-        self.text, self.first, self.last = text, first, last
+    def __init__(self, data: bytes | mmap.mmap, first: np.ndarray | int, last: np.ndarray | int):
+        self.data, self.first, self.last = data, first, last
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
-        if self.first is None:
-            return start, end
+        if isinstance(self.first, int):
+            return self.first, self.last
         return int(self.first[start:end].min()), int(self.last[start:end].max())
 
+    def key(self) -> tuple:
+        return hashlib.sha256(self.data).digest(), *(p if isinstance(p, int) else hashlib.sha256(p).digest() for p in (self.first, self.last))
 
-def _splice(layer: _Layer, pattern: re.Pattern, decode) -> _Layer | None:
+    def encodes(self) -> bool:
+        """Whether anything in it may be encoded."""
+        data = self.data
+        return not isinstance(data, bytes) or b"\x01" * 16 in data.translate(_BASE64_BYTES) or any(mark in data for _, mark, _, _ in _ESCAPES)
+
+
+def _slices(data: bytes | mmap.mmap, start: int, end: int, unit: int = 1) -> Iterator[bytes]:
+    for at in range(start, end, unit * _PIECE):
+        yield data[at : min(at + unit * _PIECE, end)]
+
+
+def _held(pieces: Iterator[bytes]) -> bytes | mmap.mmap:
+    """The pieces joined, in a file that vanishes with its last use where they are large."""
+    parts, size, file = [], 0, None
+    for piece in pieces:
+        parts.append(piece)
+        size += len(piece)
+        if size > _IN_MEMORY:
+            file = file or tempfile.TemporaryFile()
+            file.write(b"".join(parts))
+            parts, size = [], 0
+    if file is None:
+        return b"".join(parts)
+    with file:
+        file.write(b"".join(parts))
+        file.flush()
+        return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+
+
+def _unescape_percent(run: bytes) -> bytes:
+    return bytes.fromhex(run.replace(b"%", b"").decode())
+
+
+def _unescape_unicode(run: bytes) -> bytes:
+    return bytes.fromhex(run.replace(b"\\u", b"").decode()).decode("utf-16-be", "replace").encode("ascii", "replace")
+
+
+# Runs of escapes, a mark they all have, the length of one escape, and what a run stands for.
+_ESCAPES = [
+    (re.compile(rb"(?:%[0-9A-Fa-f]{2})++"), b"%", 3, _unescape_percent),
+    (re.compile(rb"(?:\\u[0-9A-Fa-f]{4})++"), b"\\u", 6, _unescape_unicode),
+]
+
+
+def _unescaped(layer: _Layer, pattern: re.Pattern, mark: bytes, unit: int, decode: Callable[[bytes], bytes]) -> _Layer | None:
     """The layer with every escape replaced by what it stands for."""
-    texts, first, last, at, changed = [], [], [], 0, False
-    own = np.arange(len(layer.text) + 1)
-    layer_first = own[:-1] if layer.first is None else layer.first
-    layer_last = own[1:] if layer.last is None else layer.last
-    for m in pattern.finditer(layer.text):
+    data = layer.data
+    if data.find(mark) < 0 or not pattern.search(data):
+        return None
+
+    def pieces() -> Iterator[bytes]:
+        at = 0
+        for m in pattern.finditer(data):
+            yield from _slices(data, at, m.start())
+            yield from map(decode, _slices(data, m.start(), m.end(), unit))
+            at = m.end()
+        yield from _slices(data, at, len(data))
+
+    if isinstance(layer.first, int):
+        return _Layer(_held(pieces()), layer.first, layer.last)
+    parts, first, last, at = [], [], [], 0
+    for m in pattern.finditer(data):
         plain = decode(m[0])
-        if plain is None:
-            continue
-        changed = True
         start, end = layer.origin(m.start(), m.end())
-        texts += [layer.text[at : m.start()], plain]
-        first += [layer_first[at : m.start()], np.full(len(plain), start)]
-        last += [layer_last[at : m.start()], np.full(len(plain), end)]
+        parts += [data[at : m.start()], plain]
+        first += [layer.first[at : m.start()], np.full(len(plain), start)]
+        last += [layer.last[at : m.start()], np.full(len(plain), end)]
         at = m.end()
-    if not changed:
-        return None
-    texts.append(layer.text[at:])
-    return _Layer("".join(texts), np.concatenate([*first, layer_first[at:]]), np.concatenate([*last, layer_last[at:]]))
-
-
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and sum(not c.isprintable() and c not in "\t\r\n" for c in text) * 10 <= len(text) else None
-
-
-def _unescape_percent(run: str) -> str | None:
-    return _readable(bytes.fromhex(run.replace("%", "")))
-
-
-def _unescape_unicode(run: str) -> str:
-    units = bytes.fromhex(run.replace("\\u", ""))
-    return units.decode("utf-16-be", "replace")
-
-
-def _open_base64(run: str) -> tuple[str | None, bool]:
-    """Text behind a base64 run, compressed or not, and whether it was too large to open."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None, False
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-    except binascii.Error:
-        return None, False
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
-        try:
-            stream = zlib.decompressobj(47)
-            plain = stream.decompress(data, MOST_INFLATED)
-            return (None, True) if stream.unconsumed_tail else (_readable(plain), False)
-        except zlib.error:
-            pass
-    return _readable(data), False
-
-
-def find_secrets(text: str | None, raw: bytes | None = None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]], int]:
-    """Openly written secrets, all secrets, and the number of compressed layers left closed."""
-    text = text or ""
-    raw = text.encode("utf-8", "surrogatepass") if raw is None else raw
-    base = scan(text, raw)
-    has_base64 = b"\x01" * 16 in raw.translate(_BASE64_BYTES)
-    if not (has_base64 or "%" in text or "\\u" in text):
+    return _Layer(b"".join([*parts, data[at:]]), np.concatenate([*first, layer.first[at:]]), np.concatenate([*last, layer.last[at:]]))
+
+
+def _from_base64(data: bytes | mmap.mmap, lines: list[tuple[int, int]]) -> Iterator[bytes]:
+    """What the lines of one base64 run, without padding, stand for."""
+    rest = b""
+    for start, end in lines:
+        for piece in _slices(data, start, end):
+            rest += piece.translate(_STANDARD)
+            whole = len(rest) // 4 * 4
+            yield binascii.a2b_base64(rest[:whole])
+            rest = rest[whole:]
+    if len(rest) > 1:
+        yield binascii.a2b_base64(rest + b"=" * (4 - len(rest)))
+
+
+def _is_compressed(head: bytes) -> bool:
+    return head[:2] == b"\x1f\x8b" or (head[:1] == b"\x78" and int.from_bytes(head[:2], "big") % 31 == 0)
+
+
+def _inflated(pieces: Iterator[bytes], damaged: Callable[[], None]) -> Iterator[bytes]:
+    """What all members of compressed data hold; of a damaged one, what comes before the damage."""
+    stream, begun = zlib.decompressobj(47), False
+    for piece in pieces:
+        while piece:
+            if stream.eof:
+                piece = piece.lstrip(b"\0")
+                stream, begun = zlib.decompressobj(47), False
+                continue
+            before = stream.copy()
+            try:
+                plain = stream.decompress(piece, _PIECE)
+            except zlib.error:
+                for i in range(len(piece)):
+                    try:
+                        plain = before.decompress(piece[i : i + 1])
+                    except zlib.error:
+                        break
+                    begun = begun or bool(plain)
+                    yield plain
+                if begun:
+                    damaged()
+                return
+            begun = begun or bool(plain)
+            yield plain
+            piece = stream.unused_data if stream.eof else stream.unconsumed_tail
+    if begun and not stream.eof:
+        yield stream.flush()
+        damaged()
+
+
+def _inside(layer: _Layer, damaged: set[tuple[int, int]]) -> Iterator[_Layer]:
+    """Layers encoded in a layer. Places of compressed data that is damaged or cut short join ``damaged``."""
+    for escape in _ESCAPES:
+        if plain := _unescaped(layer, *escape):
+            yield plain
+    data = layer.data
+    for m in _BASE64.finditer(data):
+        end = m.end() - data[m.end() - 2 : m.end()].count(b"=")
+        if (end - m.start()) % 4 == 1:
+            continue
+        lines, place = [(m.start(), end)], layer.origin(m.start(), m.end())
+        yield _Layer(_held(_from_base64(data, lines)), *place)
+        if _is_compressed(binascii.a2b_base64(data[m.start() : m.start() + 4].translate(_STANDARD))):
+            yield _Layer(_held(_inflated(_from_base64(data, lines), lambda: damaged.add(place))), *place)
+
+
+def find_secrets(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]], int]:
+    """Openly written secrets, all secrets, and the number of places with compressed data that cannot be read to its end."""
+    data = (text or "").encode("ascii", "replace")
+    base = scan(data)
+    root = _Layer(data, 0, len(data))
+    if not root.encodes():
         return base, base, 0
-    spans, closed, seen, work = set(base), 0, set(), [_Layer(text, None, None)]
-    while work:
-        layer = work.pop()
-        inner = [_splice(layer, _PERCENT, _unescape_percent), _splice(layer, _UNICODE, _unescape_unicode)]
-        for m in _BASE64.finditer(layer.text):
-            plain, large = _open_base64(m[0])
-            closed += large
-            if plain:
-                start, end = layer.origin(m.start(), m.end())
-                inner.append(_Layer(plain, np.full(len(plain), start), np.full(len(plain), end)))
-        for found in inner:
-            if found is None or not found.text or (key := (found.text, found.first.tobytes(), found.last.tobytes())) in seen:
+    root.first, root.last = np.arange(len(data)), np.arange(1, len(data) + 1)
+    spans, damaged, seen = set(base), set(), set()
+    open_layers = [_inside(root, damaged)]
+    while open_layers:
+        found = next(open_layers[-1], None)
+        if found is None:
+            open_layers.pop()
+            continue
+        if found.encodes():
+            if (key := found.key()) in seen:
                 continue
             seen.add(key)
-            work.append(found)
-            spans |= {(*found.origin(a, b), kind) for a, b, kind in scan(found.text)}
-    return base, sorted(spans), closed
+            open_layers.append(_inside(found, damaged))
+        spans |= {(*found.origin(a, b), kind) for a, b, kind in scan(found.data)}
+    return base, sorted(spans), len(damaged)
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
     """Secrets of every row of ``docs``: ``doc_id``, ``base``, ``spans`` and ``n_closed``.
 
     ``base`` holds those written openly and ``spans`` all, as arrays of ``kind``, ``start`` and ``end`` (code
-    points, end exclusive) by start and then kind. ``n_closed`` counts compressed layers too large
-    to open. Null and empty texts have no secrets.
+    points, end exclusive) by start and then kind. ``n_closed`` counts places with compressed data that is
+    damaged or cut short, so that only its beginning was searched. Null and empty texts have no secrets.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     as_rows = lambda found: [{"kind": KINDS[k], "start": a, "end": b} for a, b, k in sorted(found, key=lambda s: (s[0], s[2], s[1]))]
@@ -162,8 +242,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
         for batch in batches:
             base, spans, closed = [], [], []
             for value in batch.column(1).cast(pa.binary()):
-                raw = value.as_py() or b""
-                own, every, left = find_secrets(raw.decode("utf-8", "replace"), raw)
+                own, every, left = find_secrets((value.as_py() or b"").decode("utf-8", "replace"))
                 base.append(as_rows(own))
                 spans.append(as_rows(every))
                 closed.append(left)
