@@ -1,6 +1,8 @@
 import base64
 import gzip
 import json
+import random
+import textwrap
 import urllib.parse
 
 from tests.llm.rows import ODD_TEXTS
@@ -46,6 +48,29 @@ def test_every_place_of_a_repeated_encoded_secret():
         assert credentials.redact(text, [s[:2] for s in spans(text)]) == "first [secret] then [secret] end"
 
 
+def test_base64_over_several_lines():
+    rng = random.Random(3)
+    noise = lambda n: bytes(rng.choices(b"xyz ,.", k=n))
+    for width, end in ((64, "\n"), (76, "\r\n"), (76, "\n    ")):
+        wrap = lambda data: end.join(textwrap.wrap(base64.b64encode(data).decode(), width))
+        for size in range(30, 60):
+            block = wrap(noise(size) + b" password=hunter2hunter2 " + noise(200))
+            for text in (f"Key:{end}{block}{end}end", f"-----BEGIN CERTIFICATE-----{end}{block}{end}-----END CERTIFICATE-----"):
+                found = spans(text)
+                assert found and all(text.index(block) <= a < b <= text.index(block) + 3 * width for a, b, _ in found)
+            packed = wrap(gzip.compress(noise(size * 5) + b" password=hunter2hunter2 "))
+            text = f"Key:{end}{packed}{end}end"
+            assert (text.index(packed), 0) in [(a, kind) for a, _, kind in spans(text)] and credentials.find_secrets(text)[2] == 0
+
+
+def test_decoded_text_need_not_be_utf8():
+    secret = "é password=hunter2hunter2 é"
+    for name in ("latin-1", "utf-16", "utf-16-le", "utf-16-be"):
+        layer = base64.b64encode(secret.encode(name)).decode().rstrip("=")
+        assert spans(f"run {layer} now") == [(4, 4 + len(layer), 0)], name
+    assert spans("%E9%70assword%3Dhunter2hunter2")
+
+
 def test_layers_end():
     assert spans("%2525252525 \\u005cu005c \\ud800 %ff%fe " + "QUFB" * 2000) == []
     assert {kind for _, _, kind in spans("%" + "25" * 3000)} == {2}

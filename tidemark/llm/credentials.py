@@ -1,7 +1,7 @@
 """Search for credentials in texts, also inside nested encodings.
 
 A text is the first layer. Each layer is scanned, and whatever is encoded in it (percent
-escapes, ``\\uXXXX`` escapes, base64, gzip or zlib data in base64) is decoded into further layers
+escapes, ``\\uXXXX`` escapes, base64 in one line or many, gzip or zlib data in base64, UTF-16) is decoded into further layers
 until nothing new appears; a layer seen before at the same place is not opened again. Every
 layer knows which part of the original text it came from, so a find in any depth is reported at
 its place in the original text. Layers hold bytes, as all that makes up a credential is ASCII; large
@@ -31,6 +31,10 @@ LEAST_ASSIGNED, LEAST_ACCESS = 6, 20
 _KEYWORDS = (b"passw", b"secret", b"token", b"apikey", b"api_key")
 
 _BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
+# The same over several lines. Signs at its ends, as those around a PEM block, may come along.
+_WRAPPED = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++)++")
+_GOES_ON = re.compile(rb"[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]")
+_LINE = re.compile(rb"[A-Za-z0-9+/_-]+")
 _STANDARD = bytes.maketrans(b"-_", b"+/")
 # Marks letters, digits and signs of each alphabet, to see quickly whether a text has a long run of them.
 _HEX_BYTES = bytes(1 if chr(b) in "0123456789abcdef" else 0 for b in range(256))
@@ -110,6 +114,8 @@ def _unescape_unicode(run: bytes) -> bytes:
 _ESCAPES = [
     (re.compile(rb"(?:%[0-9A-Fa-f]{2})++"), b"%", 3, _unescape_percent),
     (re.compile(rb"(?:\\u[0-9A-Fa-f]{4})++"), b"\\u", 6, _unescape_unicode),
+    # ASCII in UTF-16 of either byte order.
+    (re.compile(rb"(?:[^\0]\0){4,}+(?:[^\0](?!\0))?"), b"\0", 2, lambda run: run.replace(b"\0", b"")),
 ]
 
 
@@ -188,20 +194,53 @@ def _inflated(pieces: Iterator[bytes], damaged: Callable[[], None]) -> Iterator[
         damaged()
 
 
+def _wrapped(data: bytes | mmap.mmap) -> Iterator[list[tuple[int, int]]]:
+    """Lines of each base64 run that goes over several.
+
+    All lines of a run are of one length, but for a shorter last one. The first may be shorter too, behind a
+    name, so a run is also given with the line before it.
+    """
+    for m in _WRAPPED.finditer(data):
+        before, run = [], []
+        for line in _LINE.finditer(data, m.start(), m.end()):
+            size, width = line.end() - line.start(), run[0][1] - run[0][0] if run else 0
+            if run and (size > width or run[-1][1] - run[-1][0] < width):
+                yield from (r for r in (run, before + run) if len(r) > 1)
+                before, run = run[-1:], []
+            run.append(line.span())
+        yield from (r for r in ([run, before + run] if before else [run]) if len(r) > 1)
+
+
+def _opened(layer: _Layer, lines: list[tuple[int, int]], place: tuple[int, int], damaged: set[tuple[int, int]]) -> Iterator[_Layer]:
+    """What a base64 run stands for, as it is and inflated."""
+    data = layer.data
+    plain = _held(_from_base64(data, lines))
+    if len(lines) == 1 or isinstance(layer.first, int):
+        yield _Layer(plain, *place)
+    else:  # each byte comes from the lines that hold its characters
+        ends = np.cumsum([end - start for start, end in lines])
+        places = np.array([layer.origin(*line) for line in lines])
+        at = np.arange(len(plain))
+        first, last = (places[np.searchsorted(ends, char, "right"), i] for i, char in enumerate((at * 4 // 3, (at * 8 + 7) // 6)))
+        yield _Layer(plain, first, last)
+    if _is_compressed(plain[:2]):
+        yield _Layer(_held(_inflated(_from_base64(data, lines), lambda: damaged.add(place))), *place)
+
+
 def _inside(layer: _Layer, damaged: set[tuple[int, int]]) -> Iterator[_Layer]:
     """Layers encoded in a layer. Places of compressed data that is damaged or cut short join ``damaged``."""
     for escape in _ESCAPES:
         if plain := _unescaped(layer, *escape):
             yield plain
     data = layer.data
+    for lines in _wrapped(data):
+        yield from _opened(layer, lines, layer.origin(lines[0][0], lines[-1][1]), damaged)
     for m in _BASE64.finditer(data):
         end = m.end() - data[m.end() - 2 : m.end()].count(b"=")
-        if (end - m.start()) % 4 == 1:
-            continue
-        lines, place = [(m.start(), end)], layer.origin(m.start(), m.end())
-        yield _Layer(_held(_from_base64(data, lines)), *place)
-        if _is_compressed(binascii.a2b_base64(data[m.start() : m.start() + 4].translate(_STANDARD))):
-            yield _Layer(_held(_inflated(_from_base64(data, lines), lambda: damaged.add(place))), *place)
+        if (end - m.start()) % 4 != 1:
+            # A line that goes on is no damage; the whole run was opened above.
+            faults = set() if _GOES_ON.match(data, m.end()) and end == m.end() else damaged
+            yield from _opened(layer, [(m.start(), end)], layer.origin(m.start(), m.end()), faults)
 
 
 def find_secrets(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]], int]:
