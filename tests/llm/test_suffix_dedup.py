@@ -53,5 +53,23 @@ def test_cuts_equal_brute_force(spark, monkeypatch):
     assert sum(0 < b < a for a, b, _, _ in wanted) > 40
 
 
+def test_a_line_in_most_documents_makes_no_large_shard(spark, monkeypatch):
+    whole = suffix_dedup.repeated_starts
+
+    def bounded(texts, order, length):
+        assert len(texts) <= 60
+        return whole(texts, order, length)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_starts", bounded)
+    monkeypatch.setattr(suffix_dedup, "_SHARD_BYTES", 3000)
+    monkeypatch.setattr(suffix_dedup, "_MOST_PLACES", 20, raising=False)
+    line = random_texts(1, 400, seed=6)[0][:150]
+    around = random_texts(300, 30, seed=7)
+    texts = [f"{a[-40:]}{line}{b[:40]}" for a, b in zip(around, [*around[150:], *around[:150]])] + [a[-3:] + line for a in around[:50]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = [tuple(r)[1:] for r in suffix_dedup.remove_repeats(docs).orderBy("doc_id").collect()]
+    assert [(a, b, c, bytes(d)) for a, b, c, d in got] == brute_force(texts, 100)
+
+
 def test_empty_table(spark):
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -5,12 +5,15 @@ A string of ``length`` bytes is found twice only if both places pick the same an
 each group is a shard of its own, complete for all strings that pick its anchor. A place covers all strings
 that pick the same anchor there. Where several places read alike, the first stands for them and the others
 repeat it; what is left, places that share an anchor but differ somewhere, goes through a suffix
-array, which shows the strings they still have in common.
+array, which shows the strings they still have in common. An anchor with very many such places, as in a
+line that stands in a large part of all documents, would make a shard without bound: its strings are grouped
+one by one instead, by their hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,8 @@ _FILTER_BITS = 1 << 26
 # Stands for any start of a document, so that documents without wanted places are passed over.
 _ANY = -1
 _SHARD_BYTES = 4 << 20
+# An anchor with more unlike places than this is no shard of its own.
+_MOST_PLACES = 1 << 14
 # Bytes, and 0 for the end of a text.
 _LETTERS = 257
 
@@ -262,8 +267,31 @@ def _places(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "anchor long, cover long, doc_id long, start long, end long, repeats boolean")
 
 
-def _shared_strings(docs: DataFrame, wanted: bytes, length: int) -> DataFrame:
-    """Repeats among the places in the filter: ``doc_id``, ``start``, ``end``."""
+_STRING = pa.schema([("anchor", pa.int64()), ("string", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("text", pa.binary())])
+
+
+def _single_strings(places: list[tuple[int, int, int, bytes]], length: int) -> list[tuple]:
+    """Rows of _STRING for every string of the places (anchor, document, start, text).
+
+    Of equal strings only the first is left to compare; the others are known to repeat it, and have an ``end``.
+    """
+    first: dict[tuple[int, int], tuple[int, int]] = {}
+    known = []
+    for anchor, document, start, text in sorted(places, key=lambda p: p[1:3]):
+        for at in range(len(text) - length + 1):
+            key = anchor, int.from_bytes(blake2b(text[at : at + length], digest_size=8).digest(), "big", signed=True)
+            here = document, start + at
+            if first.setdefault(key, here) == here:
+                continue
+            if known and known[-1][2] == document and known[-1][3] <= start + at <= known[-1][4]:
+                known[-1][4] = start + at + length
+            else:
+                known.append([document, start + at, document, start + at, start + at + length, None])
+    return [(*key, *here, None, None) for key, here in first.items()] + known
+
+
+def _shared_strings(docs: DataFrame, wanted: bytes, crowded: np.ndarray, length: int) -> DataFrame:
+    """Repeats among the places in the filter: ``doc_id``, ``start``, ``end``. Strings of ``crowded`` anchors are compared one by one."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors, table = Anchors(length), np.frombuffer(wanted, np.uint8)
@@ -277,8 +305,14 @@ def _shared_strings(docs: DataFrame, wanted: bytes, length: int) -> DataFrame:
                 own = np.flatnonzero(in_filter(_place_key(document, place[:, 2]), table))
                 rows = zip(document[own].tolist(), place[own, 2].tolist(), place[own, 3].tolist())
                 covered = [texts[d][s : s + n + length - 1] for d, s, n in rows]
-                columns = [place[own, 0].view(np.int64), document[own], place[own, 2].astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(covered, pa.binary())], ["anchor", "doc_id", "start", "text"])
+                places = list(zip(place[own, 0].view(np.int64).tolist(), document[own].tolist(), place[own, 2].tolist(), covered))
+                apart = np.isin(place[own, 0].view(np.int64), crowded).tolist()
+                out = [(anchor, 0, d, s, None, text) for (anchor, d, s, text), single in zip(places, apart) if not single]
+                out += _single_strings([p for p, single in zip(places, apart) if single], length)
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], f.type) for i, f in enumerate(_STRING)], schema=_STRING)
+
+    def spans(out: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in range(3)], ["doc_id", "start", "end"])
 
     def shard(held: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
         order = np.array([r[1:3] for r in held], np.int64).reshape(-1, 2)
@@ -287,23 +321,34 @@ def _shared_strings(docs: DataFrame, wanted: bytes, length: int) -> DataFrame:
             begins = np.flatnonzero(np.diff(starts, prepend=-length - 1) > length)
             for run in np.split(starts, begins[1:]) if len(starts) else []:
                 out.append((row[1], row[2] + int(run[0]), row[2] + int(run[-1]) + length))
-        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in range(3)], ["doc_id", "start", "end"])
+        return spans(out)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, int, bytes]] = []
         size = 0
+        string, first = None, None
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
+            out = []
+            for anchor, key, document, start, end, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if text is None:
+                    if end is None and (anchor, key) != string:
+                        string, first = (anchor, key), (document, start)
+                    elif end is not None or (document, start) != first:
+                        out.append((document, start, end or start + length))
+                    continue
+                row = anchor, document, start, text
                 if size >= _SHARD_BYTES and row[0] != held[-1][0]:
                     yield shard(held)
                     held, size = [], 0
                 held.append(row)
                 size += len(row[3])
+            yield spans(out)
         if held:
             yield shard(held)
 
-    places = docs.mapInArrow(pick, "anchor long, doc_id long, start long, text binary")
-    return places.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc_id long, start long, end long")
+    places = docs.mapInArrow(pick, "anchor long, string long, doc_id long, start long, end long, text binary")
+    ordered = places.repartition("anchor", "string").sortWithinPartitions("anchor", "string", "doc_id", "start")
+    return ordered.mapInArrow(compare, "doc_id long, start long, end long")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -318,8 +363,11 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     alike = Window.partitionBy("anchor", "cover").orderBy("doc_id", "start")
     shared = Window.partitionBy("anchor")
     placed = _places(rows, length).withColumn("repeats", F.col("repeats") | (F.rank().over(alike) > 1))
-    placed = placed.withColumn("unlike", F.min("cover").over(shared) != F.max("cover").over(shared)).where("repeats or unlike")
-    placed = written(placed.select("doc_id", "start", "end", "repeats"), "repeated-places")
+    many = F.count_if(~F.col("repeats")).over(shared) > _MOST_PLACES
+    unlike = F.min("cover").over(shared) != F.max("cover").over(shared)
+    placed = placed.withColumns({"unlike": unlike, "crowded": F.when(many, F.col("anchor"))}).where("repeats or unlike")
+    placed = written(placed.select("doc_id", "start", "end", "repeats", "crowded"), "repeated-places")
+    crowded = placed.where("crowded is not null").select("crowded").distinct().toArrow().column(0).to_numpy()
 
     def place_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -328,7 +376,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
 
     keys = placed.where("not repeats").select("doc_id", "start").mapInArrow(place_keys, "key long")
-    strings = _shared_strings(rows, key_filter(keys, _FILTER_BITS), length)
+    strings = _shared_strings(rows, key_filter(keys, _FILTER_BITS), crowded, length)
     spans = placed.where("repeats").select("doc_id", "start", "end").union(strings)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
