@@ -46,6 +46,19 @@ def test_records_fields_and_corrupt_rows(spark):
     assert recon.data_records == 6 and recon.warning  # the quoted line break spans two lines
 
 
+def test_lines_behind_an_open_quote_are_corrupt_one_by_one(spark, monkeypatch):
+    # Deliberately broken extracts: a quote that never closes, and one that closes too late.
+    monkeypatch.setattr(landing, "_MOST_RECORD", 40, raising=False)
+    lines, staged = stage(spark, {
+        "A.csv": ["Id,Name", '1,"x', 'y"', '2,"open', "3,z", "", "4,z"],
+        "B.csv": ["Id", '"late', *["word"] * 10, 'end"', "5"],
+        "C.csv": ['Id,"Name', "6,z"],
+    })
+    counts = {r.file_name: (r.staged_rows, r.corrupt_rows, r.data_records) for r in landing.ingest_reconciliation(lines, staged).collect()}
+    assert counts == {"A.csv": (1, 3, 5), "B.csv": (1, 12, 13), "C.csv": (0, 1, 1)}
+    assert {r.value for r in staged.long().collect()} == {"1", "x\ny", "5"}
+
+
 def test_read_landed_files(spark):
     folder = new_workspace(spark, "test-landing")
     path = folder[len("file:"):] if folder.startswith("file:") else folder
