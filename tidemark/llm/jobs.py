@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import credentials, decontaminate, embedding_dedup, pieces, simhash, suffix_dedup, token_counts, toxicity, url_reputation, warc
+from tidemark.llm import (
+    collocations,
+    credentials,
+    decontaminate,
+    embedding_dedup,
+    personal_data,
+    pieces,
+    simhash,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+    url_reputation,
+    vector_codes,
+    warc,
+)
 from tidemark.llm.components import written
 from tidemark.session import Tables, new_workspace
 
@@ -57,12 +71,15 @@ def _span_text(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _number_of(kind: str) -> Column:
+    return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document, written openly or behind encodings."""
     found = credentials.secret_spans(Tables(spark, tables_dir)("documents"))
-    of_kind = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *map(of_kind, credentials.KINDS), _sha256(_span_text("base")).alias("base_sha256"), _span_text("spans").alias("spans"), "n_closed"
+        "doc_id", *map(_number_of, credentials.KINDS), _sha256(_span_text("base")).alias("base_sha256"), _span_text("spans").alias("spans"), "n_closed"
     )
 
 
@@ -124,3 +141,23 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     outcomes = tables("labels").select(F.col("doc_id").alias("page_id"), F.col("quality").alias("good"))
     return url_reputation.judge_urls(tables("pages"), outcomes, URL_RULES)
+
+
+def personal_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, of the usual forms or in places where such data stands."""
+    found = personal_data.personal_data(Tables(spark, tables_dir)("documents"))
+    return found.select("doc_id", *map(_number_of, personal_data.KINDS), _sha256(_span_text("base")).alias("base_sha256"), _span_text("spans").alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(Tables(spark, tables_dir)("documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in four bytes, with what the compression costs."""
+    coded, books = vector_codes.compress(Tables(spark, tables_dir)("embeddings"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return vector_codes.with_label_error(coded).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    )
