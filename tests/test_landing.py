@@ -1,6 +1,7 @@
 """Staging of landed CSV lines: headers, records, quoting, corrupt rows and file reading."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -105,3 +106,45 @@ def test_mark_after_blank_lines_and_stable_tables(spark):
     together = {r.file_name: r.staging_table for r in landing.layout_tables(staged.headers).collect()}
     alone = landing.layout_tables(stage(spark, {"A_1.csv": files["A_1.csv"]})[1].headers).first().staging_table
     assert together["A_1.csv"] == together["B_2.csv"] == alone != together["C.csv"]
+
+
+def parsed(text):
+    """Records of a file read character by character, as (first line, fields), and the line of a quote left open."""
+    found, fields, at, line, start = [], [], 0, 1, 1
+    while True:
+        value = None
+        if text[at : at + 1] == '"':
+            value, opened, at = "", start, at + 1
+            while text[at : at + 1] != '"' or text[at : at + 2] == '""':
+                if at >= len(text):
+                    return found, opened
+                line += text[at] == "\n"
+                value += text[at]
+                at += 1 + (text[at] == '"')
+            at += 1
+        end = min(i for i in (text.find(",", at), text.find("\n", at), len(text)) if i >= 0)
+        fields.append(value + text[at:end] if value is not None else text[at:end] or None)
+        at = end + 1
+        if text[end : end + 1] != ",":
+            found.append((start, fields))
+            line += 1
+            fields, start = [], line
+            if end >= len(text):
+                return found, None
+
+
+def test_quotes_as_read_character_by_character(spark, monkeypatch):
+    monkeypatch.setattr(landing, "_LINES_PER_CHUNK", 3)
+    rng = random.Random(6)
+    files = {str(i): "\n".join("".join(rng.choices('""",,ax', k=rng.randint(0, 7))) for _ in range(rng.randint(1, 12))) for i in range(1500)}
+    files["inch"] = 'id,size\n2,5" pipe\n3,y\n4,"6"" pipe"\n5,z'
+    rows = [(name, i, line) for name, text in files.items() for i, line in enumerate(text.split("\n"), 1)]
+    recs = landing.records(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    got = {name: ([], []) for name in files}
+    for r in recs.select("file_name", "start_line", "text", "whole", landing.split_fields(F.col("text")).alias("fields")).collect():
+        got[r.file_name][not r.whole].append((r.start_line, r.fields if r.whole else r.text))
+    for name, text in files.items():
+        whole, opened = parsed(text)
+        lines = text.split("\n")
+        assert sorted(got[name][0]) == whole, text
+        assert sorted(got[name][1]) == ([(i, lines[i - 1]) for i in range(opened, len(lines) + 1)] if opened else []), text

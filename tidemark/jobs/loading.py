@@ -12,7 +12,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.jobs.mapping import map_transactions
+from tidemark.jobs.mapping import lookup_tables, map_transactions
 from tidemark.operators.load import RunLog, RunResult, greatest_id, load, results_frame, with_surrogate_ids
 from tidemark.operators.mapping import clean_rows
 from tidemark.operators.store import TargetTable, path_exists
@@ -37,19 +37,27 @@ def open_run_log(spark: SparkSession, tables: Tables, store: str) -> RunLog:
     return RunLog(spark, f"{store}/load_runs", table_if_any(spark, tables, "load_runs"))
 
 
-def run_load(spark: SparkSession, tables: Tables, store: str, mapping: Mapping) -> RunResult:
-    """Run one registry load; lookups into targets read them as they stand now."""
-    lookups = {
+def current_lookups(spark: SparkSession, tables: Tables, store: str, mapping: Mapping) -> dict[str, DataFrame]:
+    """The tables that a mapping looks keys up in; targets as they stand now, with the runs in ``store``."""
+    return {
         rule.table: open_target(spark, tables, store, rule.table).read() if rule.table in reg.CONTRACTS
         else tables(rule.table)
         for rule in mapping.rules if isinstance(rule, Lookup)
     }
+
+
+def run_load(spark: SparkSession, tables: Tables, store: str, mapping: Mapping,
+             lookups: dict[str, DataFrame] | None = None) -> RunResult:
+    """Run one registry load, by default with lookups into the targets as they stand now."""
+    lookups = current_lookups(spark, tables, store, mapping) if lookups is None else lookups
     return load(spark, tables(mapping.source), mapping, reg.CONTRACTS[mapping.target], lookups,
                 open_target(spark, tables, store, mapping.target), store, log=open_run_log(spark, tables, store))
 
 
 def _single_load(spark: SparkSession, tables_dir: str, mapping: Mapping) -> DataFrame:
-    result = run_load(spark, Tables(spark, tables_dir), table_store(spark, tables_dir), mapping)
+    """One load with the same lookups as the mapping job of that extract, so both judge a row alike."""
+    tables = Tables(spark, tables_dir)
+    result = run_load(spark, tables, table_store(spark, tables_dir), mapping, lookup_tables(tables, mapping))
     return results_frame(spark, [result])
 
 

@@ -25,7 +25,7 @@ from tidemark.operators.store import append_rows, list_children, write_tables
 from tidemark.operators.totals import Invariant, Measure, control_totals, direct_numeric_columns, evaluate_invariants
 from tidemark.operators.validate import SUMMARY_COLUMNS, diff_spec, validate
 from tidemark.plans import registry as reg
-from tidemark.plans.spec import Mapping, TargetContract
+from tidemark.plans.spec import Mapping
 from tidemark.session import Tables, table_store
 
 PREVIEW_LIMIT = 25
@@ -162,53 +162,64 @@ def declared_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per validation ever run over these tables."""
-    history = f"{table_store(spark, tables_dir)}/validation_runs"
+    return read_validation_log(spark, table_store(spark, tables_dir))
+
+
+def read_validation_log(spark: SparkSession, store: str) -> DataFrame:
+    history = f"{store}/validation_runs"
     if not list_children(spark, history):
         return spark.createDataFrame([], VALIDATION_LOG_SCHEMA)
     return spark.read.schema(VALIDATION_LOG_SCHEMA).parquet(history)
 
 
-def _validated(spark: SparkSession, tables_dir: str, mapping: Mapping, contract: TargetContract,
-               compared: tuple[str, ...], actual: str, invariants: DataFrame | None = None,
-               gate_on_aggregates: bool = True) -> DataFrame:
-    """Validate the table ``actual``, keep the evidence, log the verdict and return the summary."""
+def keep_validation(store: str, mapping: Mapping, derived: DataFrame, actual: DataFrame,
+                    invariants: DataFrame | None = None, gate_on_aggregates: bool = True,
+                    derived_is_cheap: bool = False) -> DataFrame:
+    """Validate the rows ``actual`` of a target against the mapped rows of its extract.
+
+    Keeps the evidence and a log row in ``store`` and returns the summary.
+    """
+    spark = actual.sparkSession
     started = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    verdict = validate(mapped(spark, tables_dir, mapping), Tables(spark, tables_dir)(actual), mapping, contract,
-                       compared, invariants=invariants, gate_on_aggregates=gate_on_aggregates)
-    store = table_store(spark, tables_dir)
+    verdict = validate(derived, actual, mapping, reg.CONTRACTS[mapping.target], reg.COMPARED[mapping.target],
+                       invariants=invariants, gate_on_aggregates=gate_on_aggregates, mapped_is_cheap=derived_is_cheap)
     folder = f"{store}/evidence/{mapping.name}-{uuid.uuid4().hex[:12]}"
     evidence = write_tables(verdict.evidence(), folder)
     summary = spark.read.parquet(evidence["summary"])
     row = summary.first().asDict()
-    row.update(validation_id=greatest_id(validation_log(spark, tables_dir), "validation_id") + 1,
+    row.update(validation_id=greatest_id(read_validation_log(spark, store), "validation_id") + 1,
                mapping_name=mapping.name, evidence_path=folder, started_at=started,
                finished_at=dt.datetime.now(dt.UTC).replace(tzinfo=None))
     append_rows(spark, f"{store}/validation_runs", [row], VALIDATION_LOG_SCHEMA)
     return summary
 
 
+def _validated(spark: SparkSession, tables_dir: str, mapping: Mapping, actual: str,
+               invariants: DataFrame | None = None, gate_on_aggregates: bool = True) -> DataFrame:
+    """Validate the given table ``actual`` against its given extract."""
+    return keep_validation(table_store(spark, tables_dir), mapping, mapped(spark, tables_dir, mapping),
+                           Tables(spark, tables_dir)(actual), invariants, gate_on_aggregates)
+
+
 def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the ledger against its extract: diff, derivation errors, totals, invariants."""
-    return _validated(spark, tables_dir, reg.TRANSACTIONS_TO_PROD, reg.TXN_TARGET, reg.TXN_COMPARED, "txn_target",
+    return _validated(spark, tables_dir, reg.TRANSACTIONS_TO_PROD, "txn_target",
                       declared_invariants(spark, tables_dir))
 
 
 def validate_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate loaded shareholders against the extract on holder reference number."""
-    return _validated(spark, tables_dir, reg.HOLDERS_TO_PROD, reg.HOLDER_TARGET, reg.HOLDER_COMPARED,
-                      "holder_target", gate_on_aggregates=False).drop("failed_aggregates")
+    return _validated(spark, tables_dir, reg.HOLDERS_TO_PROD, "holder_target", gate_on_aggregates=False).drop("failed_aggregates")
 
 
 def validate_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate loaded companies against the extract on ISIN."""
-    return _validated(spark, tables_dir, reg.COMPANIES_TO_PROD, reg.COMPANY_TARGET, reg.COMPANY_COMPARED,
-                      "company_target", gate_on_aggregates=False).drop("failed_aggregates")
+    return _validated(spark, tables_dir, reg.COMPANIES_TO_PROD, "company_target", gate_on_aggregates=False).drop("failed_aggregates")
 
 
 def validate_corporate_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate loaded corporate actions against the extract on action code, with control totals."""
-    return _validated(spark, tables_dir, reg.ACTIONS_TO_PROD, reg.ACTION_TARGET, reg.ACTION_COMPARED,
-                      "corporate_actions_target")
+    return _validated(spark, tables_dir, reg.ACTIONS_TO_PROD, "corporate_actions_target")
 
 
 def validate_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,8 +231,7 @@ def validate_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
     held, issued = Measure("holdings_target", "SUM", "units"), Measure("company_target", "SUM", "shares_outstanding")
     outstanding = evaluate_invariants(
         (Invariant("holdings_vs_outstanding", held, issued),), {m.table: tables(m.table) for m in (held, issued)}, 4)
-    return _validated(spark, tables_dir, reg.HOLDINGS_TO_PROD, reg.HOLDINGS_TARGET, reg.HOLDINGS_COMPARED,
-                      "holdings_target", outstanding)
+    return _validated(spark, tables_dir, reg.HOLDINGS_TO_PROD, "holdings_target", outstanding)
 
 
 def validate_migration(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ rows, and the key is a duplicate only when ``a > e > 0``. NULL keys match each
 other and text compares case-sensitively. Compared cells are equal when they
 are null-safe equal; decimals compare by value.
 
-The pairing is one full outer join on (key, occurrence), where occurrence
-numbers come from :func:`tidemark.operators.ordinals.occurrences`, so neither
+The pairing is one full outer join on (key, occurrence). Only rows of repeated keys are
+sorted to get their numbers, by :func:`tidemark.operators.ordinals.occurrences`, so neither
 a hot key nor the NULL key ends up in a single task.
 """
 
@@ -50,12 +50,17 @@ def key_counts(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> D
     a = actual.groupBy(*keys).agg(F.count(F.lit(1)).alias("actual_count"))
     a = a.select(*[F.col(k).alias(f"__a_{k}") for k in keys], "actual_count")
     joined = e.join(a, _null_safe(e, a, [(k, f"__a_{k}") for k in keys]), "full_outer")
-    ec = F.coalesce(F.col("expected_count"), F.lit(0))
-    ac = F.coalesce(F.col("actual_count"), F.lit(0))
-    return joined.select(
+    return _with_pairing(joined.select(
         *[F.coalesce(F.col(k), F.col(f"__a_{k}")).alias(k) for k in keys],
-        ec.alias("expected_count"),
-        ac.alias("actual_count"),
+        F.coalesce("expected_count", F.lit(0)).alias("expected_count"),
+        F.coalesce("actual_count", F.lit(0)).alias("actual_count"),
+    ))
+
+
+def _with_pairing(counts: DataFrame) -> DataFrame:
+    ec, ac = F.col("expected_count"), F.col("actual_count")
+    return counts.select(
+        "*",
         F.least(ec, ac).alias("pairs"),
         F.greatest(ec - ac, F.lit(0)).alias("missing"),
         F.greatest(ac - ec, F.lit(0)).alias("orphans"),
@@ -63,6 +68,12 @@ def key_counts(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> D
     )
 
 
+def paired_key_counts(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same as :func:`key_counts`, from rows that are paired already."""
+    return _with_pairing(paired.groupBy(*keys).agg(
+        F.count_if("__e").alias("expected_count"), F.count_if("__a").alias("actual_count")))
+
+
 def pair_rows(expected: DataFrame, actual: DataFrame, spec: DiffSpec, expected_is_cheap: bool = False) -> DataFrame:
     """Full outer pairing of expected and actual rows on (key, occurrence).
 
@@ -72,8 +83,8 @@ def pair_rows(expected: DataFrame, actual: DataFrame, spec: DiffSpec, expected_i
     e_cols = list(dict.fromkeys([*spec.keys, *spec.expected_carry, *spec.compared, *spec.expected_order]))
     a_cols = list(dict.fromkeys([*spec.keys, *spec.actual_carry, *spec.compared, *spec.actual_order]))
     # Expected rows are usually a mapping (expensive: materialise once); actual rows are a table.
-    e = occurrences(expected.select(*e_cols), spec.keys, spec.expected_order, materialize=not expected_is_cheap)
-    a = occurrences(actual.select(*a_cols), spec.keys, spec.actual_order, materialize=False)
+    e = occurrences(expected.select(*e_cols), spec.keys, spec.expected_order, materialize=not expected_is_cheap, mostly_single=True)
+    a = occurrences(actual.select(*a_cols), spec.keys, spec.actual_order, materialize=False, mostly_single=True)
     e = e.select(
         *[F.col(k).alias(f"__ek_{k}") for k in spec.keys],
         F.col("_occ").alias("__eocc"),

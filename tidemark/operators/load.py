@@ -15,7 +15,7 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping as MappingABC
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -69,9 +69,10 @@ class RunResult:
     loaded_rows: int
     run_key: str = ""
     first_error: str | None = None
+    mapped: DataFrame | None = None  # every staged row as the run judged it
 
     def row(self) -> tuple:
-        return tuple(asdict(self)[f.name] for f in RESULT_SCHEMA.fields)
+        return tuple(getattr(self, f.name) for f in RESULT_SCHEMA.fields)
 
 
 def _now() -> dt.datetime:
@@ -199,10 +200,12 @@ def load(
     workspace: str,
     run_key: str | None = None,
     log: RunLog | None = None,
+    set_aside: bool = False,
 ) -> RunResult:
     """Map, gate and (only if every row is clean) append; see the module docstring.
 
-    Rejects go under ``workspace``, and so does the run log unless ``log`` names another.
+    Rejects go under ``workspace``, and so does the run log unless ``log`` names another. With ``set_aside``,
+    rows that fail do not stop the others: the run is PARTIAL, and its clean rows are appended.
     """
     started = _now()
     run_key = run_key or uuid.uuid4().hex[:12]
@@ -215,21 +218,23 @@ def load(
     would_load = source_rows - failed_rows
     error = counts["first_error"]
     first_error = _error_message(failed_rows, error)
-    if failed_rows == 0:
+    if failed_rows:
+        commit_folder(spark, reject_rows(mapped), f"{workspace}/rejects/{mapping.name}/run_key={run_key}")
+    if failed_rows == 0 or set_aside:
         generated = contract.generated
         rows = clean_rows(mapped).drop("error_column", "error_kind", "error_value")
         if generated is not None:
             start = greatest_id(target.read(), generated.name)
             rows = with_surrogate_ids(rows, generated.name, start)
-        target.commit(rows.select(*[F.col(c.name).cast(c.dtype) for c in contract.columns]), run_key)
-        status, exit_code, loaded = "PASS", 0, would_load
+        target.commit(rows, run_key)
+        status, exit_code, loaded = ("PARTIAL", 1, would_load) if failed_rows else ("PASS", 0, would_load)
     else:
-        commit_folder(spark, reject_rows(mapped), f"{workspace}/rejects/{mapping.name}/run_key={run_key}")
         status, exit_code, loaded = "FAIL", 1, 0
     log = log or RunLog(spark, f"{workspace}/load_runs")
+    result = RunResult(mapping.name, status, exit_code, source_rows, would_load, failed_rows, loaded, run_key,
+                       first_error, mapped)
     if log.has(run_key):
-        return RunResult(mapping.name, status, exit_code, source_rows, would_load, failed_rows, loaded, run_key,
-                         first_error)
+        return result
     log.append(
         {
             "run_id": log.next_run_id(),
@@ -245,8 +250,7 @@ def load(
         },
         run_key,
     )
-    return RunResult(mapping.name, status, exit_code, source_rows, would_load, failed_rows, loaded, run_key,
-                     first_error)
+    return result
 
 
 def results_frame(spark: SparkSession, results: list[RunResult]) -> DataFrame:
@@ -285,13 +289,13 @@ def load_files(
     mapped = apply_mapping(stage, mapping, contract, lookups).checkpoint(eager=True)
     per_file = mapped.groupBy(file_column).agg(*_outcome()).collect()  # one row per file of this batch
     passing = sorted(r[file_column] for r in per_file if r["failed_rows"] == 0)
-    if passing and not path_exists(spark, f"{target.root}/run={run_key}"):
+    if passing and not target.has(run_key):
         rows = clean_rows(mapped).where(F.col(file_column).isin(passing)).drop(
             "error_column", "error_kind", "error_value")
         generated = contract.generated
         if generated is not None:
             rows = with_surrogate_ids(rows, generated.name, greatest_id(target.read(), generated.name))
-        target.commit(rows.select(*[F.col(c.name).cast(c.dtype) for c in contract.columns]), run_key)
+        target.commit(rows, run_key)
     if len(passing) < len(per_file):
         commit_folder(spark, reject_rows(mapped), f"{workspace}/rejects/{mapping.name}/run_key={run_key}")
     results = [

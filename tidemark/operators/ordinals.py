@@ -15,6 +15,7 @@ if an executor is lost and a task recomputed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,12 +81,22 @@ def positions(df: DataFrame, order: Sequence[Column | str], name: str = "_pos",
 
 
 def occurrences(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "_occ",
-                materialize: bool = True) -> DataFrame:
+                materialize: bool = True, mostly_single: bool = False) -> DataFrame:
     """Add ``name``: 1-based occurrence of each row within its key, in ``order``.
 
     NULL keys form one group. A hot key is spread over many range partitions
     and salted in the join back to its first position, so no task holds a whole key.
+    With ``mostly_single``, keys are counted first, and only the rows of repeated ones are sorted.
     """
+    if mostly_single:
+        checkpoint_root(df.sparkSession)
+        base = df.checkpoint(eager=True) if materialize else df
+        repeated = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+        repeated = repeated.select(*[F.col(k).alias(f"__k_{k}") for k in keys]).checkpoint(eager=True)
+        same = reduce(lambda a, b: a & b, [base[k].eqNullSafe(repeated[f"__k_{k}"]) for k in keys])
+        numbered = occurrences(base.join(repeated, same, "left_semi"), keys, order, name)
+        single = base.join(repeated, same, "left_anti").withColumn(name, F.lit(1).cast("bigint"))
+        return single.unionByName(numbered)
     positioned = positions(df, [*keys, *order], "__gpos", materialize)
     firsts = positioned.groupBy(*keys).agg(F.min("__gpos").alias("__first"))
     renamed = firsts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__first")

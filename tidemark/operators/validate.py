@@ -134,15 +134,16 @@ def validate(
     compared: Sequence[str],
     invariants: DataFrame | None = None,
     gate_on_aggregates: bool = True,
+    mapped_is_cheap: bool = False,
 ) -> Validation:
     """Diff, reconcile and judge; see the module docstring."""
     spec = diff_spec(mapping, contract, compared)
     # The derived rows feed the diff, the totals and the derivation errors: compute them once.
-    mapped = mapped.checkpoint(eager=True)
+    mapped = mapped if mapped_is_cheap else mapped.checkpoint(eager=True)
     expected = clean_rows(mapped)
     schema = actual.schema
     paired = D.pair_rows(expected, actual, spec, expected_is_cheap=True).checkpoint(eager=True)
-    counts = D.key_counts(expected.select(*spec.keys), actual.select(*spec.keys), spec.keys)
+    counts = D.paired_key_counts(paired, spec.keys)
     totals = control_totals(expected, actual, direct_numeric_columns(mapping, contract))
     aggregates = totals.select(
         F.col("check_name").alias("check"),

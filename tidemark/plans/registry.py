@@ -6,6 +6,8 @@ companies, shareholders, corporate actions, transactions, holdings.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import types as T
 
 from tidemark.plans.spec import (
@@ -138,38 +140,32 @@ COMPANIES_TO_PROD = Mapping(
     key=("isin",),
 )
 
-_HOLDER_RULES_AFTER_COMPANY = (
-    Direct("shareholder_name", "holder_name"),
-    ValueMap("shareholder_type", "holder_type", HOLDER_TYPE_MAP),
-    Lookup("residency_country_id", "residency_country", "ref_country", "country_code", "country_id"),
-    Lookup("currency_id", "currency", "ref_currency", "currency_code", "currency_id"),
-    ValueMap("shareholder_status", "holder_status", HOLDER_STATUS_MAP),
-    Direct("holder_reference_type", "holder_reference_type"),
-    Direct("holder_reference_number", "holder_reference_number"),
-    ValueMap("communication_preference", "communication_preference", COMMUNICATION_MAP),
-    ValueMap("holder_category", "holder_category", HOLDER_CATEGORY_MAP),
-)
+def for_issuer(mapping: Mapping, company_id: int) -> Mapping:
+    """A mapping for extracts that name no issuer: company_id is a constant."""
+    constant = Constant("company_id", str(company_id))
+    return replace(mapping, rules=tuple(constant if r.target == "company_id" else r for r in mapping.rules))
+
 
 HOLDERS_TO_PROD = Mapping(
     name="holders_to_prod",
     source="holder_stage",
     target="holder_target",
-    rules=(Lookup("company_id", "issuer", "company_target", "isin", "company_id"),) + _HOLDER_RULES_AFTER_COMPANY,
+    rules=(
+        Lookup("company_id", "issuer", "company_target", "isin", "company_id"),
+        Direct("shareholder_name", "holder_name"),
+        ValueMap("shareholder_type", "holder_type", HOLDER_TYPE_MAP),
+        Lookup("residency_country_id", "residency_country", "ref_country", "country_code", "country_id"),
+        Lookup("currency_id", "currency", "ref_currency", "currency_code", "currency_id"),
+        ValueMap("shareholder_status", "holder_status", HOLDER_STATUS_MAP),
+        Direct("holder_reference_type", "holder_reference_type"),
+        Direct("holder_reference_number", "holder_reference_number"),
+        ValueMap("communication_preference", "communication_preference", COMMUNICATION_MAP),
+        ValueMap("holder_category", "holder_category", HOLDER_CATEGORY_MAP),
+    ),
     key=("holder_reference_number",),
 )
 
 
-def holders_for_issuer(company_id: int, name: str = "holders_to_prod") -> Mapping:
-    """Shareholder mapping for an extract that names no issuer: company_id is a constant."""
-    return Mapping(
-        name=name,
-        source="holder_stage",
-        target="holder_target",
-        rules=(Constant("company_id", str(company_id)),) + _HOLDER_RULES_AFTER_COMPANY,
-        key=("holder_reference_number",),
-    )
-
-
 ACTIONS_TO_PROD = Mapping(
     name="corporate_actions_to_prod",
     source="action_stage",
@@ -265,3 +261,10 @@ COMPANY_COMPARED = ("company_name", "ticker", "exchange_code", "sedol", "currenc
 ACTION_COMPARED = ("company_id", "action_type", "ex_date", "record_date", "payment_date", "effective_date", "drp_price",
                    "amount_per_unit", "split_ratio")
 HOLDINGS_COMPARED = ("identifier", "units", "as_of_date")
+COMPARED = {
+    "company_target": COMPANY_COMPARED,
+    "holder_target": HOLDER_COMPARED,
+    "corporate_actions": ACTION_COMPARED,
+    "txn_target": TXN_COMPARED,
+    "holdings": HOLDINGS_COMPARED,
+}
