@@ -27,6 +27,7 @@ CASES = {
     "ledger_vs_outstanding_by_company": (profiles.ledger_vs_outstanding_by_company,
                                          profiles.LEDGER_VS_OUTSTANDING_BY_COMPANY_SQL),
     "reconstruct_holdings_as_of": (profiles.reconstruct_holdings_as_of, profiles.RECONSTRUCT_HOLDINGS_AS_OF_SQL),
+    "overdrawn_positions": (profiles.overdrawn_positions, profiles.OVERDRAWN_POSITIONS_SQL),
     "split_corporate_actions": (mapping.split_corporate_actions, mapping.SPLIT_CORPORATE_ACTIONS_SQL),
     "action_codes_template": (mapping.action_codes_template, mapping.ACTION_CODES_TEMPLATE_SQL),
     "ambiguous_lookup_names": (mapping.ambiguous_lookup_names, mapping.AMBIGUOUS_LOOKUP_NAMES_SQL),

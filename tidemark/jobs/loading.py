@@ -8,14 +8,27 @@ loading an extract again appends it again. All runs share one log.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.text import clean_text
 from tidemark.jobs.mapping import lookup_tables, map_transactions
-from tidemark.operators.load import RunLog, RunResult, greatest_id, load, results_frame, with_surrogate_ids
-from tidemark.operators.mapping import clean_rows
-from tidemark.operators.store import TargetTable, path_exists
+from tidemark.operators.load import (
+    RunLog,
+    RunResult,
+    greatest_id,
+    load,
+    refused_rows,
+    results_frame,
+    with_surrogate_ids,
+)
+from tidemark.operators.mapping import apply_mapping, clean_rows, reject_rows
+from tidemark.operators.store import TargetTable, commit_folder, path_exists
 from tidemark.plans import registry as reg
 from tidemark.plans.spec import Lookup, Mapping, ValueMap
 from tidemark.session import Tables, new_workspace, table_store
@@ -136,3 +149,54 @@ def assign_surrogate_keys_transactions(spark: SparkSession, tables_dir: str) ->
     start = greatest_id(Tables(spark, tables_dir)("txn_target"), "transaction_id")
     rows = clean_rows(map_transactions(spark, tables_dir)).select("_src_file", "_src_row", "source_transaction_id")
     return with_surrogate_ids(rows, "transaction_id", start)
+
+
+def unique_source_id_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mapped transactions that a ledger with a required, unique source id would refuse."""
+    rows = clean_rows(map_transactions(spark, tables_dir)).select("_src_file", "_src_row", "source_transaction_id")
+    return refused_rows(rows, Tables(spark, tables_dir)("txn_target"), "source_transaction_id", "transaction_id")
+
+
+def newest_versions(stage: DataFrame, key: str) -> DataFrame:
+    """Of all staged rows with the same cleaned ``key``, the last in staged order; rows without one are left out."""
+    row = F.max_by(F.struct(*stage.columns), F.struct("_src_file", "_src_row")).alias("row")
+    return stage.groupBy(clean_text(key).alias("__key")).agg(row).where("__key is not null").select("row.*")
+
+
+def merge_rows(ledger: DataFrame, newest: DataFrame, key: str, id_column: str) -> DataFrame:
+    """The ledger with the rows of ``newest`` (one for each key) in place of its own rows of these keys.
+
+    A row that replaces others keeps their smallest id. New ones get ids after the greatest, in staged order.
+    """
+    own = newest.select(F.col(key).alias("__key"))
+    kept = ledger.join(own, F.col(key) == F.col("__key"), "left_anti")
+    ids = ledger.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(id_column).alias(id_column))
+    replacing = newest.join(ids, key)
+    added = with_surrogate_ids(newest.join(ids, key, "left_anti"), id_column, greatest_id(ledger, id_column))
+    return reduce(DataFrame.unionByName, [df.select(*ledger.columns) for df in (kept, replacing, added)])
+
+
+def merge_transaction_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the ledger up to date: the newest version of each transaction wins, and double loads go.
+
+    A transaction whose newest version fails stays as it was. The merged ledger is published as one version, apart
+    from the target that extracts are appended to; merging again changes nothing.
+    """
+    tables, store, run_key = Tables(spark, tables_dir), table_store(spark, tables_dir), uuid.uuid4().hex[:12]
+    started = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    stage, spec = tables("txn_stage"), reg.TRANSACTIONS_TO_PROD
+    newest = apply_mapping(newest_versions(stage, "txn_id"), spec, reg.TXN_TARGET, lookup_tables(tables, spec)).checkpoint()
+    target = TargetTable(spark, f"{store}/merged_ledger", reg.TXN_TARGET, tables("txn_target"))
+    target.replace(merge_rows(target.read(), clean_rows(newest), "source_transaction_id", "transaction_id"), run_key)
+
+    nameless = stage.where(clean_text("txn_id").isNull()).select(
+        "_src_file", "_src_row", F.lit("source_transaction_id").alias("error_column"), F.lit("constraint").alias("error_kind"),
+        F.col("txn_id").alias("error_value"))
+    rejects = reject_rows(newest).select(*nameless.columns).unionByName(nameless)
+    folder = commit_folder(spark, rejects, f"{store}/rejects/merge_transactions/run_key={run_key}")
+    failed, merged = spark.read.parquet(folder).count(), clean_rows(newest).count()
+    log = open_run_log(spark, tables, store)
+    log.append({"run_id": log.next_run_id(), "mapping_name": "merge_transactions", "source_rows": failed + merged,
+                "inserted_rows": merged, "failed_rows": failed, "status": "PARTIAL" if failed else "PASS",
+                "started_at": started, "finished_at": dt.datetime.now(dt.UTC).replace(tzinfo=None)}, run_key)
+    return target.read()

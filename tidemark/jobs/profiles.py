@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,6 +180,33 @@ def reconstruct_holdings_as_of(spark: SparkSession, tables_dir: str, as_of: dt.d
     return reconstruct_holdings(Tables(spark, tables_dir)("txn_target"), as_of)
 
 
+def overdrawn(txn: DataFrame) -> DataFrame:
+    """Positions whose balance was ever below zero at the end of a day, with the lowest balance and its first day.
+
+    Transactions are summed per day first, so the running balance of a position takes one row per day.
+    """
+    keys = ["company_id", "shareholder_id"]
+    daily = txn.dropna(subset=[*keys, "transaction_date"]).groupBy(*keys, "transaction_date").agg(
+        F.coalesce(F.sum("units"), F.lit(0)).cast(UNITS_TOTAL).alias("units"))
+    balance = F.sum("units").over(Window.partitionBy(*keys).orderBy("transaction_date")).cast(UNITS_TOTAL)
+    return (
+        daily.withColumn("balance", balance).groupBy(*keys)
+        .agg(
+            F.min(F.when(F.col("balance") < 0, F.col("transaction_date"))).alias("first_below"),
+            F.min(F.struct("balance", "transaction_date")).alias("lowest"),
+            F.max_by("balance", "transaction_date").alias("final_balance"),
+        )
+        .where(F.col("first_below").isNotNull())
+        .select(*keys, "first_below", F.col("lowest.balance").alias("lowest_balance"),
+                F.col("lowest.transaction_date").alias("lowest_on"), "final_balance")
+    )
+
+
+def overdrawn_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holders whose balance in the loaded ledger ever falls below zero."""
+    return overdrawn(Tables(spark, tables_dir)("txn_target"))
+
+
 def unresolved_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded ledger rows whose foreign keys are NULL, with the total."""
     return Tables(spark, tables_dir)("txn_target").agg(
@@ -323,6 +350,19 @@ FROM txn_target WHERE transaction_date <= DATE '2020-12-31'
 GROUP BY company_id, shareholder_id HAVING sum(units) <> 0
 """
 
+OVERDRAWN_POSITIONS_SQL = """
+WITH days AS (
+  SELECT company_id, shareholder_id, transaction_date AS day, coalesce(sum(units), 0) AS units FROM txn_target
+  WHERE company_id IS NOT NULL AND shareholder_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY ALL
+), balances AS (
+  SELECT *, sum(units) OVER (PARTITION BY company_id, shareholder_id ORDER BY day) AS balance FROM days
+)
+SELECT company_id, shareholder_id, min(day) FILTER (balance < 0) AS first_below,
+       CAST(min(balance) AS DECIMAL(30,4)) AS lowest_balance, arg_min(day, (balance, day)) AS lowest_on,
+       CAST(sum(units) AS DECIMAL(30,4)) AS final_balance
+FROM balances GROUP BY company_id, shareholder_id HAVING min(balance) < 0
+"""
+
 VALUE_MAP_DRIFT_SQL = """
 WITH batch AS ({batch}),
 maps AS (SELECT * FROM (VALUES {maps}) AS m(m_column, m_code, target_code))

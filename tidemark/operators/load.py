@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.mapping import apply_mapping, clean_rows, reject_rows
 from tidemark.operators.ordinals import positions
+from tidemark.operators.skew import salted_join
 from tidemark.operators.store import TargetTable, commit_folder, list_children, path_exists
 from tidemark.plans.spec import Mapping, TargetContract
 
@@ -128,6 +129,28 @@ def unique_violations(mapped: DataFrame, contract: TargetContract, target: DataF
     return result
 
 
+def refused_rows(rows: DataFrame, target: DataFrame, column: str, id_column: str) -> DataFrame:
+    """Rows that a target with a required, unique ``column`` would refuse, offered one after another.
+
+    ``rows`` (with ``_src_file`` and ``_src_row``) are offered in staged order. Returns them with the ``reason``:
+    ``not_null``, ``in_target`` (then ``existing_id`` is the smallest id that holds the value there) or
+    ``in_batch``, an earlier row has it. Repeated rows are counted before the joins, so neither they nor a
+    value on many rows pile up in one task.
+    """
+    offered = rows.groupBy(column, "_src_file", "_src_row").agg(F.count(F.lit(1)).alias("__copies"))
+    first = offered.where(F.col(column).isNotNull()).groupBy(column).agg(F.min(F.struct("_src_file", "_src_row")).alias("__first"))
+    held = target.where(F.col(column).isNotNull()).groupBy(column).agg(F.min(id_column).alias("existing_id"))
+    values = first.join(held, column, "left").withColumnRenamed(column, "__value")
+    known = salted_join(offered, values, [column], ["__value"])
+    is_first = F.struct("_src_file", "_src_row") == F.col("__first")
+    reason = F.when(F.col(column).isNull(), "not_null").when(F.col("existing_id").isNotNull(), "in_target").otherwise("in_batch")
+    refused = F.col("__copies") - F.when((reason == "in_batch") & is_first, 1).otherwise(0)
+    return known.select(
+        "_src_file", "_src_row", column, reason.alias("reason"), "existing_id",
+        F.explode(F.array_repeat(F.lit(0), refused.cast("int"))).alias("__copy"),
+    ).drop("__copy")
+
+
 def _outcome() -> list[Column]:
     """Aggregates of mapped rows: how many there are, how many failed, and the first failure."""
     failed = F.col("error_kind").isNotNull()
