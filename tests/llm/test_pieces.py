@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -36,3 +37,22 @@ def test_ids_counts_and_round_trip_equal_the_library(spark, model_file):
         assert row.back == text.replace(pieces.SPACE, " ")
     checked = docs.select("doc_id", pieces.encode_checked(F.col("text"), model).alias("found")).collect()
     assert all(r.found.round_trip and r.found.piece_ids == library.encode(TEXTS[r.doc_id] or "") for r in checked)
+
+
+def test_long_runs_and_lengths_that_few_words_share(model_file):
+    model, library = pieces.load_model(model_file), SentencePieceProcessor(model_file=model_file)
+    long = "日本語テキスト東京大阪" * 300 + "ünïcödé" * 200
+    alone = pieces.Encoder(model).encode([long, "aaaa aaa aa a", None])
+    assert [ids.tolist() for ids in alone] == [library.encode(long), library.encode("aaaa aaa aa a"), []]
+
+
+def test_neighbours_that_merge():
+    model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    names = sorted(n for n in model.ids if pieces.SPACE not in n and len(n) > 1)[::40]
+    lefts, rights = names[: len(names) // 2], names[len(names) // 2 :]
+    ids = lambda texts: np.array([model.ids[t] for t in texts])
+    got = model.merges.all_apart(ids(lefts), ids(rights[: len(lefts)]))
+    # Behind a line end, which is no piece, the library merges the characters as they are.
+    want = [library.encode_as_pieces("\n" + a + b)[-2:] == [a, b] for a, b in zip(lefts, rights)]
+    assert got.tolist() == want and not all(want)

@@ -14,7 +14,7 @@ merging their joined characters gives. Exactly one path is, and it is the merged
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,8 @@ _RUNS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _BASE = 0x9E3779B97F4A7C15
 # Texts are split into words in blocks of about this many characters.
 _TEXT_BLOCK = 4 << 20
+# Up to this many words of one length are searched one by one.
+_FEW_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,7 @@ class PieceModel:
     byte_ids: list[int]
     unknown_id: int
     dummy_prefix: bool
+    merges: Merges | None
 
 
 def load_model(path: str) -> PieceModel:
@@ -66,59 +69,135 @@ def load_model(path: str) -> PieceModel:
         value = int(names[i][3:5], 16)
         byte_ids[value], texts[i] = i, bytes([value])
     texts[vocabulary.unk_id()] = " ⁇ ".encode()
+    scores = [vocabulary.get_score(i) for i in range(size)]
     return PieceModel(
-        kind, ids, [vocabulary.get_score(i) for i in range(size)], texts,
-        byte_ids if min(byte_ids) >= 0 else [], vocabulary.unk_id(), normalizer.add_dummy_prefix,
+        kind, ids, scores, texts, byte_ids if min(byte_ids) >= 0 else [], vocabulary.unk_id(), normalizer.add_dummy_prefix,
+        Merges(ids, scores) if kind == "bpe" else None,
     )
 
 
+class KeyTable:
+    """Small numbers by 64-bit key: sorted keys, and marks by hash that most missing keys fail at."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order].astype(np.int64)
+        self.shift = np.uint64(64 - max(32 * len(keys), 2).bit_length())
+        self.marks = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.marks[self._slots(keys)] = True
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(_BASE)) >> self.shift
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The number of each key, -1 for missing ones."""
+        out = np.full(wanted.shape, -1, np.int64)
+        at = np.nonzero(self.marks[self._slots(wanted)])
+        some = wanted[at]
+        place = np.minimum(np.searchsorted(self.keys, some), len(self.keys) - 1)
+        out[at] = np.where(self.keys[place] == some, self.values[place], -1)
+        return out
+
+
+def _merged(text: str, ids: dict[str, int], scores: list[float]) -> tuple[list[str], tuple[str, str] | None]:
+    """What merging the characters of a text by score leaves, and the two parts that merged last."""
+    parts, last = list(text), None
+    # Score of merging each part with the next, or None where that is no piece.
+    gains = [scores[ids[a + b]] if a + b in ids else None for a, b in zip(text, text[1:])]
+    while possible := [g for g in gains if g is not None]:
+        i = gains.index(max(possible))
+        last = parts[i], parts[i + 1]
+        parts[i : i + 2] = ["".join(last)]
+        del gains[i]
+        for j in (i - 1, i):
+            if 0 <= j < len(gains):
+                both = parts[j] + parts[j + 1]
+                gains[j] = scores[ids[both]] if both in ids else None
+    return parts, last
+
+
 class Merges:
-    """Tells whether two pieces stay apart when their characters are merged by rank."""
+    """Tells whether two pieces stay apart when their joined characters are merged by score.
+
+    Merging is followed backwards from the two pieces: the later of the merges that made the parts at the border
+    is undone, until single characters are left. The pieces join if at any time the two parts at the border
+    make a piece that comes before the merge undone last; among equals the left one comes first.
+    This needs pieces that are made after their own parts. The few others are merged as characters.
+    """
 
-    def __init__(self, model: PieceModel):
-        self.ids, self.scores = model.ids, model.scores
-        self.names = {i: name for name, i in model.ids.items()}
+    def __init__(self, ids: dict[str, int], scores: list[float]):
+        self.ids, self.scores = ids, scores
+        self.names = {i: name for name, i in ids.items()}
+        order = sorted(ids.values(), key=lambda i: -scores[i])
+        # When a piece is made: -1 for characters, which are there from the start.
+        self.time = np.full(len(scores), -1, np.int64)
+        self.time[order] = np.arange(len(order))
+        self.left, self.right = np.arange(len(scores)), np.arange(len(scores))
+        self.never, self.irregular = np.zeros(len(scores), bool), np.zeros(len(scores), bool)
+        joined = {}
+        for name, i in sorted(ids.items(), key=lambda piece: len(piece[0])):
+            if len(name) == 1:
+                self.time[i] = -1
+                continue
+            parts, last = _merged(name, ids, scores)
+            if len(parts) == 1:
+                halves = [ids[part] for part in last]
+                self.left[i], self.right[i] = halves
+                self.irregular[i] = self.irregular[halves].any() or self.time[halves].max() > self.time[i]
+            else:
+                self.never[i] = True
+            for at in range(1, len(name)):
+                if name[:at] in ids and name[at:] in ids:
+                    joined[ids[name[:at]] << 32 | ids[name[at:]]] = int(self.time[i])
+        # Where no two pieces join, a pair that is never asked for keeps the table from being empty.
+        joined = joined or {0: -1}
+        self.joined_at = KeyTable(np.array(list(joined), np.uint64), np.array(list(joined.values())))
         self.known: dict[int, bool] = {}
-        # The answers met last, by hash of the pair, for looking up many pairs at once.
-        self.recent = np.full(1 << 20, -1, np.int64)
-
-    def merged(self, text: str) -> list[str]:
-        parts, ids, scores = list(text), self.ids, self.scores
-        # Score of merging each part with the next, or None where that is no piece.
-        gains = [scores[ids[a + b]] if a + b in ids else None for a, b in zip(text, text[1:])]
-        while possible := [g for g in gains if g is not None]:
-            i = gains.index(max(possible))
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del gains[i]
-            for j in (i - 1, i):
-                if 0 <= j < len(gains):
-                    both = parts[j] + parts[j + 1]
-                    gains[j] = scores[ids[both]] if both in ids else None
-        return parts
+        self.recent: np.ndarray | None = None
 
     def apart(self, left: int, right: int) -> bool:
         """Pieces below 0 are unknown characters or the start of the word, and stay apart from all."""
-        if left < 0 or right < 0:
-            return True
         pair = left << 32 | right
-        found = self.known.get(pair)
+        found = self.known.get(pair) if left >= 0 and right >= 0 else True
         if found is None:
-            names = [self.names[left], self.names[right]]
-            found = self.known[pair] = self.merged("".join(names)) == names
+            found = self.known[pair] = bool(self.all_apart(np.array([left]), np.array([right]))[0])
         return found
 
     def all_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        out = (left < 0) | (right < 0)
+        """The same for many pairs."""
+        if self.recent is None:  # the answers given last, by hash of the pair; made where it is used
+            self.recent = np.full(1 << 20, -1, np.int64)
         pairs = (left << 32 | right) << 1
-        slots = ((pairs * 0x9E3779B1) >> 20) & (len(self.recent) - 1)
+        slots = (pairs * 0x9E3779B1 >> 20) & (len(self.recent) - 1)
         stored = self.recent[slots]
-        met = stored >> 1 == pairs >> 1
-        out |= met & (stored & 1 == 1)
-        new = np.flatnonzero(~met & (left >= 0) & (right >= 0))
-        distinct, where = np.unique(pairs[new] >> 1, return_inverse=True)
-        answers = np.array([self.apart(p >> 32, p & 0xFFFFFFFF) for p in distinct.tolist()], bool)[where]
-        out[new] = answers
-        self.recent[slots[new]] = pairs[new] | answers
+        real = (left >= 0) & (right >= 0)
+        out = ~real | (stored & 1 == 1)
+        new = np.flatnonzero(real & (stored >> 1 != pairs >> 1))
+        out[new] = self._followed(left[new], right[new])
+        self.recent[slots[new]] = pairs[new] | out[new]
+        return out
+
+    def _stay(self, left: int, right: int) -> bool:
+        names = [self.names[left], self.names[right]]
+        return _merged("".join(names), self.ids, self.scores)[0] == names
+
+    def _followed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        out, slow = np.zeros(len(left), bool), self.irregular[left] | self.irregular[right]
+        out[slow] = [self._stay(*pair) for pair in zip(left[slow].tolist(), right[slow].tolist())]
+        at = np.flatnonzero(~slow)
+        at = at[~(self.never[left[at]] | self.never[right[at]])]
+        a, b, before = left[at], right[at], np.full(len(at), len(self.time))
+        while len(at):
+            joined_at = self.joined_at.find((a << 32 | b).astype(np.uint64))
+            stays = (joined_at < 0) | (joined_at >= before)
+            made_a, made_b = self.time[a], self.time[b]
+            whole = (made_a < 0) & (made_b < 0)
+            out[at[stays & whole]] = True
+            on = stays & ~whole
+            at, a, b, made_a, made_b = at[on], a[on], b[on], made_a[on], made_b[on]
+            undo_left = made_a > made_b
+            before = np.where(undo_left, made_a, made_b + 1)
+            a, b = np.where(undo_left, self.right[a], a), np.where(undo_left, b, self.left[b])
         return out
 
 
@@ -141,7 +220,7 @@ class Encoder:
 
     def __init__(self, model: PieceModel, most_words: int = 300_000):
         self.model, self.most_words = model, most_words
-        self.merges = Merges(model) if model.kind == "bpe" else None
+        self.merges = model.merges
         self.known: dict[str, bytes] = {}
         by_length: dict[int, list[tuple[str, int]]] = {}
         for name, i in model.ids.items():
@@ -149,8 +228,7 @@ class Encoder:
         self.tables = {}
         for length, entries in by_length.items():
             keys = self._prefixes([name for name, _ in entries], length)[:, length]
-            order = np.argsort(keys)
-            self.tables[length] = keys[order], np.array([i for _, i in entries], np.int64)[order]
+            self.tables[length] = KeyTable(keys, np.array([i for _, i in entries]))
         self.scores = np.array(model.scores, np.float32)
         self.unknown_score = np.float32(min(model.scores) - 10)
         self.split_lines = not any("\n" in name for name in model.ids)
@@ -173,11 +251,9 @@ class Encoder:
         piece, start = np.full((n, length + 1), -1, np.int64), np.zeros((n, length + 1), np.int64)
         found, any_hit = {}, {}
         for size in sorted((s for s in self.tables if s <= length), reverse=True):
-            keys, ids = self.tables[size]
             wanted = prefixes[:, size:] - prefixes[:, : length + 1 - size] * np.uint64(pow(_BASE, size, 1 << 64))
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            hit = keys[at] == wanted
-            found[size], any_hit[size] = np.where(hit, ids[at], -1), hit.any(axis=0).tolist()
+            found[size] = self.tables[size].find(wanted)
+            any_hit[size] = (found[size] >= 0).any(axis=0).tolist()
         for end in range(1, length + 1):
             options = []
             for size, ids in found.items():
@@ -199,6 +275,33 @@ class Encoder:
                 best[better, end], piece[better, end], start[better, end] = value[better], ids[better], end - size
         return self._paths(words, piece, start)
 
+    def _search_one(self, word: str) -> bytes:
+        """The same search for one word, for lengths that few words share."""
+        ids, unknown = self.model.ids, self.unknown_score
+        sizes = sorted(self.tables, reverse=True)
+        best, piece, start = [np.float32(0)], [-1], [0]
+        for end in range(1, len(word) + 1):
+            options = [(size, ids[part]) for size in sizes if size <= end and (part := word[end - size : end]) in ids]
+            if not options or options[-1][0] > 1:
+                options.append((1, -1))
+            size, own = options[-1]
+            if not self.merges:
+                scored = [(best[end - s] + (self.scores[i] if i >= 0 else unknown), s, i) for s, i in options]
+                score, size, own = max(scored, key=lambda o: o[:2])
+                best.append(score)
+            elif len(options) > 1:
+                size, own = next(o for o in options if self.merges.apart(piece[end - o[0]], o[1]))
+            piece.append(own)
+            start.append(end - size)
+        return self._path(word, piece, start)
+
+    def _path(self, word: str, piece: Sequence[int], start: Sequence[int]) -> bytes:
+        path, at = [], len(word)
+        while at:
+            own, at = int(piece[at]), int(start[at])
+            path += [own] if own >= 0 else self._unknown(word[at])[::-1]
+        return np.array(path[::-1], np.int32).tobytes()
+
     def _paths(self, words: list[str], piece: np.ndarray, start: np.ndarray) -> list[bytes]:
         """Follows the back pointers of all words, and gives each word's ids as 32-bit integers."""
         row, end, steps = np.arange(len(words)), np.full(len(words), start.shape[1] - 1), []
@@ -211,11 +314,7 @@ class Encoder:
         ends = (np.cumsum(real.sum(axis=1)) * 4).tolist()
         out = [data[a:b] for a, b in zip([0, *ends], ends)]
         for i in np.flatnonzero((ids == -1).any(axis=1)).tolist():
-            path, at = [], len(words[i])
-            while at:
-                own, at = int(piece[i, at]), int(start[i, at])
-                path += [own] if own >= 0 else self._unknown(words[i][at])[::-1]
-            out[i] = np.array(path[::-1], np.int32).tobytes()
+            out[i] = self._path(words[i], piece[i], start[i])
         return out
 
     def _keep_merged(self, options: list[tuple[int, np.ndarray, np.ndarray]], piece: np.ndarray, end: int) -> None:
@@ -238,6 +337,9 @@ class Encoder:
         for word in words:
             groups.setdefault(len(word), []).append(word)
         for length, group in groups.items():
+            if len(group) <= _FEW_WORDS:
+                self.known.update((word, self._search_one(word)) for word in group)
+                continue
             step = max(1, 200_000 // length)
             for at in range(0, len(group), step):
                 self.known.update(zip(group[at : at + step], self._search(group[at : at + step], length)))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.llm.pieces import _RUNS, SPACE, Merges, PieceModel, word_runs
+from tidemark.llm.pieces import _RUNS, SPACE, PieceModel, word_runs
 
 
 class Counter(dict):
@@ -24,7 +24,7 @@ class Counter(dict):
     def __init__(self, model: PieceModel, most_words: int = 400_000):
         super().__init__()
         self.model, self.most_words = model, most_words
-        self.merges = Merges(model) if model.kind == "bpe" else None
+        self.merges = model.merges
         self.unknown_score = np.float32(min(model.scores) - 10)
         self.scores = np.array(model.scores, np.float32)
         self.split_lines = not any("\n" in name for name in model.ids)
