@@ -150,19 +150,36 @@ class Merges:
                 if name[:at] in ids and name[at:] in ids:
                     joined[ids[name[:at]] << 32 | ids[name[at:]]] = int(self.time[i])
         # Where no two pieces join, a pair that is never asked for keeps the table from being empty.
-        joined = joined or {0: -1}
+        joined = joined or {0: len(scores)}
         self.joined_at = KeyTable(np.array(list(joined), np.uint64), np.array(list(joined.values())))
         self.known: dict[int, bool] = {}
         self.recent: np.ndarray | None = None
+        self.lists: tuple | None = None
 
     def apart(self, left: int, right: int) -> bool:
         """Pieces below 0 are unknown characters or the start of the word, and stay apart from all."""
         pair = left << 32 | right
         found = self.known.get(pair) if left >= 0 and right >= 0 else True
         if found is None:
-            found = self.known[pair] = bool(self.all_apart(np.array([left]), np.array([right]))[0])
+            slow = self.irregular[left] or self.irregular[right] or self.never[left] or self.never[right]
+            found = self.known[pair] = self._stay(left, right) if slow else self._follow(left, right)
         return found
 
+    def _follow(self, left: int, right: int) -> bool:
+        if self.lists is None:
+            joined_at = dict(zip(self.joined_at.keys.tolist(), self.joined_at.values.tolist()))
+            self.lists = joined_at, self.time.tolist(), self.left.tolist(), self.right.tolist()
+        joined_at, time, first, last = self.lists
+        before = len(time)
+        while joined_at.get(left << 32 | right, before) >= before:
+            if time[left] < 0 and time[right] < 0:
+                return True
+            if time[left] > time[right]:
+                before, left = time[left], last[left]
+            else:
+                before, right = time[right] + 1, first[right]
+        return False
+
     def all_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The same for many pairs."""
         if self.recent is None:  # the answers given last, by hash of the pair; made where it is used
