@@ -1,11 +1,13 @@
 """Staging of landed CSV lines: headers, records, quoting, corrupt rows and file reading."""
 
+import io
 import os
 import random
+import zipfile
 
 from pyspark.sql import functions as F
 
-from tidemark.sources import landing
+from tidemark.sources import landing, workbooks
 from tidemark.session import new_workspace
 
 
@@ -71,6 +73,36 @@ def test_read_landed_files(spark):
         ("B.csv", 1, "x,y\r"), ("B.csv", 2, "1,2\r"), ("B.csv", 3, ""), ("B.csv", 4, "3,4")]
 
 
+def test_same_name_in_two_folders(spark):
+    folder = new_workspace(spark, "test landing")
+    for land, text in (("au", "x\n1"), ("nz", "x\n2\n3")):
+        os.makedirs(f"{folder.removeprefix('file:')}/{land}")
+        with open(f"{folder.removeprefix('file:')}/{land}/E.csv", "w") as fh:
+            fh.write(text)
+    lines = landing.read_landed_lines(spark, [f"{folder}/au", f"{folder}/nz"])
+    assert sorted(map(tuple, lines.collect())) == [
+        ("au/E.csv", 1, "x"), ("au/E.csv", 2, "1"), ("nz/E.csv", 1, "x"), ("nz/E.csv", 2, "2"), ("nz/E.csv", 3, "3")]
+
+
+def test_workbook_without_cell_positions():
+    # A made-up workbook whose rows and cells do not say where they are, but for one.
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{office}"><sheets><sheet name="S" sheetId="1" r:id="a"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                                      '<Relationship Id="a" Target="worksheets/s.xml"/></Relationships>',
+        "xl/worksheets/s.xml": f'<worksheet {main}><sheetData><row><c><v>1</v></c><c><v>2</v></c></row>'
+                               '<row r="4"><c r="B4"><v>3</v></c><c><v>4</v></c></row><row><c><v>5</v></c></row></sheetData></worksheet>',
+    }
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as book:
+        for name, text in parts.items():
+            book.writestr(name, text)
+    assert [row[2:] for row in workbooks.decode_workbook("a.xlsx", packed.getvalue())] == [
+        (1, ["1", "2", None], None), (4, [None, "3", "4"], None), (5, ["5", None, None], None)]
+
+
 def test_manifest_hides_csv_shadowed_by_workbook(spark):
     files = spark.createDataFrame([("a.csv",), ("a.xlsx",), ("b.CSV",), ("c.txt",)], "file_name string")
     kept = sorted(r.file_name for r in landing.manifest(files).collect())

@@ -31,6 +31,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path, encoded as Spark's file metadata has it."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.makeQualified(p).toUri().toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))

@@ -103,8 +103,11 @@ def decode_workbook(name: str, content: bytes, sheet: str | None = None) -> list
     sheet_name = chosen.get("name")
     rows: list[tuple[int, list[str | None]]] = []
     for row in data.findall("m:sheetData/m:row", _NS):
+        # Rows and cells may leave out where they are; then they follow the one before.
+        number, at = int(row.get("r") or (rows[-1][0] + 1 if rows else 1)), -1
         cells: dict[int, str | None] = {}
         for c in row.findall("m:c", _NS):
+            at = _column_index(c.get("r")) if c.get("r") else at + 1
             kind = c.get("t", "n")
             v = c.find("m:v", _NS)
             if kind == "inlineStr":
@@ -120,9 +123,9 @@ def decode_workbook(name: str, content: bytes, sheet: str | None = None) -> list
             else:
                 text = _render_number(v.text, int(c.get("s", "0")) in date_styles)
             text = text.strip() if text is not None else None
-            cells[_column_index(c.get("r"))] = text if text != "" else None
+            cells[at] = text if text != "" else None
         width = max(cells) + 1 if cells else 0
-        rows.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
+        rows.append((number, [cells.get(i) for i in range(width)]))
     while rows and all(v is None for v in rows[-1][1]):
         rows.pop()
     if not rows:
@@ -133,7 +136,7 @@ def decode_workbook(name: str, content: bytes, sheet: str | None = None) -> list
 
 
 def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
-    """Decode every ``.xlsx`` under ``path`` into sheet rows, one workbook per task."""
+    """Decode every ``.xlsx`` under ``path`` into sheet rows, each workbook within one task."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select(
         F.col("_metadata.file_name").alias("file_name"), "content"
     )
