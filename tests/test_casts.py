@@ -2,7 +2,7 @@
 
 import datetime as dt
 import re
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation, getcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ def py_clean(v):
 NUMERAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
+getcontext().prec = 2000  # some of the numbers have hundreds of digits
+
+
 def py_number(v):
     s = py_clean(v)
     if s is None:
@@ -84,7 +87,7 @@ NUMBER_TEXT = [
     "1500", "1500.0", "1.5e3", "1.500000e+03", "+1500", "1_500", " 1500 ", "\t1500\xa0", "12.5", "1,500",
     "(1500)", "NaN", "n/a", "not-a-number", "", "   ", None, "-0", "-7.000000e+01", "0.00005", "-0.00005",
     "12345678901234567", "1234567890123456", "9223372036854775807", "9223372036854775808", "1e-400", "0e999",
-    "1500e-2", "1.", ".5", "1__000", "_1", "$0.12", "1e400", "\x1c42\x1f", "0.000049999",
+    "1500e-2", "1.", ".5", "1__000", "_1", "$0.12", "1e400", "1" + "0" * 500 + "e-500", "-0." + "0" * 450 + "25e452", "1" + "0" * 30 + "e-900", "\x1c42\x1f", "0.000049999",
 ]
 
 DATE_TEXT = [

@@ -28,7 +28,7 @@ class Typed(NamedTuple):
 # leading point), optional exponent.
 NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _UNDERSCORE_BETWEEN_DIGITS = r"(?<=[0-9])_(?=[0-9])"
-# Exponents beyond this are decided without asking the cast to expand them.
+# Numbers whose size is beyond this power of ten are decided without asking the cast to expand them.
 _MAX_EXPONENT = 400
 
 TRUE_TOKENS = ("true", "t", "yes", "y", "1")
@@ -74,6 +74,14 @@ def _is_zero(digits: Column) -> Column:
     return F.regexp_like(digits, F.lit(r"^0*$"))
 
 
+def _bounded(n: Column, digits: Column, frac_len: Column, exponent: Column) -> Column:
+    """A numeral whose exponent is within bounds, written anew if only its size is; else NULL."""
+    significant = F.regexp_replace(digits, "^0+", "")
+    size = F.length(significant) - frac_len + exponent
+    anew = F.concat(F.regexp_extract(n, "^-?", 0), F.lit("."), F.regexp_replace(significant, "0+$", ""), F.lit("e"), size.cast("string"))
+    return F.when(F.abs(exponent) <= F.lit(_MAX_EXPONENT), n).when(F.abs(size) <= F.lit(_MAX_EXPONENT), anew)
+
+
 def whole_number_from_clean(t: Column, dtype: T.DataType = T.LongType(), n: Column | None = None) -> Typed:
     """Whole-number typing of cleaned text ``t`` (``n``: ``t`` without digit underscores)."""
     n = _without_underscores(t) if n is None else n
@@ -83,8 +91,8 @@ def whole_number_from_clean(t: Column, dtype: T.DataType = T.LongType(), n: Colu
     general = (
         F.when(_is_zero(digits), F.lit(0).cast(dtype))
         .when(
-            exponent.isNotNull() & (F.abs(exponent) <= F.lit(_MAX_EXPONENT)) & (scale_left >= 0),
-            n.try_cast(T.DecimalType(38, 0)).try_cast(dtype),
+            exponent.isNotNull() & (scale_left >= 0),
+            _bounded(n, digits, frac_len, exponent).try_cast(T.DecimalType(38, 0)).try_cast(dtype),
         )
     )
     value = (
@@ -98,11 +106,12 @@ def decimal_from_clean(t: Column, precision: int = 38, scale: int = 18, n: Colum
     """Decimal typing of cleaned text ``t`` (``n``: ``t`` without digit underscores)."""
     dtype = T.DecimalType(precision, scale)
     n = _without_underscores(t) if n is None else n
-    digits, _, exponent = _exponent_parts(n)
+    digits, frac_len, exponent = _exponent_parts(n)
+    bounded = _bounded(n, digits, frac_len, exponent)
     with_exponent = (
         F.when(_is_zero(digits), F.lit(0).cast(dtype))
-        .when(F.abs(exponent) <= F.lit(_MAX_EXPONENT), n.try_cast(dtype))
-        # A huge negative exponent rounds to zero at any supported scale.
+        .when(bounded.isNotNull(), bounded.try_cast(dtype))
+        # A number that small rounds to zero at any supported scale.
         .when(F.regexp_like(n, F.lit(r"[eE]-[0-9]+$")), F.lit(0).cast(dtype))
     )
     value = (
