@@ -2,6 +2,7 @@ import base64
 import gzip
 import json
 import random
+import re
 import textwrap
 import urllib.parse
 
@@ -39,6 +40,38 @@ def test_nested_layers_map_to_the_original_text():
         assert credentials.redact(text, [s[:2] for s in spans(text)]).endswith(" after")
 
 
+def test_finds_among_escapes_are_exact():
+    before, secret, after = "all of this is escaped: ", "password=hunter2hunter2", " and this is harmless 😀"
+    percent = lambda t: "".join(f"%{b:02X}" for b in t.encode())
+    utf16 = lambda t: "".join(f"\\u{u:04x}" for u in memoryview(t.encode("utf-16-le")).cast("H"))
+    for escape in (percent, utf16, lambda t: percent(percent(t)), lambda t: percent(utf16(t))):
+        text = "é " + escape(before) + escape(secret) + escape(after)
+        found = spans(text)
+        assert [text[a:b] for a, b, _ in found] == [escape(secret)]
+        assert credentials.redact(text, [s[:2] for s in found]) == "é " + escape(before) + "[secret]" + escape(after)
+
+
+def test_open_secrets_equal_plain_patterns():
+    # The stated patterns as they are; every match counts that is long enough.
+    plain = (
+        (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        (r"AKIA[A-Z0-9]+", 0, 20),
+        (r"[0-9a-f]+", 0, 24),
+    )
+    rng = random.Random(4)
+    parts = ["password", "PASSWD", "api_key", "ApiKey", "token", "secret", "ſecret", "=", ":", " ", '"', "'", "abc", "x1", "AKIA", "ABCDEFGH12", "0a" * 6, "f" * 23, "é", "\n", "-"]
+    n = 0
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 25)))
+        wanted = []
+        for kind, (pattern, group, least) in enumerate(plain):
+            found = re.finditer(pattern, text, re.ASCII | (re.I if kind == 0 else 0))
+            wanted += [(m.start(), m.end(), kind) for m in found if len(m[group]) >= least]
+        assert credentials.find_secrets(text)[0] == sorted(wanted), text
+        n += len(wanted)
+    assert n > 1000
+
+
 def test_every_place_of_a_repeated_encoded_secret():
     for layer in (base64.b64encode(b"password=hunter2hunter2"), base64.b64encode(gzip.compress(b"token: hunter2hunter2"))):
         layer = layer.decode()

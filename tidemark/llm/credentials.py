@@ -107,10 +107,11 @@ def _unescape_percent(run: bytes) -> bytes:
 
 
 def _unescape_unicode(run: bytes) -> bytes:
-    return bytes.fromhex(run.replace(b"\\u", b"").decode()).decode("utf-16-be", "replace").encode("ascii", "replace")
+    units = np.frombuffer(bytes.fromhex(run.replace(b"\\u", b"").decode()), ">u2")
+    return np.where(units < 128, units, ord("?")).astype(np.uint8).tobytes()
 
 
-# Runs of escapes, a mark they all have, the length of one escape, and what a run stands for.
+# Runs of escapes, a mark they all have, the length of one escape, and what a run stands for: one byte for each escape.
 _ESCAPES = [
     (re.compile(rb"(?:%[0-9A-Fa-f]{2})++"), b"%", 3, _unescape_percent),
     (re.compile(rb"(?:\\u[0-9A-Fa-f]{4})++"), b"\\u", 6, _unescape_unicode),
@@ -120,7 +121,7 @@ _ESCAPES = [
 
 
 def _unescaped(layer: _Layer, pattern: re.Pattern, mark: bytes, unit: int, decode: Callable[[bytes], bytes]) -> _Layer | None:
-    """The layer with every escape replaced by what it stands for."""
+    """The layer with every escape replaced by the byte it stands for, which comes from where the escape does."""
     data = layer.data
     if data.find(mark) < 0 or not pattern.search(data):
         return None
@@ -137,12 +138,12 @@ def _unescaped(layer: _Layer, pattern: re.Pattern, mark: bytes, unit: int, decod
         return _Layer(_held(pieces()), layer.first, layer.last)
     parts, first, last, at = [], [], [], 0
     for m in pattern.finditer(data):
-        plain = decode(m[0])
-        start, end = layer.origin(m.start(), m.end())
-        parts += [data[at : m.start()], plain]
-        first += [layer.first[at : m.start()], np.full(len(plain), start)]
-        last += [layer.last[at : m.start()], np.full(len(plain), end)]
-        at = m.end()
+        start, end = m.span()
+        each = np.arange(0, end - start, unit)
+        parts += [data[at:start], decode(m[0])]
+        first += [layer.first[at:start], np.minimum.reduceat(layer.first[start:end], each)]
+        last += [layer.last[at:start], np.maximum.reduceat(layer.last[start:end], each)]
+        at = end
     return _Layer(b"".join([*parts, data[at:]]), np.concatenate([*first, layer.first[at:]]), np.concatenate([*last, layer.last[at:]]))
 
 
