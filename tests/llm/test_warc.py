@@ -6,7 +6,7 @@ import zipfile
 
 import pytest
 
-from tidemark.llm import warc
+from tidemark.llm import jobs, warc
 
 
 def records(spark, pages):
@@ -61,5 +61,28 @@ def test_zip_directory_with_comment_prefix_and_zip64():
     locator = struct.pack("<4sIQI", b"PK\x06\x07", 0, start + len(central), 1)
     end = struct.pack("<4sHHHHIIH", b"PK\x05\x06", 0, 0, 0xFFFF, 0xFFFF, 0xFFFFFFFF, 0xFFFFFFFF, 0)
     assert warc.zip_members(io.BytesIO(local + b"hello" + central + end64 + locator + end)) == {"m": (len(local), 5, 0)}
+    data = b"front matter" + local + b"hello" + central + end64 + locator + end
+    assert warc.zip_members(io.BytesIO(data)) == {"m": (12 + len(local), 5, 0)}
     with pytest.raises(warc.ZipFormatError):
         warc.zip_members(io.BytesIO(b"no archive"))
+
+
+def test_records_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_RANGE_BYTES", 2000)
+    monkeypatch.setattr(warc, "_TASK_BYTES", 10_000)
+    pages = [(i, "u", f"{i} " + hashlib.sha256(str(i).encode()).hexdigest() * (i % 5)) for i in range(600)]
+    archives = warc.write_archives(records(spark, pages).coalesce(1), str(tmp_path)).cache()
+    got = warc.read_archives(archives)
+    assert got.rdd.getNumPartitions() > 8
+    assert sorted((int(r.record_id.rpartition(":")[2]), bytes(r.payload).decode()) for r in got.collect()) == [(i, html) for i, _, html in pages]
+
+
+def test_pages_with_odd_ids(spark, tmp_path):
+    rows = [(5, "u", "a"), (-5, "u", "a"), (None, "u", "a"), (None, None, "b"), (None, "u", "b"), (7, "u", None), (None, "u", "c"), (8, "u", "c")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in jobs.archived_pages(spark, str(tmp_path)).collect()]
+    wanted = [
+        (5, 1, "revisit", -5), (-5, 1, "response", None), (None, 1, "revisit", -5), (None, 1, "response", None),
+        (None, 1, "response", None), (7, 0, "response", None), (None, 1, "revisit", 8), (8, 1, "response", None),
+    ]
+    assert sorted(got, key=str) == sorted(wanted, key=str)

@@ -110,16 +110,19 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Packs all pages into web archives, copies as revisits, and lists what the archives hold."""
+    """Packs all pages into web archives, copies as revisits, and lists what the archives hold.
+
+    A page without an id comes back without one; it is the response only to copies that have none either.
+    """
     pages = Tables(spark, tables_dir)("pages")
     records = pages.select(
-        F.concat(F.lit("urn:page:"), F.col("page_id").cast("string")).alias("record_id"),
+        F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
         F.col("page_id").alias("rank"),
         F.col("url").alias("uri"),
         F.col("html").cast("binary").alias("payload"),
     )
     archives = written(warc.write_archives(records, new_workspace(spark, "archives")), "archive-list")
-    page = lambda c: F.regexp_extract(c, r"(\d+)$", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, r"(-?\d*)$", 1).try_cast("long")
     return warc.read_archives(archives).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),

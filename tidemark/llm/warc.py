@@ -14,6 +14,7 @@ import datetime as dt
 import gzip
 import hashlib
 import io
+import math
 import re
 import struct
 import uuid
@@ -26,10 +27,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import written
+
 DATA_MEMBER = "archive/data.warc.gz"
 INDEX_MEMBER = "indexes/index.cdx"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RANGE_BYTES = 8 << 20
+# Records are read in ranges of about this size, and a task gets ranges of about the second size.
+_RANGE_BYTES = 4 << 20
+_TASK_BYTES = 32 << 20
 RECORD_SCHEMA = (
     "record_id string, record_type string, target_uri string, payload_bytes long, "
     "payload_digest string, refers_to string, payload binary"
@@ -83,7 +88,7 @@ def write_archives(records: DataFrame, folder: str, least_bytes: int = 0) -> Dat
 
     Needs ``record_id`` (string), ``rank`` (orders copies), ``uri`` and ``payload`` (binary); null
     texts count as empty. Among equal payloads of at least ``least_bytes`` the one of least
-    rank is a response and the others are revisits of it. Returns ``path`` and ``n_records``.
+    rank is a response and the others are revisits of it; null ranks come last. Returns ``path`` and ``n_records``.
     Every attempt of a task writes a file of its own, and only the paths returned belong to
     the result, so write this table before reading archives: a repeated task then does no harm.
     """
@@ -95,7 +100,7 @@ def write_archives(records: DataFrame, folder: str, least_bytes: int = 0) -> Dat
         "record_id", "rank", F.coalesce("uri", F.lit("")).alias("uri"), F.coalesce("payload", F.lit(b"")).alias("payload")
     ).withColumn("sha1", F.sha1("payload"))
     long_enough = rows.where(F.octet_length("payload") >= least_bytes).select("record_id", "rank", "sha1")
-    first = F.min(F.struct(F.col("rank"), F.col("record_id")))
+    first = F.min(F.struct(F.col("rank").isNull(), F.col("rank"), F.col("record_id")))
     firsts = long_enough.groupBy("sha1").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = (
         long_enough.join(firsts, "sha1").where(F.col("record_id") != F.col("first.record_id"))
@@ -149,12 +154,15 @@ def zip_members(file: io.IOBase) -> dict[str, tuple[int, int, int]]:
         found = file.read(20)
         if found[:4] == b"PK\x06\x07":
             at = struct.unpack_from("<Q", found, 8)[0]
-            file.seek(at)
-            record = file.read(56)
-            if record[:4] != b"PK\x06\x06":
+            # With other data in front, the record lies further on than its locator says, right before it.
+            for directory_end in (at, max(locator - 56, 0)):
+                file.seek(directory_end)
+                record = file.read(56)
+                if record[:4] == b"PK\x06\x06":
+                    break
+            else:
                 raise ZipFormatError("no ZIP64 end of central directory where its locator points")
             length, start = struct.unpack_from("<QQ", record, 40)
-            directory_end = at
     shift = directory_end - length - start
     file.seek(start + shift)
     directory = file.read(length)
@@ -198,8 +206,11 @@ def parse_record(data: bytes) -> tuple:
     return bare("warc-record-id"), fields["warc-type"], fields["warc-target-uri"], len(payload), digest, None, payload
 
 
+_RANGE = pa.schema([("path", pa.string()), *((name, pa.int64()) for name in ("start", "length", "index_start", "index_length"))])
+
+
 def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Consecutive records of each archive in ranges of about 8 MB."""
+    """Consecutive records of each archive in ranges, each with the part of the index that lists them."""
     for batch in batches:
         for path in batch.column(0).to_pylist():
             store, inner = fs.FileSystem.from_uri(path)
@@ -207,18 +218,19 @@ def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 members = zip_members(file)
                 if members[DATA_MEMBER][2] or members[INDEX_MEMBER][2]:
                     raise ZipFormatError(f"members of {path} are compressed, so they can't be read by range")
-                data_at = members[DATA_MEMBER][0]
-                file.seek(members[INDEX_MEMBER][0])
+                data_at, index_at = members[DATA_MEMBER][0], members[INDEX_MEMBER][0]
+                file.seek(index_at)
                 lines = io.BytesIO(file.read(members[INDEX_MEMBER][1]))
             ranges: list[list[int]] = []
-            for at, length, _ in (line.split(b" ", 2) for line in lines):
+            for line in lines:
+                at, length, _ = line.split(b" ", 2)
                 if not ranges or ranges[-1][1] >= _RANGE_BYTES:
-                    ranges.append([data_at + int(at), 0])
+                    ranges.append([data_at + int(at), 0, index_at, 0])
                 ranges[-1][1] += int(length)
-            yield pa.RecordBatch.from_pydict(
-                {"path": [path] * len(ranges), "start": [r[0] for r in ranges], "length": [r[1] for r in ranges]},
-                schema=pa.schema([("path", pa.string()), ("start", pa.int64()), ("length", pa.int64())]),
-            )
+                ranges[-1][3] += len(line)
+                index_at += len(line)
+            columns = [pa.array([path] * len(ranges), pa.string()), *(pa.array([r[i] for r in ranges], pa.int64()) for i in range(4))]
+            yield pa.RecordBatch.from_arrays(columns, schema=_RANGE)
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,30 +238,38 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [(n, pa.string()) for n in ("record_id", "record_type", "target_uri")]
         + [("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.string()), ("payload", pa.binary())]
     )
+    as_batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
     for batch in batches:
-        for path, start, length in zip(*(c.to_pylist() for c in batch.columns)):
+        for path, start, length, index_start, index_length in zip(*(c.to_pylist() for c in batch.columns)):
             store, inner = fs.FileSystem.from_uri(path)
             with store.open_input_file(inner) as file:
+                file.seek(index_start)
+                index = io.BytesIO(file.read(index_length))
                 file.seek(start)
-                data = file.read(length)
-            rows, held = [], 0
-            while data:
-                member = zlib.decompressobj(31)
-                rows.append(parse_record(member.decompress(data)))
-                data = member.unused_data
+                data = memoryview(file.read(length))
+            rows, held, at = [], 0, 0
+            for line in index:
+                size = int(line.split(b" ", 2)[1])
+                rows.append(parse_record(zlib.decompress(data[at : at + size], 31)))
+                at += size
                 held += rows[-1][3]
                 if held >= _RANGE_BYTES:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                    yield as_batch(rows)
                     rows, held = [], 0
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                yield as_batch(rows)
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """Every record of the archives named by column ``path``, as RECORD_SCHEMA.
 
     Digests and sizes of responses are those of the payload read; a revisit has those of
-    its own headers and a null payload. No archives, or empty ones, give no rows.
+    its own headers and a null payload. No archives, or empty ones, give no rows. The
+    directories and indexes are read at once, and the number of tasks that read the
+    records follows from the bytes they list.
     """
-    ranges = archives.select("path").mapInArrow(_ranges, "path string, start long, length long")
-    return ranges.repartition("path", "start").mapInArrow(_records, RECORD_SCHEMA)
+    ranges = archives.select("path").mapInArrow(_ranges, "path string, start long, length long, index_start long, index_length long")
+    ranges = written(ranges, "archive-ranges")
+    found = ranges.agg(F.count("*").alias("n"), F.coalesce(F.sum("length"), F.lit(0)).alias("size")).first()
+    at_once = min(found["n"], ranges.sparkSession.sparkContext.defaultParallelism)
+    return ranges.repartition(max(math.ceil(found["size"] / _TASK_BYTES), at_once, 1)).mapInArrow(_records, RECORD_SCHEMA)
