@@ -27,7 +27,7 @@ def brute_force(texts, items, size):
     return out
 
 
-@pytest.mark.parametrize("size", [4, 10])
+@pytest.mark.parametrize("size", [1, 4, 10])
 def test_hits_equal_brute_force(spark, size):
     base = random_texts(40, 80)
     items = [(i, t) for i, t in enumerate(base[:12])] + [(50, "one"), (51, "Two, WORDS!"), (52, None), (53, " - "), (54, base[3]), (55, "x x x x")]
@@ -46,3 +46,10 @@ def test_empty_tables(spark):
     item = spark.createDataFrame([(1, "some text")], "item_id long, text string")
     assert decontaminate.contamination(none.toDF("doc_id", "text"), item).count() == 0
     assert [r.n_hit for r in decontaminate.contamination(docs, item).collect()] == [2, 2]
+
+
+def test_documents_without_id(spark):
+    docs = spark.createDataFrame([(None, "one two three four"), (None, "two three"), (None, None), (3, "two three")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "two three"), (None, "four")], "item_id string, text string")
+    got = sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in decontaminate.contamination(docs, items).collect())
+    assert got == [(0, 0, 0, []), (0, 2, 2, ["a"]), (0, 4, 3, ["a"]), (3, 2, 2, ["a"])]

@@ -55,10 +55,10 @@ def _windows(items: DataFrame, window_words: int) -> DataFrame:
     return chosen.mapInArrow(run, "item_id string, window array<string>, shingles array<long>")
 
 
-def _shingles_seen(docs: DataFrame, wanted: bytes, widths: list[int], context: int) -> DataFrame:
+def _shingles_seen(docs: DataFrame, wanted: bytes, widths: list[int], context: int | None = None) -> DataFrame:
     """Occurrences of filtered shingles in each document.
 
-    With ``context`` 0: ``shingle`` and ``n``, its count in a batch of documents. Else one row
+    Without ``context``: ``shingle`` and ``n``, its count in a batch of documents. Else one row
     per document: ``doc_id``, ``part`` (key of the text), ``n_words`` and ``found``, where each
     occurrence carries up to ``context`` words before and after the shingle's first word.
     """
@@ -76,7 +76,7 @@ def _shingles_seen(docs: DataFrame, wanted: bytes, widths: list[int], context: i
                 for width in widths:
                     keys = joined_keys(own, width)
                     at = np.flatnonzero(in_filter(keys, table))
-                    if not context:
+                    if context is None:
                         all_keys.append(keys[at])
                         continue
                     for key, i in zip(keys[at].view(np.int64).tolist(), at.tolist()):
@@ -86,7 +86,7 @@ def _shingles_seen(docs: DataFrame, wanted: bytes, widths: list[int], context: i
                 found.append(hits)
                 n_words.append(len(words))
                 parts.append(int(np.bitwise_xor.reduce(own * np.arange(1, 2 * len(own), 2, dtype=np.uint64), initial=np.uint64(0)).view(np.int64)))
-            if context:
+            if context is not None:
                 columns = [batch.column(0), pa.array(parts, pa.int64()), pa.array(n_words, pa.int64()), pa.array(found, pa.list_(found_type))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "n_words", "found"])
             elif all_keys:
@@ -95,7 +95,7 @@ def _shingles_seen(docs: DataFrame, wanted: bytes, widths: list[int], context: i
 
     schema = (
         "doc_id long, part long, n_words long, found array<struct<shingle:long,at:int,before:int,words:array<string>>>"
-        if context
+        if context is not None
         else "shingle long, n long"
     )
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
@@ -108,13 +108,14 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) ->
     an item, or the whole item where it is shorter. Returns one row per row of ``docs``:
     ``doc_id``, ``n_words``, ``n_hit`` and ``items`` (sorted distinct ids as strings). Texts
     without words, null ones included, and items without words match nothing. Empty
-    tables are allowed on either side, and other columns are ignored.
+    tables are allowed on either side, and other columns are ignored. Documents without
+    an id are judged like all others.
     """
     windows = written(_windows(items, window_words), "benchmark-windows")
     texts = windows.groupBy("window").agg(F.first("shingles").alias("shingles"))
     tokens = texts.select("window", F.posexplode("shingles").alias("offset", "shingle"))
     widths = [r[0] for r in texts.select(F.least(F.size("window"), F.lit(SHINGLE_WORDS))).distinct().collect()]
-    counts = _shingles_seen(docs, key_filter(tokens.select("shingle"), FILTER_BITS), widths, 0).groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = _shingles_seen(docs, key_filter(tokens.select("shingle"), FILTER_BITS), widths).groupBy("shingle").agg(F.sum("n").alias("n"))
     ranked = tokens.join(counts, "shingle", "left").fillna(0, ["n"])
     rarest = F.min(F.struct("n", "shingle", "offset"))
     prefixes = written(ranked.groupBy("window").agg(rarest.alias("r")).where("r.n > 0").select("window", "r.shingle", "r.offset"), "benchmark-prefixes")
@@ -137,8 +138,9 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) ->
         ),
     )["n"]
     named = hits.select("doc_id", "part", "window").distinct().join(windows.select("window", "item_id"), "window")
-    named = named.groupBy("doc_id", "part").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
-    dirty = spans.select("doc_id", "part", covered.cast("long").alias("n_hit")).join(named, ["doc_id", "part"])
-    return seen.select("doc_id", "part", "n_words").join(dirty, ["doc_id", "part"], "left").select(
+    named = named.groupBy(F.col("doc_id").alias("d"), F.col("part").alias("p")).agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+    own = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("part") == F.col("p"))
+    dirty = spans.select("doc_id", "part", covered.cast("long").alias("n_hit")).join(named, own).select("d", "p", "n_hit", "items")
+    return seen.select("doc_id", "part", "n_words").join(dirty, own, "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
