@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import written
+from tidemark.operators.skew import salted_join
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -116,10 +119,13 @@ def judge_urls(
         .groupBy("host")
         .agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("k"))
     )
-    rated = host_reputation(hosts, z, long_suffixes).select("host", "share", "upper")
+    hosts = written(hosts, "hosts")  # each level's estimate reads it
+    rated = host_reputation(hosts, z, long_suffixes).select(F.col("host").alias("rated_host"), "share", "upper")
     own = F.when(F.col("upper") < least_share, "block").otherwise("allow")
     ruled = keyed.withColumn("found", url_rule(F.col("host"), F.col("path"), rules))
-    return ruled.join(rated, "host").select(
+    # One host may have a large part of all pages.
+    judged = salted_join(ruled, rated, ["host"], ["rated_host"], "inner", spread_by=["page_id", "path"], sample_from=keyed.select("host"), side_bound=hosts)
+    return judged.select(
         "page_id",
         "host",
         "path",
