@@ -73,3 +73,13 @@ def test_a_line_in_most_documents_makes_no_large_shard(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_without_id_come_last(spark):
+    passage, other = random_texts(2, 400, seed=9)
+    passage, other = passage[:300], other[:250]
+    rows = [(None, passage), (4, "x" + passage), (None, other), (None, other), (None, None)]
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    size = lambda text: len(text.encode())
+    wanted = [(None, size(passage), size(passage)), (4, size(passage) + 1, 0), (None, size(other), 0), (None, size(other), 0), (None, 0, 0)]
+    assert sorted(((r.doc_id, r.n_bytes, r.n_removed) for r in got), key=str) == sorted(wanted, key=str)

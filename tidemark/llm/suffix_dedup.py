@@ -20,16 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.bit_tables import in_filter, key_filter
 from tidemark.llm.components import written
 
 _GRAM = 32
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 20
-# Places are looked up in a bit table of this size, whatever the size of the corpus.
-_FILTER_BITS = 1 << 26
-# Stands for any start of a document, so that documents without wanted places are passed over.
-_ANY = -1
+# Documents without an id come after all others, at numbers from here on.
+_UNNAMED = 1 << 62
 _SHARD_BYTES = 4 << 20
 # An anchor with more unlike places than this is no shard of its own.
 _MOST_PLACES = 1 << 14
@@ -290,25 +287,20 @@ def _single_strings(places: list[tuple[int, int, int, bytes]], length: int) -> l
     return [(*key, *here, None, None) for key, here in first.items()] + known
 
 
-def _shared_strings(docs: DataFrame, wanted: bytes, crowded: np.ndarray, length: int) -> DataFrame:
-    """Repeats among the places in the filter: ``doc_id``, ``start``, ``end``. Strings of ``crowded`` anchors are compared one by one."""
+def _shared_strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """Repeats among ``places``: ``doc_id``, ``start``, ``end``. Strings of crowded anchors are compared one by one."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors, table = Anchors(length), np.frombuffer(wanted, np.uint8)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                own = np.array(batch.column(0), np.int64)
-                batch = batch.filter(pa.array(in_filter(_place_key(own, np.full(len(own), _ANY)), table)))
-                texts = dict(zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()))
-                document, place = _all_places(batch, anchors)
-                own = np.flatnonzero(in_filter(_place_key(document, place[:, 2]), table))
-                rows = zip(document[own].tolist(), place[own, 2].tolist(), place[own, 3].tolist())
-                covered = [texts[d][s : s + n + length - 1] for d, s, n in rows]
-                places = list(zip(place[own, 0].view(np.int64).tolist(), document[own].tolist(), place[own, 2].tolist(), covered))
-                apart = np.isin(place[own, 0].view(np.int64), crowded).tolist()
-                out = [(anchor, 0, d, s, None, text) for (anchor, d, s, text), single in zip(places, apart) if not single]
-                out += _single_strings([p for p, single in zip(places, apart) if single], length)
+                found = batch.column(2)
+                source = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy())).tolist()
+                texts, documents = batch.column(1).cast(pa.binary()).to_pylist(), batch.column(0).to_pylist()
+                together, single = [], []
+                for i, anchor, start, end, crowded in zip(source, *(c.to_pylist() for c in found.flatten().flatten())):
+                    (single if crowded else together).append((anchor, documents[i], start, texts[i][start:end]))
+                out = [(anchor, 0, d, s, None, text) for anchor, d, s, text in together] + _single_strings(single, length)
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], f.type) for i, f in enumerate(_STRING)], schema=_STRING)
 
     def spans(out: list[tuple[int, int, int]]) -> pa.RecordBatch:
@@ -346,8 +338,10 @@ def _shared_strings(docs: DataFrame, wanted: bytes, crowded: np.ndarray, length:
         if held:
             yield shard(held)
 
-    places = docs.mapInArrow(pick, "anchor long, string long, doc_id long, start long, end long, text binary")
-    ordered = places.repartition("anchor", "string").sortWithinPartitions("anchor", "string", "doc_id", "start")
+    wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "start", "end", "crowded")).alias("places"))
+    strings = docs.join(wanted, "doc_id").select("doc_id", "text", "places")
+    strings = strings.mapInArrow(pick, "anchor long, string long, doc_id long, start long, end long, text binary")
+    ordered = strings.repartition("anchor", "string").sortWithinPartitions("anchor", "string", "doc_id", "start")
     return ordered.mapInArrow(compare, "doc_id long, start long, end long")
 
 
@@ -357,28 +351,22 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Earlier means in a document of smaller ``doc_id``, or before in the same document; strings never go
     across documents, and all are judged on the texts as given. Returns ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` and ``kept`` (binary) of every row. Null texts are empty. Rows that repeat
-    a ``doc_id`` with the same text count as one document.
+    a ``doc_id`` with the same text count as one document. Documents without an id come after all others,
+    in the order of a hash of their text.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    unnamed = F.xxhash64(F.col("text").cast("string")).bitwiseAND(F.lit(_UNNAMED - 1)) + F.lit(_UNNAMED)
+    named = docs.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("key"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = named.select(F.col("key").alias("doc_id"), "text")
+    # Equal places of one batch are joined already, so that few rows share an anchor and a cover.
     alike = Window.partitionBy("anchor", "cover").orderBy("doc_id", "start")
-    shared = Window.partitionBy("anchor")
     placed = _places(rows, length).withColumn("repeats", F.col("repeats") | (F.rank().over(alike) > 1))
-    many = F.count_if(~F.col("repeats")).over(shared) > _MOST_PLACES
-    unlike = F.min("cover").over(shared) != F.max("cover").over(shared)
-    placed = placed.withColumns({"unlike": unlike, "crowded": F.when(many, F.col("anchor"))}).where("repeats or unlike")
-    placed = written(placed.select("doc_id", "start", "end", "repeats", "crowded"), "repeated-places")
-    crowded = placed.where("crowded is not null").select("crowded").distinct().toArrow().column(0).to_numpy()
-
-    def place_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, starts = np.array(batch.column(0)), np.array(batch.column(1))
-            keys = np.concatenate([_place_key(own, starts), _place_key(own, np.full(len(own), _ANY))])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
-
-    keys = placed.where("not repeats").select("doc_id", "start").mapInArrow(place_keys, "key long")
-    strings = _shared_strings(rows, key_filter(keys, _FILTER_BITS), crowded, length)
+    placed = written(placed.select("anchor", "doc_id", "start", "end", "repeats"), "text-places")
+    unlike = placed.where("not repeats")
+    shared = unlike.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    unlike = unlike.join(shared, "anchor").select("anchor", "doc_id", "start", "end", (F.col("n") > _MOST_PLACES).alias("crowded"))
+    strings = _shared_strings(rows, unlike, length)
     spans = placed.where("repeats").select("doc_id", "start", "end").union(strings)
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = spans.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -395,4 +383,4 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             columns = [pa.array([o[i] for o in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return named.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
