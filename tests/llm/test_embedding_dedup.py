@@ -50,3 +50,31 @@ def test_cells_come_nearest_first():
     cells = embedding_dedup.visited_cells(first, second, 0.8)
     sums = (first[:, None] + second).ravel()
     assert sorted(cells) == np.flatnonzero(sums <= 0.8).tolist() and (np.diff(sums[cells]) >= 0).all()
+
+
+def test_differences_in_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 0.5)
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(400, 32))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    change = np.zeros((400, 32))
+    change[:, :4] = rng.normal(size=(400, 4))
+    change *= 0.35 / np.linalg.norm(change, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 1, 0) for i, v in enumerate(np.concatenate([base, base + change]).astype(np.float32))]
+    wanted, links = brute_force(rows, 0.93)
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(links) > 200 and sum(got.values()) >= 0.98 * 2 * len(links)
+    assert all(got[i] <= wanted[i][0] for i in got)
+
+
+def test_grid_fits_table_and_links():
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(3000, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    links = points[:300] + np.eye(8)[0] * rng.normal(size=(300, 1)) * 0.2
+    n_words = []
+    for n_rows in (100, 100_000, 10_000_000):
+        books, reach = embedding_dedup.fit_grid(points, points[:300], links, n_rows, 0.001, 0.99)
+        assert (embedding_dedup.needed_reach(points[:300], links, books) <= reach).mean() >= 0.99
+        n_words.append(len(books[0]))
+    assert n_words == sorted(n_words) and n_words[0] <= 2 and n_words[2] > 4

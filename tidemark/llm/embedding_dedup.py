@@ -3,7 +3,8 @@
 Vectors are cut in halves, and each half has a codebook of its own; a pair of codewords is a
 cell of the product grid. A vector lies in its nearest cell and visits other cells nearest
 first, until a neighbour at the least similarity would lie in a cell visited with the wanted
-probability. Vectors that meet in a cell are compared exactly.
+probability. How far that is gets measured: sampled vectors are compared with the whole table, and
+the visits go far enough to find their links. Vectors that meet in a cell are compared exactly.
 
 Equal vectors form a class and count as one. Large cells are cut in blocks that are
 compared pairwise by separate tasks, and each comparison returns counts and a spanning forest
@@ -25,8 +26,11 @@ from tidemark.llm.components import connected_components, written
 
 # The codebooks are fitted on about this many vectors, whatever the table's size.
 SAMPLE_ROWS = 20_000
+# So many of them are compared with all vectors of their label, to measure how far visits must go.
+QUERY_ROWS = 1_000
+# Visiting a cell costs about as much as this many comparisons.
 CELL_ROWS = 200
-MOST_CODEWORDS = 1_000
+MOST_CODEWORDS = 1_024
 
 
 def _units(column: pa.Array, size: int) -> np.ndarray:
@@ -73,6 +77,74 @@ def visited_cells(first: np.ndarray, second: np.ndarray, reach: float) -> np.nda
     return a[rows[order]] * len(second) + b[cols[order]]
 
 
+def _nearest(points: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return _square_distances(points, words).argmin(1)
+
+
+def needed_reach(queries: np.ndarray, links: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How far each query's traversal must go to visit the cell in which its link lies."""
+    half, each = books[0].shape[1], np.arange(len(queries))
+    near = border_distances(queries[:, :half], books[0]), border_distances(queries[:, half:], books[1])
+    return near[0][each, _nearest(links[:, :half], books[0])] + near[1][each, _nearest(links[:, half:], books[1])]
+
+
+def fit_grid(
+    points: np.ndarray, queries: np.ndarray, links: np.ndarray, n_rows: int, least_reach: float, recall: float
+) -> tuple[tuple[np.ndarray, np.ndarray], float]:
+    """Codebooks and reach that find the share ``recall`` of ``links`` at the least cost for ``n_rows`` vectors of one label.
+
+    Finer grids leave fewer vectors to compare in a cell but more cells to visit; both are
+    counted on some of the points.
+    """
+    half = points.shape[1] // 2
+    best, n_words = None, 1
+    while n_words <= MOST_CODEWORDS and n_words <= len(points):
+        books = fit_codebook(points[:, :half], n_words), fit_codebook(points[:, half:], n_words)
+        reach = max(least_reach, float(np.quantile(needed_reach(queries, links, books), recall)) * (1 + 1e-9) if len(links) else 0)
+        homes = _nearest(points[:, :half], books[0]) * len(books[1]) + _nearest(points[:, half:], books[1])
+        share = np.bincount(homes, minlength=len(books[0]) * len(books[1])) / len(points)
+        some = points[:500]
+        near = border_distances(some[:, :half], books[0]), border_distances(some[:, half:], books[1])
+        cells = [visited_cells(a, b, reach) for a, b in zip(*near)]
+        cost = sum(len(c) * CELL_ROWS + share[c].sum() * n_rows for c in cells) / len(some)
+        if best is None or cost < best[0]:
+            best = cost, books, reach
+        elif cost > 2 * best[0]:
+            break
+        n_words *= 2
+    return best[1:]
+
+
+def _farthest_links(classes: DataFrame, sample: pa.Table, size: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sampled vectors that have links, and the least similar link of each in the whole table."""
+    chosen = sample.slice(0, QUERY_ROWS)
+    queries, ids, labels = _units(chosen.column("embedding").combine_chunks(), size), chosen.column("id").to_numpy(), np.array(chosen.column("label"))
+    of_label = {label: np.flatnonzero(labels == label) for label in set(labels.tolist())}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 4096):
+                batch = whole.slice(at, 4096)
+                units, own, names = _units(batch.column(2), size), batch.column(1).to_numpy(), np.array(batch.column(0))
+                out = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
+                for label in set(names.tolist()) & of_label.keys():
+                    rows, asked = np.flatnonzero(names == label), of_label[label]
+                    cosine = units[rows] @ queries[asked].T
+                    cosine[(cosine < least) | (own[rows][:, None] == ids[asked])] = np.inf
+                    far = cosine.argmin(0)
+                    value = cosine[far, np.arange(len(asked))]
+                    out.append((asked[value < np.inf], value[value < np.inf], rows[far[value < np.inf]]))
+                query, value, row = (np.concatenate(o) for o in zip(*out))
+                yield pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(value), batch.column(2).take(pa.array(row))], ["query", "cosine", "vector"])
+
+    rows = classes.where(F.size("embedding") == size).select("label", "id", "embedding")
+    found = rows.mapInArrow(run, "query long, cosine double, vector array<double>")
+    found = found.groupBy("query").agg(F.min(F.struct("cosine", "vector"))["vector"].alias("vector")).toArrow()
+    if not found.num_rows:
+        return queries[:0], queries[:0]
+    return queries[found.column("query").to_numpy()], _units(found.column("vector").combine_chunks(), size)
+
+
 def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smallest id reachable over the links of a block, for the ids of both sides."""
     top = np.iinfo(np.int64).max
@@ -132,8 +204,9 @@ def near_duplicates(
     and their cosine is at least ``least_similarity``. Vectors of other lengths never link, nor do
     those without a label, without length, or with null or non-finite parts. ``component_id`` is
     the smallest id reachable over links and ``kept`` marks the vector that has it. ``target_recall``
-    is the wanted share of links at the least similarity, for differences without a preferred
-    direction; closer pairs are found with a greater probability.
+    is the wanted share of links at the least similarity, both for differences without a preferred
+    direction and among the farthest links of QUERY_ROWS sampled vectors; closer pairs are found with
+    a greater probability.
     """
     part = F.col("embedding")
     sound = F.forall(part, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(part, lambda x: x != 0)
@@ -141,19 +214,21 @@ def near_duplicates(
     valid = rows.where(sound & F.col("label").isNotNull())
     classes = written(valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes")
 
-    sizes = {r["size"]: r["n"] for r in classes.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n")).collect()}
-    main = max(sizes, key=lambda s: (sizes[s], s), default=0)
+    groups = classes.groupBy("label", F.size("embedding").alias("size")).agg(F.count("*").alias("n"))
+    sizes = {r["size"]: (r["n"], r["most"]) for r in groups.groupBy("size").agg(F.sum("n").alias("n"), F.max("n").alias("most")).collect()}
+    main = max(sizes, key=lambda s: (sizes[s][0], s), default=0)
     half = main // 2
+    # Along the normal of a border, a random difference of length r has the deviation r / sqrt(dimensions).
+    reach = NormalDist().inv_cdf(target_recall) ** 2 * 2 * (1 - least_similarity) / max(main, 1)
     books = (np.zeros((1, half)), np.zeros((1, main - half)))
     if main > 1:
-        draw = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003.0
-        sample = classes.where((F.size("embedding") == main) & (draw < min(1.0, SAMPLE_ROWS / sizes[main]))).select("embedding").toArrow()
+        draw = F.pmod(F.xxhash64("id"), F.lit(1_000_003))
+        sample = classes.where((F.size("embedding") == main) & (draw / 1_000_003.0 < min(1.0, SAMPLE_ROWS / sizes[main][0])))
+        sample = sample.select("label", "id", "embedding").orderBy(draw, "id").toArrow()
         if sample.num_rows:
-            points = _units(sample.column(0).combine_chunks(), main)
-            n_words = min(max(round(math.sqrt(sizes[main] / CELL_ROWS)), 2), MOST_CODEWORDS)
-            books = fit_codebook(points[:, :half], n_words), fit_codebook(points[:, half:], n_words)
-    # Along the normal of a border, a random difference of length r has the deviation r / sqrt(dimensions).
-    reach = NormalDist().inv_cdf(target_recall) ** 2 * 2 * (1 - least_similarity) / max(main, 1)
+            links = _farthest_links(classes, sample, main, least_similarity)
+            points = _units(sample.column("embedding").combine_chunks(), main)
+            books, reach = fit_grid(points, *links, sizes[main][1], reach, target_recall)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +242,7 @@ def near_duplicates(
                     near = border_distances(units[:, :half], books[0]), border_distances(units[:, half:], books[1])
                     for i, first, second in zip(indexed.tolist(), *near):
                         cells[i] = visited_cells(first, second, reach)
-                    homes[indexed] = _square_distances(units[:, :half], books[0]).argmin(1) * len(books[1]) + _square_distances(units[:, half:], books[1]).argmin(1)
+                    homes[indexed] = _nearest(units[:, :half], books[0]) * len(books[1]) + _nearest(units[:, half:], books[1])
                 source = np.concatenate([np.arange(len(cells)), np.repeat(np.arange(len(cells)), [len(c) for c in cells])])
                 out = table.take(source)
                 out = out.append_column("cell", pa.array(np.concatenate([homes, *cells])))
