@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tests.llm.rows import ODD_TEXTS, random_texts
 from tidemark.llm import suffix_dedup
@@ -53,7 +54,8 @@ def test_cuts_equal_brute_force(spark, monkeypatch):
     assert sum(0 < b < a for a, b, _, _ in wanted) > 40
 
 
-def test_a_line_in_most_documents_makes_no_large_shard(spark, monkeypatch):
+@pytest.mark.parametrize("sample", [0.01, 1.0])
+def test_a_line_in_most_documents_makes_no_large_shard(spark, monkeypatch, sample):
     whole = suffix_dedup.repeated_starts
 
     def bounded(texts, order, length):
@@ -63,6 +65,7 @@ def test_a_line_in_most_documents_makes_no_large_shard(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "repeated_starts", bounded)
     monkeypatch.setattr(suffix_dedup, "_SHARD_BYTES", 3000)
     monkeypatch.setattr(suffix_dedup, "_MOST_PLACES", 20, raising=False)
+    monkeypatch.setattr(suffix_dedup, "_SAMPLE", sample)
     line = random_texts(1, 400, seed=6)[0][:150]
     around = random_texts(300, 30, seed=7)
     texts = [f"{a[-40:]}{line}{b[:40]}" for a, b in zip(around, [*around[150:], *around[:150]])] + [a[-3:] + line for a in around[:50]]

@@ -30,6 +30,10 @@ _UNNAMED = 1 << 62
 _SHARD_BYTES = 4 << 20
 # An anchor with more unlike places than this is no shard of its own.
 _MOST_PLACES = 1 << 14
+# Such anchors are looked for in this share of all documents, so that their places can be spread over many tasks. The
+# list is at most this long; what it leaves out is still found, by a count in one task.
+_SAMPLE = 0.01
+_MOST_CROWDED = 10_000
 # Bytes, and 0 for the end of a text.
 _LETTERS = 257
 
@@ -264,6 +268,13 @@ def _places(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "anchor long, cover long, doc_id long, start long, end long, repeats boolean")
 
 
+def _crowded(docs: DataFrame, length: int) -> DataFrame:
+    """Each ``anchor`` that very many unlike places share, as far as a sample of documents shows."""
+    places = _places(docs.sample(_SAMPLE, seed=1), length).where("not repeats").groupBy("anchor").agg(F.count("*").alias("n"))
+    found = places.where(F.col("n") > max(1, _MOST_PLACES * _SAMPLE)).orderBy(F.desc("n"), "anchor").limit(_MOST_CROWDED)
+    return found.select("anchor", F.lit(True).alias("crowded"))
+
+
 _STRING = pa.schema([("anchor", pa.int64()), ("string", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("text", pa.binary())])
 
 
@@ -358,12 +369,17 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     named = docs.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("key"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = named.select(F.col("key").alias("doc_id"), "text")
     # Equal places of one batch are joined already, so that few rows share an anchor and a cover.
-    alike = Window.partitionBy("anchor", "cover").orderBy("doc_id", "start")
-    placed = _places(rows, length).withColumn("repeats", F.col("repeats") | (F.rank().over(alike) > 1))
-    placed = written(placed.select("anchor", "doc_id", "start", "end", "repeats"), "text-places")
-    unlike = placed.where("not repeats")
-    shared = unlike.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    unlike = unlike.join(shared, "anchor").select("anchor", "doc_id", "start", "end", (F.col("n") > _MOST_PLACES).alias("crowded"))
+    placed = _places(rows, length).join(F.broadcast(_crowded(rows, length)), "anchor", "left")
+    placed = placed.withColumn("salt", F.when(F.col("crowded"), F.xxhash64("cover"))).repartition("anchor", "salt")
+    alike = Window.partitionBy("anchor", "salt", "cover").orderBy("doc_id", "start")
+    shared = Window.partitionBy("anchor", "salt")
+    placed = placed.withColumn("repeats", F.col("repeats") | (F.rank().over(alike) > 1))
+    known = F.col("salt").isNotNull()
+    unlike = known | (F.min("cover").over(shared) != F.max("cover").over(shared))
+    crowded = known | (F.count_if(~F.col("repeats")).over(shared) > _MOST_PLACES)
+    placed = placed.withColumns({"unlike": unlike, "crowded": crowded}).where("repeats or unlike")
+    placed = written(placed.select("anchor", "doc_id", "start", "end", "repeats", "crowded"), "repeated-places")
+    unlike = placed.where("not repeats").select("anchor", "doc_id", "start", "end", "crowded")
     strings = _shared_strings(rows, unlike, length)
     spans = placed.where("repeats").select("doc_id", "start", "end").union(strings)
     spans = spans.groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
