@@ -83,3 +83,26 @@ def test_against_brute_force(spark, exp, act):
     b = brute(expected, actual)
     assert (s["matched"], s["missing"], s["orphans"], s["duplicate_keys"], s["mismatches"]) == (
         b["matched"], b["missing"], b["orphans"], b["dups"], b["mismatches"])
+
+
+def test_one_shuffle_numbers_and_pairs(spark):
+    _, paired, _ = run(spark, [("f", 1, "A", 1)], [(1, "A", 1)])
+    plan = paired._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_hot_keys_pair_like_others(spark, monkeypatch):
+    expected = [("f", i, k, i % 3) for i, k in enumerate(["a", None, "b", "a", None, "a"])]
+    actual = [(i, k, i % 2) for i, k in enumerate([None, "a", "a", "c", None, None])]
+    plain = sorted(map(str, run(spark, expected, actual)[1].collect()))
+    monkeypatch.setattr(D, "hot_keys", lambda *_, **__: [("a",), (None,)])
+    assert sorted(map(str, run(spark, expected, actual)[1].collect())) == plain
+
+
+def test_repeated_loads_equal_the_duplicate_keys(spark):
+    expected = [("f", 1, "a", 1), ("f", 2, "b", 1), ("f", 3, None, 1)]
+    actual = [(1, "a", 1), (2, "a", 1), (3, "b", 1), (4, "c", 1), (5, "c", 1), (6, None, 1), (7, None, 1)]
+    _, paired, counts = run(spark, expected, actual)
+    columns = ["k", "expected_count", "actual_count"]
+    got = {tuple(r) for r in D.repeated_loads(paired, ["k"]).select(columns).collect()}
+    assert got == {tuple(r) for r in counts.where("is_duplicate").select(columns).collect()} == {("a", 1, 2), (None, 1, 2)}

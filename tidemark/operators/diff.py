@@ -7,9 +7,9 @@ rows, and the key is a duplicate only when ``a > e > 0``. NULL keys match each
 other and text compares case-sensitively. Compared cells are equal when they
 are null-safe equal; decimals compare by value.
 
-The pairing is one full outer join on (key, occurrence). Only rows of repeated keys are
-sorted to get their numbers, by :func:`tidemark.operators.ordinals.occurrences`, so neither
-a hot key nor the NULL key ends up in a single task.
+Both sides are shuffled once by key, then numbered and paired in place. A key with a large share of
+the rows (the NULL key, say) is numbered by :func:`tidemark.operators.ordinals.occurrences` and paired by
+(key, occurrence) instead, so it does not end up in a single task.
 """
 
 from __future__ import annotations
@@ -20,10 +20,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tidemark.functions.render import render_key, render_value
 from tidemark.operators.ordinals import occurrences
 from tidemark.operators.rows import side_by_side
+from tidemark.operators.skew import hot_keys, key_matches
+from tidemark.session import checkpoint_root
+
+# A key with more than this share of all rows is spread over many tasks.
+HOT_SHARE = 0.005
 
 
 @dataclass(frozen=True)
@@ -68,10 +74,13 @@ def _with_pairing(counts: DataFrame) -> DataFrame:
     )
 
 
-def paired_key_counts(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same as :func:`key_counts`, from rows that are paired already."""
-    return _with_pairing(paired.groupBy(*keys).agg(
-        F.count_if("__e").alias("expected_count"), F.count_if("__a").alias("actual_count")))
+def repeated_loads(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The duplicate keys of :func:`key_counts`, from paired rows: one row per key with both counts.
+
+    The actual rows beyond a key's expected ones tell both counts, so only they are grouped."""
+    beyond = paired.where(~F.col("__e")).groupBy(*keys).agg(
+        (F.min("_occ") - 1).alias("expected_count"), F.max("_occ").alias("actual_count"))
+    return beyond.where(F.col("expected_count") > 0).withColumn("is_duplicate", F.lit(True))
 
 
 def pair_rows(expected: DataFrame, actual: DataFrame, spec: DiffSpec, expected_is_cheap: bool = False) -> DataFrame:
@@ -80,39 +89,47 @@ def pair_rows(expected: DataFrame, actual: DataFrame, spec: DiffSpec, expected_i
     Columns: the keys, ``_occ``, ``__e`` / ``__a`` presence flags, expected and
     actual carry columns, and ``e__<col>`` / ``a__<col>`` for compared columns.
     """
-    e_cols = list(dict.fromkeys([*spec.keys, *spec.expected_carry, *spec.compared, *spec.expected_order]))
-    a_cols = list(dict.fromkeys([*spec.keys, *spec.actual_carry, *spec.compared, *spec.actual_order]))
+    keys = list(spec.keys)
+    e_cols = list(dict.fromkeys([*keys, *spec.expected_carry, *spec.compared, *spec.expected_order]))
+    a_cols = list(dict.fromkeys([*keys, *spec.actual_carry, *spec.compared, *spec.actual_order]))
+    e = expected.select(*e_cols)
     # Expected rows are usually a mapping (expensive: materialise once); actual rows are a table.
-    e = occurrences(expected.select(*e_cols), spec.keys, spec.expected_order, materialize=not expected_is_cheap, mostly_single=True)
-    a = occurrences(actual.select(*a_cols), spec.keys, spec.actual_order, materialize=False, mostly_single=True)
-    e = e.select(
-        *[F.col(k).alias(f"__ek_{k}") for k in spec.keys],
-        F.col("_occ").alias("__eocc"),
-        *[F.col(c) for c in spec.expected_carry],
-        *[F.col(c).alias(f"e__{c}") for c in spec.compared],
-        F.lit(True).alias("__e"),
-    )
-    a = a.select(
-        *[F.col(k).alias(f"__ak_{k}") for k in spec.keys],
-        F.col("_occ").alias("__aocc"),
-        *[F.col(c) for c in spec.actual_carry],
-        *[F.col(c).alias(f"a__{c}") for c in spec.compared],
-        F.lit(True).alias("__a"),
-    )
-    cond = _null_safe(e, a, [(f"__ek_{k}", f"__ak_{k}") for k in spec.keys]) & (e["__eocc"] == a["__aocc"])
-    joined = e.join(a, cond, "full_outer")
-    return joined.select(
-        *[F.coalesce(F.col(f"__ek_{k}"), F.col(f"__ak_{k}")).alias(k) for k in spec.keys],
-        F.coalesce(F.col("__eocc"), F.col("__aocc")).alias("_occ"),
-        F.coalesce(F.col("__e"), F.lit(False)).alias("__e"),
-        F.coalesce(F.col("__a"), F.lit(False)).alias("__a"),
-        *[F.col(c) for c in spec.expected_carry],
-        *[F.col(c) for c in spec.actual_carry if c not in spec.expected_carry],
-        *[F.col(f"e__{c}") for c in spec.compared],
-        *[F.col(f"a__{c}") for c in spec.compared],
+    if not expected_is_cheap:
+        checkpoint_root(e.sparkSession)
+        e = e.checkpoint(eager=True)
+    rows = e.select(*keys, F.struct(*e_cols).alias("__er")).unionByName(
+        actual.select(*keys, F.struct(*a_cols).alias("__ar")), allowMissingColumns=True)
+    rows = rows.withColumn("__e", F.col("__er").isNotNull())
+    order = [F.col(f"__er.{c}") for c in spec.expected_order] + [F.col(f"__ar.{c}") for c in spec.actual_order]
+    # Rows that tie in order are numbered by a hash of all their values.
+    order.append(F.when(F.col("__e"), F.xxhash64(*[F.col(f"__er.{c}") for c in e_cols]))
+                 .otherwise(F.xxhash64(*[F.col(f"__ar.{c}") for c in a_cols])))
+
+    # One shuffle by key serves the numbering and the pairing. Keys with too many rows for one task go apart.
+    hot = hot_keys(rows, keys, min_share=HOT_SHARE)
+    is_hot = F.coalesce(key_matches(keys, hot), F.lit(False))
+    of_key = Window.partitionBy(*keys, "__e").orderBy(*order)
+    numbered = rows.where(~is_hot).repartition(*keys).withColumn("_occ", F.row_number().over(of_key).cast("bigint"))
+    paired = _paired(numbered, keys)
+    if hot:
+        paired = paired.unionByName(_paired(occurrences(rows.where(is_hot), [*keys, "__e"], order), keys))
+    return paired.select(
+        *keys,
+        "_occ",
+        F.col("__er").isNotNull().alias("__e"),
+        F.col("__ar").isNotNull().alias("__a"),
+        *[F.col(f"__er.{c}").alias(c) for c in spec.expected_carry],
+        *[F.col(f"__ar.{c}").alias(c) for c in spec.actual_carry if c not in spec.expected_carry],
+        *[F.col(f"__er.{c}").alias(f"e__{c}") for c in spec.compared],
+        *[F.col(f"__ar.{c}").alias(f"a__{c}") for c in spec.compared],
     )
 
 
+def _paired(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The expected and the actual row of each key and occurrence side by side; there is one of each at most."""
+    return numbered.groupBy(*keys, "_occ").agg(F.max("__er").alias("__er"), F.max("__ar").alias("__ar"))
+
+
 def key_text(keys: Sequence[str], schema: T.StructType) -> Column:
     return render_key([(k, F.col(k), schema[k].dataType) for k in keys])
 

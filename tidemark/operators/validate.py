@@ -143,7 +143,7 @@ def validate(
     expected = clean_rows(mapped)
     schema = actual.schema
     paired = D.pair_rows(expected, actual, spec, expected_is_cheap=True).checkpoint(eager=True)
-    counts = D.paired_key_counts(paired, spec.keys)
+    counts = D.repeated_loads(paired, spec.keys)
     totals = control_totals(expected, actual, direct_numeric_columns(mapping, contract))
     aggregates = totals.select(
         F.col("check_name").alias("check"),
