@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import types as T
 
-from tidemark.jobs import migrations, reconcile
+from tidemark.jobs import loading, migrations, reconcile
 from tidemark.jobs.loading import merge_rows, newest_versions
 from tidemark.operators.load import refused_rows
 from tidemark.operators.store import TargetTable, write_new_text
@@ -106,3 +106,29 @@ def test_a_double_load_validates_as_duplicates(spark):
     _, summary = targets.load(stage, reg.COMPANIES_TO_PROD)
     found = summary.first()
     assert (found.status, found.matched, found.orphans, found.duplicate_keys) == ("FAIL", 1, 1, 1)
+
+
+def made_up_ledger(spark):
+    """Two versions of one transaction that the ledger holds twice, and a new one; their company and holder."""
+    folder = new_workspace(spark, "test-ledger")
+    row = lambda name, *given: spark.createDataFrame(
+        [tuple(r.get(c) for c in reg.CONTRACTS[name].schema().names) for r in given], reg.CONTRACTS[name].schema())
+    staged = [("T1", "5", "a", 1), ("T1", "7", "b", 1), ("T2", "9", "b", 2)]
+    tables = {
+        "company_target": row("company_target", {"company_id": 1, "isin": "ZX1"}),
+        "holder_target": row("holder_target", {"shareholder_id": 1, "shareholder_name": "Ann Lee"}),
+        "txn_target": row("txn_target", *({"transaction_id": i, "source_transaction_id": "T1"} for i in (3, 4))),
+        "txn_stage": spark.createDataFrame(
+            [(t, "ZX1", "Ann Lee", "ALLOT", units, "2020-01-01", "made up", file, n) for t, units, file, n in staged],
+            "txn_id string, issuer string, holder string, type string, units string, date string, description string,"
+            " _src_file string, _src_row long"),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_refused_transactions_are_mapped_once(spark):
+    refused = loading.unique_source_id_check(spark, made_up_ledger(spark))
+    assert not [f for f in refused.inputFiles() if "txn_stage" in f]
+    assert sorted((r._src_file, r.reason, r.existing_id) for r in refused.collect()) == [("a", "in_target", 3), ("b", "in_target", 3)]
