@@ -132,3 +132,8 @@ def test_refused_transactions_are_mapped_once(spark):
     refused = loading.unique_source_id_check(spark, made_up_ledger(spark))
     assert not [f for f in refused.inputFiles() if "txn_stage" in f]
     assert sorted((r._src_file, r.reason, r.existing_id) for r in refused.collect()) == [("a", "in_target", 3), ("b", "in_target", 3)]
+
+
+def test_preview_compares_the_ledger_once(spark):
+    preview = reconcile.capped_mismatch_preview(spark, made_up_ledger(spark))
+    assert preview.inputFiles() == [] and {r.transaction_id for r in preview.collect()} == {3, 4}

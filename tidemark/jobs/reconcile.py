@@ -110,7 +110,7 @@ def holder_diff_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capped_mismatch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 25 ledger mismatches in a fixed order, with the count of those not shown."""
-    mm = transaction_mismatches(spark, tables_dir)
+    mm = transaction_mismatches(spark, tables_dir).checkpoint()  # read for the preview and for the count
     order = ["key_text", "column_name", "transaction_id"]
     top = mm.orderBy(*order).limit(PREVIEW_LIMIT)
     from pyspark.sql.window import Window
