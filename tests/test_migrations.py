@@ -137,3 +137,8 @@ def test_refused_transactions_are_mapped_once(spark):
 def test_preview_compares_the_ledger_once(spark):
     preview = reconcile.capped_mismatch_preview(spark, made_up_ledger(spark))
     assert preview.inputFiles() == [] and {r.transaction_id for r in preview.collect()} == {3, 4}
+
+
+def test_newest_transactions_replace_double_loads(spark):
+    merged = loading.merge_transaction_extracts(spark, made_up_ledger(spark))
+    assert sorted((r.transaction_id, r.source_transaction_id, int(r.units)) for r in merged.collect()) == [(3, "T1", 7), (5, "T2", 9)]
