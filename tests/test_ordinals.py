@@ -65,3 +65,9 @@ def test_salted_join_without_broadcast(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     plain = sorted((tuple(r) for r in big.join(side, big.k == side.sk, "left").collect()), key=repr)
     assert salted == plain
+
+
+def test_numbered_rows_are_stored_by_column(spark):
+    numbered = positions(spark.createDataFrame([("b",), ("a",), ("c",)], "k string"), ["k"])
+    assert sorted((r["_pos"], r["k"]) for r in numbered.collect()) == [(0, "a"), (1, "b"), (2, "c")]
+    assert numbered.inputFiles()
