@@ -106,3 +106,11 @@ def test_repeated_loads_equal_the_duplicate_keys(spark):
     columns = ["k", "expected_count", "actual_count"]
     got = {tuple(r) for r in D.repeated_loads(paired, ["k"]).select(columns).collect()}
     assert got == {tuple(r) for r in counts.where("is_duplicate").select(columns).collect()} == {("a", 1, 2), (None, 1, 2)}
+
+
+def test_mismatch_counts_equal_listed_mismatches(spark):
+    expected = [("f", 1, "x", 1), ("f", 2, "x", None), ("f", 3, None, 5), ("f", 4, "y", 7), ("f", 5, "z", 8)]
+    actual = [(1, "x", 2), (2, "x", 4), (3, None, 5), (4, "y", None)]
+    _, paired, _ = run(spark, expected, actual)
+    listed = D.mismatches(paired, SPEC, spark.createDataFrame(actual, A_SCHEMA).schema).count()
+    assert [tuple(r) for r in D.mismatch_counts(paired, SPEC).collect()] == [("v", listed)] == [("v", 3)]

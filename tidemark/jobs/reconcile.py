@@ -251,7 +251,8 @@ def column_coverage_transactions(spark: SparkSession, tables_dir: str) -> DataFr
     from tidemark.operators.validate import column_coverage
 
     actual = Tables(spark, tables_dir)("txn_target")
-    return column_coverage(actual, reg.TXN_TARGET, reg.TRANSACTIONS_TO_PROD, transaction_mismatches(spark, tables_dir))
+    paired, spec, _ = _transaction_pairs(spark, tables_dir)
+    return column_coverage(actual, reg.TXN_TARGET, reg.TRANSACTIONS_TO_PROD, D.mismatch_counts(paired, spec))
 
 
 # Reference SQL (DuckDB dialect) stating what render_keys returns.

@@ -25,8 +25,8 @@ from pyspark.sql.window import Window
 from tidemark.functions.render import render_key, render_value
 from tidemark.operators.ordinals import occurrences
 from tidemark.operators.rows import side_by_side
-from tidemark.operators.skew import hot_keys, key_matches
-from tidemark.session import checkpoint_root
+from tidemark.operators.skew import hot_keys, key_matches, sampled
+from tidemark.session import stored
 
 # A key with more than this share of all rows is spread over many tasks.
 HOT_SHARE = 0.005
@@ -95,8 +95,7 @@ def pair_rows(expected: DataFrame, actual: DataFrame, spec: DiffSpec, expected_i
     e = expected.select(*e_cols)
     # Expected rows are usually a mapping (expensive: materialise once); actual rows are a table.
     if not expected_is_cheap:
-        checkpoint_root(e.sparkSession)
-        e = e.checkpoint(eager=True)
+        e = stored(e)
     rows = e.select(*keys, F.struct(*e_cols).alias("__er")).unionByName(
         actual.select(*keys, F.struct(*a_cols).alias("__ar")), allowMissingColumns=True)
     rows = rows.withColumn("__e", F.col("__er").isNotNull())
@@ -106,7 +105,7 @@ def pair_rows(expected: DataFrame, actual: DataFrame, spec: DiffSpec, expected_i
                  .otherwise(F.xxhash64(*[F.col(f"__ar.{c}") for c in a_cols])))
 
     # One shuffle by key serves the numbering and the pairing. Keys with too many rows for one task go apart.
-    hot = hot_keys(rows, keys, min_share=HOT_SHARE)
+    hot = hot_keys(sampled(rows), keys, min_share=HOT_SHARE)
     is_hot = F.coalesce(key_matches(keys, hot), F.lit(False))
     of_key = Window.partitionBy(*keys, "__e").orderBy(*order)
     numbered = rows.where(~is_hot).repartition(*keys).withColumn("_occ", F.row_number().over(of_key).cast("bigint"))
@@ -134,11 +133,22 @@ def key_text(keys: Sequence[str], schema: T.StructType) -> Column:
     return render_key([(k, F.col(k), schema[k].dataType) for k in keys])
 
 
+def _differs(column: str) -> Column:
+    return ~F.col(f"e__{column}").eqNullSafe(F.col(f"a__{column}"))
+
+
+def mismatch_counts(paired: DataFrame, spec: DiffSpec) -> DataFrame:
+    """The number of :func:`mismatches` of each compared column, counted without listing them."""
+    counts = paired.where(F.col("__e") & F.col("__a")).agg(*[F.count_if(_differs(c)).alias(c) for c in spec.compared])
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("mismatches")) for c in spec.compared]
+    return counts.select(F.inline(F.array(*cells)))
+
+
 def cell_differences(paired: DataFrame, spec: DiffSpec, schema: T.StructType) -> Column:
     """Array of (column_name, expected, actual) for each differing compared cell of a pair."""
     cells = [
         F.when(
-            ~F.col(f"e__{c}").eqNullSafe(F.col(f"a__{c}")),
+            _differs(c),
             F.struct(
                 F.lit(c).alias("column_name"),
                 render_value(F.col(f"e__{c}"), schema[c].dataType).alias("expected"),
@@ -175,9 +185,7 @@ def orphan_rows(paired: DataFrame, spec: DiffSpec, schema: T.StructType) -> Data
 
 def summary(paired: DataFrame, counts: DataFrame, spec: DiffSpec) -> DataFrame:
     """One row: expected_rows, actual_rows, matched, missing, orphans, duplicate_keys, mismatches."""
-    n_diff = F.size(F.array_compact(F.array(*[
-        F.when(~F.col(f"e__{c}").eqNullSafe(F.col(f"a__{c}")), F.lit(1)) for c in spec.compared
-    ]))) if spec.compared else F.lit(0)
+    n_diff = sum((_differs(c).cast("int") for c in spec.compared), F.lit(0))
     both = F.col("__e") & F.col("__a")
     row = paired.agg(
         F.count_if(F.col("__e")).alias("expected_rows"),

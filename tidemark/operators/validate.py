@@ -84,9 +84,12 @@ def diff_spec(mapping: Mapping, contract: TargetContract, compared: Sequence[str
 
 
 def column_coverage(
-    actual: DataFrame, contract: TargetContract, mapping: Mapping, mismatch_rows: DataFrame
+    actual: DataFrame, contract: TargetContract, mapping: Mapping, mismatch_counts: DataFrame
 ) -> DataFrame:
-    """One row per target column: position, label, NULL count and mismatch count."""
+    """One row per target column: position, label, NULL count and mismatch count.
+
+    ``mismatch_counts`` has the mismatches of each compared column (:func:`tidemark.operators.diff.mismatch_counts`).
+    """
     ruled = {r.target for r in mapping.rules}
 
     def label(name: str, generated: bool) -> str:
@@ -112,15 +115,14 @@ def column_coverage(
             )
         )
     )
-    per_column = mismatch_rows.groupBy("column_name").agg(F.count(F.lit(1)).alias("__mm"))
-    joined = stacked.join(per_column, "column_name", "left")
+    joined = stacked.join(mismatch_counts, "column_name", "left")
     return joined.select(
         "column_name",
         "position",
         "label",
         "null_count",
         F.when(F.col("label").isin("generated", "key"), F.lit(0))
-        .otherwise(F.coalesce(F.col("__mm"), F.lit(0)))
+        .otherwise(F.coalesce(F.col("mismatches"), F.lit(0)))
         .cast("bigint")
         .alias("mismatch_count"),
     ).orderBy("position")
@@ -160,8 +162,7 @@ def validate(
             )
         )
     errors = reject_rows(mapped)
-    mismatch_rows = D.mismatches(paired, spec, schema)
-    coverage = column_coverage(actual, contract, mapping, mismatch_rows)
+    coverage = column_coverage(actual, contract, mapping, D.mismatch_counts(paired, spec))
     diff_row = D.summary(paired, counts, spec)
     extra = side_by_side(
         errors.agg(F.count(F.lit(1)).alias("derivation_errors")),
