@@ -114,3 +114,18 @@ def test_mismatch_counts_equal_listed_mismatches(spark):
     _, paired, _ = run(spark, expected, actual)
     listed = D.mismatches(paired, SPEC, spark.createDataFrame(actual, A_SCHEMA).schema).count()
     assert [tuple(r) for r in D.mismatch_counts(paired, SPEC).collect()] == [("v", listed)] == [("v", 3)]
+
+
+def test_validation_stores_paired_rows_by_column(spark):
+    from tidemark.operators.mapping import apply_mapping
+    from tidemark.operators.validate import validate
+    from tidemark.plans.spec import Direct, Mapping, TargetColumn, TargetContract
+
+    text = spark.createDataFrame([("f", 1, "x", "1"), ("f", 2, "y", "2")], "_src_file string, _src_row long, k string, v string")
+    actual = spark.createDataFrame([(1, "x", 1), (2, "y", 3)], A_SCHEMA)
+    schema = actual.schema
+    contract = TargetContract("t", tuple(TargetColumn(f.name, f.dataType, generated=f.name == "id") for f in schema))
+    spec = Mapping("s_to_t", "s", "t", (Direct("k", "k"), Direct("v", "v")), key=("k",))
+    verdict = validate(apply_mapping(text, spec, contract), actual, spec, contract, ["v"])
+    assert verdict.paired.inputFiles()
+    assert {r["column_name"]: r["mismatch_count"] for r in verdict.coverage.collect()} == {"id": 0, "k": 0, "v": 1}

@@ -22,6 +22,7 @@ from tidemark.operators.mapping import clean_rows, reject_rows
 from tidemark.operators.rows import side_by_side
 from tidemark.operators.totals import control_totals, direct_numeric_columns
 from tidemark.plans.spec import Mapping, TargetContract
+from tidemark.session import stored
 
 SUMMARY_COLUMNS = (
     "expected_rows", "actual_rows", "matched", "missing", "orphans", "duplicate_keys", "mismatches",
@@ -141,10 +142,10 @@ def validate(
     """Diff, reconcile and judge; see the module docstring."""
     spec = diff_spec(mapping, contract, compared)
     # The derived rows feed the diff, the totals and the derivation errors: compute them once.
-    mapped = mapped if mapped_is_cheap else mapped.checkpoint(eager=True)
+    mapped = mapped if mapped_is_cheap else stored(mapped)
     expected = clean_rows(mapped)
     schema = actual.schema
-    paired = D.pair_rows(expected, actual, spec, expected_is_cheap=True).checkpoint(eager=True)
+    paired = stored(D.pair_rows(expected, actual, spec, expected_is_cheap=True))
     counts = D.repeated_loads(paired, spec.keys)
     totals = control_totals(expected, actual, direct_numeric_columns(mapping, contract))
     aggregates = totals.select(
