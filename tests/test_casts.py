@@ -173,3 +173,12 @@ def test_counts_are_whole_numbers(spark):
     typed = casts.typed_text("t", T.DecimalType(20, 0))
     got = [(None if r.v is None else int(r.v), r.f) for r in rows.select(typed.value.alias("v"), typed.failed.alias("f")).collect()]
     assert got == [(None, True), (None, True), (1500, False), (9223372036854775807, False), (None, True), (None, False)]
+
+
+def test_cleaning_strips_all_unicode_white_space_without_a_regular_expression(spark):
+    from tidemark.functions.text import clean_text
+
+    spaces = "".join(map(chr, [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+    rows = spark.createDataFrame([(f"{spaces}a{spaces}b{spaces}",), (spaces,), ("​c",)], "t string").select(clean_text("t").alias("t"))
+    assert [r.t for r in rows.collect()] == [f"a{spaces}b", None, "​c"]
+    assert "regexp" not in rows._jdf.queryExecution().optimizedPlan().toString()

@@ -78,3 +78,11 @@ def test_unique_columns_are_checked_in_batch_and_against_target(spark):
     rejects = spark.read.parquet(f"{ws}/rejects/{SPEC.name}").select("_src_row", "error_column", "error_kind")
     assert sorted(tuple(x) for x in rejects.collect()) == [
         (1, "name", "constraint"), (2, "name", "constraint"), (3, "name", "constraint"), (5, "qty", "cast")]
+
+
+def test_mapped_rows_are_stored_by_column(spark):
+    ws = new_workspace(spark, "test-load")
+    rows = spark.createDataFrame([("a", 1, "x", "1"), ("a", 2, "y", "nope")], SCHEMA)
+    result = load(spark, rows, SPEC, CONTRACT, {}, TargetTable(spark, f"{ws}/t", CONTRACT), ws)
+    assert result.mapped.inputFiles() and all(f.endswith(".parquet") for f in result.mapped.inputFiles())
+    assert result.mapped.where("error_kind is null").count() == 1
