@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import written
-from tidemark.operators.skew import salted_join
+from tidemark.operators.skew import salted_join, sampled
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -124,7 +124,7 @@ def judge_urls(
     own = F.when(F.col("upper") < least_share, "block").otherwise("allow")
     ruled = keyed.withColumn("found", url_rule(F.col("host"), F.col("path"), rules))
     # One host may have a large part of all pages.
-    judged = salted_join(ruled, rated, ["host"], ["rated_host"], "inner", spread_by=["page_id", "path"], sample_from=keyed.select("host"), side_bound=hosts)
+    judged = salted_join(ruled, rated, ["host"], ["rated_host"], "inner", spread_by=["page_id", "path"], sample=sampled(keyed.select("host")), side_bound=hosts)
     return judged.select(
         "page_id",
         "host",
