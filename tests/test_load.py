@@ -4,7 +4,8 @@ import uuid
 
 from pyspark.sql import types as T
 
-from tidemark.operators.load import RunLog, load
+from tidemark.operators import load as load_module
+from tidemark.operators.load import RunLog, load, load_files
 from tidemark.operators.store import TargetTable
 from tidemark.plans.spec import Direct, Mapping, TargetColumn, TargetContract
 from tidemark.session import new_workspace
@@ -86,3 +87,19 @@ def test_mapped_rows_are_stored_by_column(spark):
     result = load(spark, rows, SPEC, CONTRACT, {}, TargetTable(spark, f"{ws}/t", CONTRACT), ws)
     assert result.mapped.inputFiles() and all(f.endswith(".parquet") for f in result.mapped.inputFiles())
     assert result.mapped.where("error_kind is null").count() == 1
+
+
+def test_replayed_files_are_not_mapped_again(spark, monkeypatch):
+    ws = new_workspace(spark, "test-load")
+    target = TargetTable(spark, f"{ws}/t", CONTRACT)
+    target.create_empty()
+    rows = spark.createDataFrame([("a", 1, "x", "1"), ("b", 1, "y", "nope"), ("a", 2, "z", "2")], SCHEMA)
+    first = load_files(spark, rows, SPEC, CONTRACT, {}, target, ws, run_key="batch-0")
+
+    def mapped_again(*_, **__):
+        raise AssertionError("mapped again")
+
+    monkeypatch.setattr(load_module, "apply_mapping", mapped_again)
+    assert load_files(spark, rows, SPEC, CONTRACT, {}, target, ws, run_key="batch-0") == first
+    assert [(r.file_name, r.status, r.loaded_rows) for r in first] == [("a", "PASS", 2), ("b", "FAIL", 0)]
+    assert sorted(r["name"] for r in target.read().collect()) == ["x", "z"]
