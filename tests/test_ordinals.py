@@ -71,3 +71,18 @@ def test_numbered_rows_are_stored_by_column(spark):
     numbered = positions(spark.createDataFrame([("b",), ("a",), ("c",)], "k string"), ["k"])
     assert sorted((r["_pos"], r["k"]) for r in numbered.collect()) == [(0, "a"), (1, "b"), (2, "c")]
     assert numbered.inputFiles()
+
+
+def test_small_side_is_broadcast_below_a_low_threshold(spark):
+    from tidemark.operators.skew import salted_join
+
+    big = spark.range(0, 5000).select((F.col("id") % 50).cast("string").alias("k"), "id")
+    side = spark.range(0, 40).select(F.col("id").cast("string").alias("sk"), F.col("id").alias("v"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1b")
+    try:
+        joined = salted_join(big, side, ["k"], ["sk"], "left")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert joined.where("v is not null").count() == 4000 and joined.count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

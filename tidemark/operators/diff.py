@@ -96,13 +96,15 @@ def pair_rows(expected: DataFrame, actual: DataFrame, spec: DiffSpec, expected_i
     # Expected rows are usually a mapping (expensive: materialise once); actual rows are a table.
     if not expected_is_cheap:
         e = stored(e)
-    rows = e.select(*keys, F.struct(*e_cols).alias("__er")).unionByName(
-        actual.select(*keys, F.struct(*a_cols).alias("__ar")), allowMissingColumns=True)
+    # The keys are shuffled as columns of their own, so the rest of each row goes without them.
+    er = {c: F.when(F.col("__er").isNotNull(), F.col(c)) if c in keys else F.col(f"__er.{c}") for c in e_cols}
+    ar = {c: F.when(F.col("__ar").isNotNull(), F.col(c)) if c in keys else F.col(f"__ar.{c}") for c in a_cols}
+    rows = e.select(*keys, _rest(e_cols, keys).alias("__er")).unionByName(
+        actual.select(*keys, _rest(a_cols, keys).alias("__ar")), allowMissingColumns=True)
     rows = rows.withColumn("__e", F.col("__er").isNotNull())
-    order = [F.col(f"__er.{c}") for c in spec.expected_order] + [F.col(f"__ar.{c}") for c in spec.actual_order]
+    order = [er[c] for c in spec.expected_order] + [ar[c] for c in spec.actual_order]
     # Rows that tie in order are numbered by a hash of all their values.
-    order.append(F.when(F.col("__e"), F.xxhash64(*[F.col(f"__er.{c}") for c in e_cols]))
-                 .otherwise(F.xxhash64(*[F.col(f"__ar.{c}") for c in a_cols])))
+    order.append(F.when(F.col("__e"), F.xxhash64(*er.values())).otherwise(F.xxhash64(*ar.values())))
 
     # One shuffle by key serves the numbering and the pairing. Keys with too many rows for one task go apart.
     hot = hot_keys(sampled(rows), keys, min_share=HOT_SHARE)
@@ -117,13 +119,18 @@ def pair_rows(expected: DataFrame, actual: DataFrame, spec: DiffSpec, expected_i
         "_occ",
         F.col("__er").isNotNull().alias("__e"),
         F.col("__ar").isNotNull().alias("__a"),
-        *[F.col(f"__er.{c}").alias(c) for c in spec.expected_carry],
-        *[F.col(f"__ar.{c}").alias(c) for c in spec.actual_carry if c not in spec.expected_carry],
-        *[F.col(f"__er.{c}").alias(f"e__{c}") for c in spec.compared],
-        *[F.col(f"__ar.{c}").alias(f"a__{c}") for c in spec.compared],
+        *[er[c].alias(c) for c in spec.expected_carry],
+        *[ar[c].alias(c) for c in spec.actual_carry if c not in spec.expected_carry],
+        *[er[c].alias(f"e__{c}") for c in spec.compared],
+        *[ar[c].alias(f"a__{c}") for c in spec.compared],
     )
 
 
+def _rest(columns: Sequence[str], keys: Sequence[str]) -> Column:
+    """A row without its keys; never null, even where nothing else is left."""
+    return F.struct(*[c for c in columns if c not in keys] or [F.lit(True).alias("__row")])
+
+
 def _paired(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The expected and the actual row of each key and occurrence side by side; there is one of each at most."""
     return numbered.groupBy(*keys, "_occ").agg(F.max("__er").alias("__er"), F.max("__ar").alias("__ar"))
