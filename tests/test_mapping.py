@@ -120,3 +120,11 @@ def test_specs_round_trip_through_json():
 
     for spec in (*registry.CHAIN, SPEC, registry.DIVIDEND_EVENTS):
         assert Mapping.from_json(spec.to_json()) == spec
+
+
+def test_each_value_is_typed_once(spark):
+    contract = TargetContract("t", (TargetColumn("a", T.DateType()), TargetColumn("b", T.DateType())))
+    stage = spark.createDataFrame([("x", 1, "1 May 2020", "2 June 2021")], "_src_file string, _src_row long, a string, b string")
+    spec = Mapping("m", "s", "t", (Direct("a", "a"), Direct("b", "b")))
+    plan = apply_mapping(stage, spec, contract)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("d MMMM yyyy") == 2

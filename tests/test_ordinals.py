@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordinals import occurrences, positions
+from tidemark.operators.skew import hot_keys
 
 
 def test_positions_follow_order(spark):
@@ -40,7 +41,7 @@ def test_positions_are_a_permutation_at_scale(spark):
 
 
 def test_salted_join_equals_plain_join(spark):
-    from tidemark.operators.skew import hot_keys, salted_join
+    from tidemark.operators.skew import salted_join
 
     # A third of the rows carry one key, some carry NULL.
     big = spark.range(0, 20_000).select(
@@ -86,3 +87,10 @@ def test_small_side_is_broadcast_below_a_low_threshold(spark):
         assert joined.where("v is not null").count() == 4000 and joined.count() == 5000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_frequent_keys_are_hot(spark):
+    rows = spark.range(4000).selectExpr("if(id % 10 = 0, 'often', if(id % 10 = 1, null, concat('k', id))) as k")
+    assert sorted(map(str, hot_keys(rows, ["k"]))) == ["('often',)", "(None,)"]
+    assert hot_keys(rows.where("k like 'k%'"), ["k"], min_share=0.005) == []
+    assert hot_keys(rows.limit(0), ["k"]) == []

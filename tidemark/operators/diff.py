@@ -109,7 +109,7 @@ def pair_rows(expected: DataFrame, actual: DataFrame, spec: DiffSpec, expected_i
     # One shuffle by key serves the numbering and the pairing. Keys with too many rows for one task go apart.
     hot = hot_keys(sampled(rows), keys, min_share=HOT_SHARE)
     is_hot = F.coalesce(key_matches(keys, hot), F.lit(False))
-    of_key = Window.partitionBy(*keys, "__e").orderBy(*order)
+    of_key = Window.partitionBy(F.xxhash64(*keys), *keys, "__e").orderBy(*order)
     numbered = rows.where(~is_hot).repartition(*keys).withColumn("_occ", F.row_number().over(of_key).cast("bigint"))
     paired = _paired(numbered, keys)
     if hot:
@@ -132,8 +132,11 @@ def _rest(columns: Sequence[str], keys: Sequence[str]) -> Column:
 
 
 def _paired(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The expected and the actual row of each key and occurrence side by side; there is one of each at most."""
-    return numbered.groupBy(*keys, "_occ").agg(F.max("__er").alias("__er"), F.max("__ar").alias("__ar"))
+    """The expected and the actual row of each key and occurrence side by side; there is one of each at most.
+
+    Rows are sorted by a hash of the key first: keys that begin alike (``TX0000...``) are slow to tell apart."""
+    return numbered.groupBy(F.xxhash64(*keys).alias("__hash"), *keys, "_occ").agg(
+        F.max("__er").alias("__er"), F.max("__ar").alias("__ar"))
 
 
 def key_text(keys: Sequence[str], schema: T.StructType) -> Column:
